@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import gold, runs
+from strata.plans import audits, gold, reports, runs
 from strata.schemas import SILVER
 from strata.session import apply_runtime_conf
 from strata.sources.tables import Sources
@@ -144,13 +144,17 @@ def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the scheduled job once per pending load date, from empty, and report the last run."""
+    """One scheduled run on a warehouse that holds every load but the latest.
+
+    The earlier loads are replayed in one pass, then the scheduled run picks the next
+    pending load date (the latest), refreshes bronze, applies it to silver, rebuilds
+    gold, and reports the table sizes after the run.
+    """
     src = _src(spark, source_dir)
     wh = Warehouse.fresh(spark, "incremental_run")
-    result = None
-    for _ in runs.load_dates(src):
-        result = runs.incremental_run(spark, src, wh)
-    return result
+    latest = runs.load_dates(src)[-1]
+    runs.replay_silver(spark, src.before(latest), wh)
+    return runs.incremental_run(spark, src, wh)
 
 
 def resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,9 +165,264 @@ def resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     src = _src(spark, source_dir)
     wh = Warehouse.fresh(spark, "resume_after_stop")
-    dates = runs.load_dates(src)
-    for d in dates[:-1]:
-        runs.apply_silver_load(wh, runs.source_rows_for(src, d), d, runs.tables_with_rows(src, d))
-    last = dates[-1]
+    last = runs.load_dates(src)[-1]
+    runs.replay_silver(spark, src.before(last), wh)
     runs.apply_silver_load(wh, runs.source_rows_for(src, last), last, ["customer", "products", "sales"])
     return runs.resume_after_stop(spark, src, wh)
+
+
+# --- reports -------------------------------------------------------------------------------
+
+def _report(spark: SparkSession, source_dir: str, build) -> DataFrame:
+    return build(gold.Gold(_src(spark, source_dir), keyed=False))
+
+
+def _audit(spark: SparkSession, source_dir: str, build) -> DataFrame:
+    return build(_src(spark, source_dir))
+
+
+def top_customers_by_revenue(spark, source_dir, k: int = 10):
+    """Top-k customers by revenue, ties at the cut-off kept."""
+    return _report(spark, source_dir, lambda g: reports.top_customers_by_revenue(g, k))
+
+
+def top_products_per_category(spark, source_dir, k: int = 5):
+    """Top-k products by revenue within each category, ties kept."""
+    return _report(spark, source_dir, lambda g: reports.top_products_per_category(g, k))
+
+
+def revenue_rollup_category(spark, source_dir):
+    """Revenue and orders by product, subcategory and category with subtotals and a grand total."""
+    return _report(spark, source_dir, reports.revenue_rollup_category)
+
+
+def revenue_cube_country_category_year(spark, source_dir):
+    """Revenue over every combination of year, country and category, with all subtotals."""
+    return _report(spark, source_dir, reports.revenue_cube_country_category_year)
+
+
+def customer_rfm_scores(spark, source_dir):
+    """Recency, frequency and monetary quintile scores per customer."""
+    return _report(spark, source_dir, reports.customer_rfm_scores)
+
+
+def cohort_retention(spark, source_dir):
+    """Monthly cohort retention by first order month."""
+    return _report(spark, source_dir, reports.cohort_retention)
+
+
+def repeat_purchase_rate(spark, source_dir):
+    """New and returning ordering customers per month."""
+    return _report(spark, source_dir, reports.repeat_purchase_rate)
+
+
+def shipping_lead_times(spark, source_dir):
+    """Days from order to shipment per order month."""
+    return _report(spark, source_dir, reports.shipping_lead_times)
+
+
+def late_shipments(spark, source_dir):
+    """Orders shipped after their due date, per order month."""
+    return _report(spark, source_dir, reports.late_shipments)
+
+
+def sales_by_age_band(spark, source_dir):
+    """Revenue and customers per order year by age band at the time of the order."""
+    return _report(spark, source_dir, reports.sales_by_age_band)
+
+
+def product_margin_by_month(spark, source_dir):
+    """Monthly revenue, cost and margin with the product cost in force on each order date."""
+    return _report(spark, source_dir, reports.product_margin_by_month)
+
+
+def yoy_growth_by_category(spark, source_dir):
+    """Year-over-year revenue growth per category."""
+    return _report(spark, source_dir, reports.yoy_growth_by_category)
+
+
+def moving_average_daily_revenue(spark, source_dir):
+    """Daily revenue with a trailing seven-day average over calendar days."""
+    return _report(spark, source_dir, reports.moving_average_daily_revenue)
+
+
+def basket_product_pairs(spark, source_dir, min_orders: int = 2):
+    """Product pairs bought in the same order, with support and confidence."""
+    return _report(spark, source_dir, lambda g: reports.basket_product_pairs(g, min_orders))
+
+
+def country_moves(spark, source_dir):
+    """Customer moves between countries per load, from the location history."""
+    return _report(spark, source_dir, reports.country_moves)
+
+
+def inactive_customers(spark, source_dir):
+    """Current customers with no order in the year before the reference date."""
+    return _report(spark, source_dir, reports.inactive_customers)
+
+
+def order_value_percentiles(spark, source_dir):
+    """Exact nearest-rank median and 90th percentile of order value per month."""
+    return _report(spark, source_dir, reports.order_value_percentiles)
+
+
+def category_revenue_share(spark, source_dir):
+    """Each category's share of yearly revenue and its rank."""
+    return _report(spark, source_dir, reports.category_revenue_share)
+
+
+def customer_360(spark, source_dir):
+    """One wide row per current customer: profile, behaviour, RFM and favourite category."""
+    return _report(spark, source_dir, reports.customer_360)
+
+
+def sales_by_marital_gender(spark, source_dir):
+    """Revenue per year by marital status and gender as recorded when the order was placed."""
+    return _report(spark, source_dir, reports.sales_by_marital_gender)
+
+
+def sales_customer_as_of(spark, source_dir):
+    """Each order line with the customer version valid on its order date."""
+    return _report(spark, source_dir, reports.sales_customer_as_of)
+
+
+def sales_country_as_of(spark, source_dir):
+    """Revenue per year by the country the customer lived in on the order date."""
+    return _report(spark, source_dir, reports.sales_country_as_of)
+
+
+def sales_trends_by_category(spark, source_dir):
+    """Monthly revenue and orders per category with running revenue and monthly change."""
+    return _report(spark, source_dir, reports.sales_trends_by_category)
+
+
+def sales_by_country_year(spark, source_dir):
+    """Revenue, orders and customers per order year and current country."""
+    return _report(spark, source_dir, reports.sales_by_country_year)
+
+
+def customers_as_of(spark, source_dir):
+    """The customer dimension as it stood on a given date."""
+    return _report(spark, source_dir, reports.customers_as_of)
+
+
+def gender_conflicts(spark, source_dir):
+    """Current customers whose CRM and latest ERP genders disagree."""
+    return _report(spark, source_dir, reports.gender_conflicts)
+
+
+def history_integrity_check(spark, source_dir):
+    """Violations of the customer and location history rules; empty when correct."""
+    return _report(spark, source_dir, audits.history_integrity_check)
+
+
+def orphan_sales_customers(spark, source_dir):
+    """Customer ids on order lines that no CRM extract ever delivered."""
+    return _report(spark, source_dir, audits.orphan_sales_customers)
+
+
+def orphan_sales_products(spark, source_dir):
+    """Product keys on order lines that match no CRM product sales key."""
+    return _report(spark, source_dir, audits.orphan_sales_products)
+
+
+# --- audits --------------------------------------------------------------------------------
+
+def duplicate_keys_report(spark, source_dir):
+    """Business keys repeated within one load of an extract."""
+    return _audit(spark, source_dir, audits.duplicate_keys_report)
+
+
+def column_profile(spark, source_dir):
+    """Row, NULL, distinct and length profile of every extract column."""
+    return _audit(spark, source_dir, audits.column_profile)
+
+
+def column_contract_violations(spark, source_dir):
+    """Per load, table and column: values breaking the column contracts."""
+    return _audit(spark, source_dir, audits.column_contract_violations)
+
+
+def customer_extract_diff(spark, source_dir):
+    """Customers added, removed or changed between consecutive CRM extracts."""
+    return _audit(spark, source_dir, audits.customer_extract_diff)
+
+
+def customer_changes_by_load(spark, source_dir):
+    """Per load, customers whose tracked attributes changed and which ones."""
+    return _audit(spark, source_dir, audits.customer_changes_by_load)
+
+
+def new_customers_by_load(spark, source_dir):
+    """Per load, the customer ids it delivers for the first time."""
+    return _audit(spark, source_dir, audits.new_customers_by_load)
+
+
+def order_date_repairs(spark, source_dir):
+    """Per sales load, order lines whose order date needs repair, by kind of bad value."""
+    return _audit(spark, source_dir, audits.order_date_repairs)
+
+
+def sales_amount_checks(spark, source_dir):
+    """Per sales load, lines with missing, negative or inconsistent amounts."""
+    return _audit(spark, source_dir, audits.sales_amount_checks)
+
+
+def sales_lines_lost(spark, source_dir):
+    """Per sales load, lines the one-line-per-order silver rule discards."""
+    return _audit(spark, source_dir, audits.sales_lines_lost)
+
+
+def resent_orders(spark, source_dir):
+    """Order numbers delivered in more than one load and whether the copies agree."""
+    return _audit(spark, source_dir, audits.resent_orders)
+
+
+def late_arriving_orders(spark, source_dir):
+    """Per sales load, orders that arrived later than their order date called for."""
+    return _audit(spark, source_dir, audits.late_arriving_orders)
+
+
+def erp_id_conformance(spark, source_dir):
+    """How ERP customer ids parse and match CRM ids, per load."""
+    return _audit(spark, source_dir, audits.erp_id_conformance)
+
+
+def country_standardization(spark, source_dir):
+    """Every raw country spelling with its standardized country and row count."""
+    return _audit(spark, source_dir, audits.country_standardization)
+
+
+def birth_date_anomalies(spark, source_dir):
+    """Missing, future and implausibly old ERP birth dates per load."""
+    return _audit(spark, source_dir, audits.birth_date_anomalies)
+
+
+def product_category_coverage(spark, source_dir):
+    """Per load, product categories in CRM keys and whether the category extract has them."""
+    return _audit(spark, source_dir, audits.product_category_coverage)
+
+
+def product_version_anomalies(spark, source_dir):
+    """Per product load, keys with inconsistent versions."""
+    return _audit(spark, source_dir, audits.product_version_anomalies)
+
+
+def load_audit(spark, source_dir):
+    """Rows and keys delivered per extract and load, and the time each bronze load took."""
+    from pyspark.sql import functions as F
+
+    src = _src(spark, source_dir)
+    wh = Warehouse.fresh(spark, "load_audit")
+    timings = []
+    for d in runs.load_dates(src):
+        runs.load_bronze(spark, src, wh, d)
+    t = wh.read_audit("bronze_loads").select("table_name", "_load_date", "seconds")
+    counts = audits.load_audit(src)
+    out = counts.join(t, ["table_name", "_load_date"], "left").withColumn(
+        "seconds", F.coalesce("seconds", F.lit(0.0))
+    )
+    path = wh.path("audit", "load_audit")
+    out.write.mode("overwrite").parquet(path)
+    del timings
+    return spark.read.parquet(path)

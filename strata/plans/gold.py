@@ -35,8 +35,9 @@ class Silver:
     lineage for the several gold tables that read them.
     """
 
-    def __init__(self, src: Sources):
+    def __init__(self, src: Sources, keyed: bool = True):
         self.src = src
+        self.keyed = keyed
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
@@ -44,19 +45,21 @@ class Silver:
             self._cache[name] = build()
         return self._cache[name]
 
+    def _key(self, df: DataFrame, name: str) -> DataFrame:
+        """Dense surrogate keys for published tables; reports that never show keys skip them."""
+        if self.keyed:
+            return assign_surrogate_keys(df, name)
+        return df.withColumn(name, F.lit(None).cast("bigint")).persist()
+
     @property
     def customer(self) -> DataFrame:
-        def build():
-            h = silver.customer_history(self.src.crm_cust_info)
-            return assign_surrogate_keys(h, "customer_sk")
-        return self._get("customer", build)
+        return self._get("customer", lambda: self._key(silver.customer_history(self.src.crm_cust_info), "customer_sk"))
 
     @property
     def customer_location(self) -> DataFrame:
-        def build():
-            h = silver.location_history(self.src.erp_loc_a101)
-            return assign_surrogate_keys(h, "customer_sk")
-        return self._get("customer_location", build)
+        return self._get(
+            "customer_location", lambda: self._key(silver.location_history(self.src.erp_loc_a101), "customer_sk")
+        )
 
     @property
     def customer_details(self) -> DataFrame:
@@ -64,7 +67,7 @@ class Silver:
 
     @property
     def products(self) -> DataFrame:
-        return self._get("products", lambda: assign_surrogate_keys(silver.product_rows(self.src.crm_prd_info), "products_sk"))
+        return self._get("products", lambda: self._key(silver.product_rows(self.src.crm_prd_info), "products_sk"))
 
     @property
     def category(self) -> DataFrame:
@@ -218,9 +221,9 @@ def sales_trends_monthly(fact: DataFrame) -> DataFrame:
 class Gold:
     """The star schema computed from source extracts, with each piece built once."""
 
-    def __init__(self, src: Sources):
+    def __init__(self, src: Sources, keyed: bool = True):
         self.src = src
-        self.silver = Silver(src)
+        self.silver = Silver(src, keyed)
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):

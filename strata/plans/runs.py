@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -66,14 +67,18 @@ def load_bronze(spark: SparkSession, src: Sources, wh: Warehouse, load_date: dt.
     d = load_date or load_dates(src)[-1]
     frames = {t: src.table(t).filter(F.col("_load_date") == F.lit(d)) for t in SOURCE_TABLES}
     fail_if_any(text_limit_violations(frames), f"bronze load {d} breaks the {TEXT_LIMIT}-character limit")
-    report, audit = [], []
-    for t, df in frames.items():
-        obs = Observation(f"bronze_{t}")
+
+    def write(t: str) -> tuple:
+        obs = Observation(f"bronze_{t}_{d}")
         start = time.monotonic()
-        wh.write_bronze(df.observe(obs, F.count(F.lit(1)).alias("rows")), t)
-        rows = obs.get["rows"]
-        report.append((t, int(rows)))
-        audit.append((t, d, int(rows), time.monotonic() - start))
+        wh.write_bronze(frames[t].observe(obs, F.count(F.lit(1)).alias("rows")), t)
+        return t, int(obs.get["rows"]), time.monotonic() - start
+
+    # The six writes are independent Spark jobs; submitting them together keeps executors busy.
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        done = list(pool.map(write, list(frames)))
+    report = [(t, rows) for t, rows, _ in done]
+    audit = [(t, d, rows, secs) for t, rows, secs in done]
     wh.append_audit(
         spark.createDataFrame(audit, "table_name STRING, _load_date DATE, rows_loaded BIGINT, seconds DOUBLE"),
         "bronze_loads",

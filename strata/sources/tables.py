@@ -31,19 +31,30 @@ def read_extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 class Sources:
-    """Lazy access to every source extract of one folder."""
+    """Lazy access to every source extract of one folder.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    ``before`` gives a view holding only the loads delivered before a date, as the
+    extracts stood at that point.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, before=None):
         self.spark = spark
         self.source_dir = source_dir
+        self.cutoff = before
 
     def __getattr__(self, table: str) -> DataFrame:
         if table in BRONZE:
-            return read_source(self.spark, self.source_dir, table)
+            return self.table(table)
         raise AttributeError(table)
 
     def table(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, name)
+        df = read_source(self.spark, self.source_dir, name)
+        if self.cutoff is not None:
+            df = df.filter(F.col("_load_date") < F.lit(self.cutoff))
+        return df
+
+    def before(self, date) -> "Sources":
+        return Sources(self.spark, self.source_dir, date)
 
     def extract_lines(self) -> DataFrame:
         return read_extract_lines(self.spark, self.source_dir)

@@ -46,6 +46,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log_rows: list | None = None
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, name: str = "warehouse") -> "Warehouse":
@@ -99,17 +100,21 @@ class Warehouse:
         df = self._read(self.path("audit", "silver_loads"), SILVER_LOG)
         return df if df is not None else self._empty(SILVER_LOG)
 
+    def _log(self) -> list:
+        """The silver load log (one small row per table and load), read once and kept until the next entry."""
+        if self._log_rows is None:
+            self._log_rows = self.silver_log().select("table_name", "source_load_date", "max_sk").collect()
+        return self._log_rows
+
     def applied_loads(self, table: str) -> list[dt.date]:
-        rows = self.silver_log().filter(F.col("table_name") == table).select("source_load_date").distinct().collect()
-        return sorted(r[0] for r in rows)
+        return sorted({r["source_load_date"] for r in self._log() if r["table_name"] == table})
 
     def last_applied(self, table: str) -> dt.date | None:
         loads = self.applied_loads(table)
         return loads[-1] if loads else None
 
     def max_sk(self, table: str) -> int:
-        v = self.silver_log().filter(F.col("table_name") == table).agg(F.max("max_sk")).first()[0]
-        return int(v or 0)
+        return max([int(r["max_sk"] or 0) for r in self._log() if r["table_name"] == table] or [0])
 
     def log_silver(self, rows: list[tuple]) -> None:
         now = dt.datetime.now()
@@ -117,6 +122,7 @@ class Warehouse:
         self.spark.createDataFrame(data, SILVER_LOG).coalesce(1).write.mode("append").parquet(
             self.path("audit", "silver_loads")
         )
+        self._log_rows = None
 
     def read_silver(self, table: str) -> DataFrame:
         schema = SILVER[table]
