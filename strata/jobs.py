@@ -426,3 +426,51 @@ def load_audit(spark, source_dir):
     out.write.mode("overwrite").parquet(path)
     del timings
     return spark.read.parquet(path)
+
+
+# --- delivered CSV text --------------------------------------------------------------------
+
+def _ingest(spark: SparkSession, source_dir: str, spec, strict: bool = False) -> DataFrame:
+    from strata.operators.quality import ValidationError
+    from strata.sources import csv_lines
+
+    src = _src(spark, source_dir)
+    good, bad = csv_lines.parse_extract(src.extract_lines(), spec)
+    wh = Warehouse.fresh(spark, "ingest")
+    name = spec.file_prefix.replace("/", "_")
+    bad.write.mode("overwrite").parquet(wh.path("quarantine", name))
+    if strict:
+        bad_files = spark.read.parquet(wh.path("quarantine", name)).select("file_name").distinct().limit(5).collect()
+        if bad_files:
+            raise ValidationError(f"rejected lines in {[r[0] for r in bad_files]}")
+    good.write.mode("overwrite").parquet(wh.path("bronze", name))
+    return spark.read.parquet(wh.path("bronze", name))
+
+
+def ingest_customer_extract(spark, source_dir, strict: bool = False):
+    """Typed CRM customer rows from delivered CSV lines; rejected lines go to quarantine."""
+    from strata.sources.csv_lines import CUSTOMER_EXTRACT
+
+    return _ingest(spark, source_dir, CUSTOMER_EXTRACT, strict)
+
+
+def ingest_product_extract(spark, source_dir, strict: bool = False):
+    """Typed CRM product-version rows from delivered CSV lines; rejected lines go to quarantine."""
+    from strata.sources.csv_lines import PRODUCT_EXTRACT
+
+    return _ingest(spark, source_dir, PRODUCT_EXTRACT, strict)
+
+
+def ingest_location_extract(spark, source_dir, strict: bool = False):
+    """Typed ERP location rows from delivered CSV lines; rejected lines go to quarantine."""
+    from strata.sources.csv_lines import LOCATION_EXTRACT
+
+    return _ingest(spark, source_dir, LOCATION_EXTRACT, strict)
+
+
+def extract_quarantine(spark, source_dir):
+    """Every delivered line the three ingests reject, with the rule it breaks."""
+    from strata.sources import csv_lines
+
+    src = _src(spark, source_dir)
+    return csv_lines.quarantine(src.extract_lines())
