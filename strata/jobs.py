@@ -474,3 +474,40 @@ def extract_quarantine(spark, source_dir):
 
     src = _src(spark, source_dir)
     return csv_lines.quarantine(src.extract_lines())
+
+
+# --- streams -------------------------------------------------------------------------------
+
+def stream_sales_ingest(spark, source_dir):
+    """Sales extracts streamed into an append-only bronze history; rows per load read back."""
+    from strata.streaming import sales as streams
+
+    return streams.stream_sales_ingest(spark, _src(spark, source_dir))
+
+
+def stream_daily_revenue(spark, source_dir):
+    """Daily revenue kept current as sales lines stream in."""
+    from strata.streaming import sales as streams
+
+    return streams.stream_daily_revenue(spark, _src(spark, source_dir))
+
+
+def stream_monthly_revenue_watermark(spark, source_dir):
+    """Monthly revenue under a watermark trailing the loads; late lines dropped and counted."""
+    from strata.streaming import sales as streams
+
+    return streams.stream_monthly_revenue_watermark(spark, _src(spark, source_dir))
+
+
+def stream_order_dedup(spark, source_dir):
+    """Each distinct sales line once, on its first arrival."""
+    from strata.streaming import sales as streams
+
+    return streams.stream_order_dedup(spark, _src(spark, source_dir))
+
+
+def stream_customer_history(spark, source_dir):
+    """Customer loads merged into the type 2 history as micro-batch upserts."""
+    from strata.streaming import sales as streams
+
+    return streams.stream_customer_history(spark, _src(spark, source_dir))
