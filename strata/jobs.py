@@ -511,3 +511,68 @@ def stream_customer_history(spark, source_dir):
     from strata.streaming import sales as streams
 
     return streams.stream_customer_history(spark, _src(spark, source_dir))
+
+
+# --- approximate reports and models --------------------------------------------------------
+
+def approx_distinct_customers_monthly(spark, source_dir):
+    """Approximate distinct ordering customers per month (HyperLogLog++)."""
+    from strata.plans import approx
+
+    return _report(spark, source_dir, approx.approx_distinct_customers_monthly)
+
+
+def approx_order_value_quantiles(spark, source_dir):
+    """Approximate median and 90th percentile of order value per month, bounded rank error."""
+    from strata.plans import approx
+
+    return _report(spark, source_dir, approx.approx_order_value_quantiles)
+
+
+def approx_top_products(spark, source_dir):
+    """Products with at least one percent of order lines, from mergeable Misra-Gries summaries."""
+    from strata.plans import approx
+
+    return _report(spark, source_dir, approx.approx_top_products)
+
+
+def customer_segments_kmeans(spark, source_dir):
+    """Behaviour segments of customers from k-means on recency, frequency and spend."""
+    from strata.plans import models
+
+    return _report(spark, source_dir, models.customer_segments_kmeans)
+
+
+def revenue_forecast(spark, source_dir):
+    """Six-month revenue forecast per category from the monthly trend."""
+    from strata.plans import models
+
+    return _report(spark, source_dir, models.revenue_forecast)
+
+
+def churn_propensity(spark, source_dir):
+    """Probability that each current customer places no order in the next six months."""
+    from strata.plans import models
+
+    return _report(spark, source_dir, models.churn_propensity)
+
+
+def product_recommendations(spark, source_dir):
+    """Products each customer has not bought but is likely to, from implicit-feedback ALS."""
+    from strata.plans import models
+
+    return models.product_recommendations(gold.Gold(_src(spark, source_dir), keyed=True))
+
+
+def assign_surrogate_keys(spark, source_dir):
+    """Key ERP customer-detail rows load by load into silver; report the key range of each load."""
+    from pyspark.sql import functions as F
+
+    src = _src(spark, source_dir)
+    wh = Warehouse.fresh(spark, "surrogate_keys")
+    for d in runs.load_dates(src, ["erp_cust_az12"]):
+        runs.apply_silver_load(wh, runs.source_rows_for(src, d), d, ["customer_details"])
+    keyed = wh.read_silver("customer_details")
+    return keyed.groupBy("source_load_date").agg(
+        F.count("*").alias("rows_keyed"), F.min("customer_sk").alias("min_sk"), F.max("customer_sk").alias("max_sk")
+    )
