@@ -315,13 +315,15 @@ def order_value_percentiles(g: Gold) -> DataFrame:
     upto = F.col("_below") + F.col("_equal")
     n = F.col("_group_n")
 
-    def nearest_rank(p: float) -> Column:
-        return F.min(F.when(upto >= F.ceil(F.lit(p) * n), F.col("value")))
+    def nearest_rank(num: int, den: int) -> Column:
+        # ceil(num / den * n) in integer arithmetic, so no rounding can move the rank.
+        need = F.expr(f"({num} * _group_n + {den - 1}) div {den}")
+        return F.min(F.when(upto >= need, F.col("value")))
 
     return pos.groupBy("month").agg(
         F.first("_group_n").alias("orders"),
-        nearest_rank(0.5).cast(REVENUE).alias("p50"),
-        nearest_rank(0.9).cast(REVENUE).alias("p90"),
+        nearest_rank(1, 2).cast(REVENUE).alias("p50"),
+        nearest_rank(9, 10).cast(REVENUE).alias("p90"),
         F.max("value").cast(REVENUE).alias("max_value"),
     )
 
@@ -398,3 +400,240 @@ def gender_conflicts(g: Gold) -> DataFrame:
     return crm.join(erp, "customer_id").filter(
         F.col("crm_gender").isNotNull() & F.col("erp_gender").isNotNull() & (F.col("crm_gender") != F.col("erp_gender"))
     )
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# Each report restated over the star-schema expressions, for tests.
+
+from strata.plans.gold import STAR_SCHEMA_CTES  # noqa: E402
+
+_W = f"WITH {STAR_SCHEMA_CTES}"
+_MONTH = "CAST(date_trunc('month', {}) AS DATE)"
+_LINES_CAT = "lines AS (SELECT f.*, dp.category_name, dp.sub_category FROM fact_sales f LEFT JOIN dim_product dp ON f.product_key = dp.product_sales_key)"
+_LINES_CUST = "clines AS (SELECT f.*, dc.country, dc.birth_date FROM fact_sales f LEFT JOIN dim_customer dc ON f.customer_id = dc.customer_id)"
+_BEHAVIOR = """behavior AS (
+  SELECT f.customer_id, count(DISTINCT f.sales_id) AS orders, CAST(sum(f.sales_amount) AS DECIMAL(28,4)) AS revenue,
+         max(f.order_date) AS last_order, CAST(datediff('day', max(f.order_date), DATE '2024-06-30') AS INTEGER) AS days
+  FROM fact_sales f WHERE f.customer_id IS NOT NULL GROUP BY f.customer_id
+)"""
+_RFM = """rfm_base AS (SELECT * FROM behavior WHERE revenue IS NOT NULL AND last_order IS NOT NULL),
+rfm AS (
+  SELECT customer_id, days, orders, revenue,
+         CAST(1 + floor(5 * (count(*) OVER () - count(*) OVER (ORDER BY days RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) / count(*) OVER ()) AS INTEGER) AS r_score,
+         CAST(1 + floor(5 * (rank() OVER (ORDER BY orders) - 1) / count(*) OVER ()) AS INTEGER) AS f_score,
+         CAST(1 + floor(5 * (rank() OVER (ORDER BY revenue) - 1) / count(*) OVER ()) AS INTEGER) AS m_score
+  FROM rfm_base
+)"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = f"""{_W},
+per AS (SELECT customer_id, CAST(sum(sales_amount) AS DECIMAL(28,4)) AS revenue, count(DISTINCT sales_id) AS orders
+        FROM fact_sales WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING sum(sales_amount) IS NOT NULL),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS rank FROM per)
+SELECT rank, customer_id, revenue, orders FROM r WHERE rank <= 10"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""{_W}, {_LINES_CAT},
+per AS (SELECT category_name, product_key, CAST(sum(sales_amount) AS DECIMAL(28,4)) AS revenue,
+               CAST(sum(quantity) AS BIGINT) AS units
+        FROM lines WHERE product_key IS NOT NULL GROUP BY category_name, product_key HAVING sum(sales_amount) IS NOT NULL),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY category_name ORDER BY revenue DESC) AS INTEGER) AS rank FROM per)
+SELECT category_name, rank, product_key, revenue, units FROM r WHERE rank <= 5"""
+
+REVENUE_ROLLUP_CATEGORY_SQL = f"""{_W}, {_LINES_CAT}
+SELECT CAST(CASE grouping(category_name, sub_category, product_key) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS level,
+       category_name, sub_category, product_key, CAST(sum(sales_amount) AS DECIMAL(28,4)) AS revenue,
+       count(DISTINCT sales_id) AS orders
+FROM lines GROUP BY ROLLUP (category_name, sub_category, product_key)"""
+
+REVENUE_CUBE_COUNTRY_CATEGORY_YEAR_SQL = f"""{_W}, {_LINES_CAT},
+l2 AS (SELECT l.*, CAST(year(l.order_date) AS INTEGER) AS order_year, dc.country
+       FROM lines l LEFT JOIN dim_customer dc ON l.customer_id = dc.customer_id WHERE l.order_date IS NOT NULL)
+SELECT CAST(grouping(order_year, country, category_name) AS INTEGER) AS grouping_id, order_year, country, category_name,
+       CAST(sum(sales_amount) AS DECIMAL(28,4)) AS revenue, count(*) AS lines
+FROM l2 GROUP BY CUBE (order_year, country, category_name)"""
+
+CUSTOMER_RFM_SCORES_SQL = f"""{_W}, {_BEHAVIOR}, {_RFM}
+SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm FROM rfm"""
+
+_COHORT = """cm AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM fact_sales
+            WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT customer_id, month, min(month) OVER (PARTITION BY customer_id) AS cohort FROM cm)"""
+
+COHORT_RETENTION_SQL = f"""{_W}, {_COHORT},
+per AS (SELECT cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS month_offset, count(*) AS active_customers
+        FROM c GROUP BY 1, 2)
+SELECT p.cohort, p.month_offset, s.active_customers AS cohort_size, p.active_customers,
+       p.active_customers / s.active_customers AS retention
+FROM per p JOIN per s ON s.cohort = p.cohort AND s.month_offset = 0"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""{_W}, {_COHORT}
+SELECT month, count(*) AS customers, count(*) FILTER (WHERE month > cohort) AS returning,
+       count(*) - count(*) FILTER (WHERE month > cohort) AS new_customers,
+       count(*) FILTER (WHERE month > cohort) / count(*) AS repeat_rate
+FROM c GROUP BY month"""
+
+SHIPPING_LEAD_TIMES_SQL = f"""{_W},
+o AS (SELECT DISTINCT sales_id, order_date, ship_date FROM fact_sales WHERE order_date IS NOT NULL AND ship_date IS NOT NULL),
+d AS (SELECT *, datediff('day', order_date, ship_date) AS days FROM o)
+SELECT {_MONTH.format('order_date')} AS month, count(*) AS orders, avg(days) AS avg_days,
+       CAST(min(days) AS INTEGER) AS min_days, CAST(max(days) AS INTEGER) AS max_days,
+       count(*) FILTER (WHERE days BETWEEN 0 AND 7) / count(*) AS within_week
+FROM d GROUP BY 1"""
+
+LATE_SHIPMENTS_SQL = f"""{_W},
+l AS (SELECT * FROM fact_sales WHERE order_date IS NOT NULL AND ship_date IS NOT NULL AND due_date IS NOT NULL),
+lo AS (SELECT sales_id, bool_or(ship_date > due_date) AS late FROM l GROUP BY sales_id),
+j AS (SELECT l.*, lo.late FROM l JOIN lo ON l.sales_id = lo.sales_id)
+SELECT {_MONTH.format('order_date')} AS month, count(DISTINCT sales_id) AS orders,
+       count(DISTINCT CASE WHEN late THEN sales_id END) AS late_orders,
+       count(DISTINCT CASE WHEN late THEN sales_id END) / count(DISTINCT sales_id) AS late_share,
+       CAST(sum(CASE WHEN late THEN sales_amount END) AS DECIMAL(28,4)) AS late_revenue
+FROM j GROUP BY 1"""
+
+_AGE = ("(year(order_date) - year(birth_date) - CASE WHEN month(order_date) < month(birth_date) OR "
+        "(month(order_date) = month(birth_date) AND day(order_date) < day(birth_date)) THEN 1 ELSE 0 END)")
+
+SALES_BY_AGE_BAND_SQL = f"""{_W}, {_LINES_CUST},
+a AS (SELECT *, {_AGE} AS age FROM clines WHERE order_date IS NOT NULL)
+SELECT CAST(year(order_date) AS INTEGER) AS order_year,
+       CASE WHEN birth_date IS NULL OR age < 0 OR age > 110 THEN 'unknown' WHEN age < 25 THEN 'under 25'
+            WHEN age < 35 THEN '25-34' WHEN age < 45 THEN '35-44' WHEN age < 55 THEN '45-54'
+            WHEN age < 65 THEN '55-64' ELSE '65 and over' END AS age_band,
+       CAST(sum(sales_amount) AS DECIMAL(28,4)) AS revenue, count(DISTINCT sales_id) AS orders,
+       count(DISTINCT customer_id) AS customers
+FROM a GROUP BY 1, 2"""
+
+PRODUCT_MARGIN_BY_MONTH_SQL = f"""{_W},
+v0 AS (SELECT * FROM crm_prd_info WHERE prd_id IS NOT NULL AND prd_key IS NOT NULL AND prd_start_dt IS NOT NULL),
+v1 AS (SELECT *, max(_load_date) OVER (PARTITION BY prd_id) AS latest FROM v0),
+v2 AS (SELECT *, row_number() OVER (PARTITION BY prd_id ORDER BY prd_key ASC NULLS LAST, prd_start_dt ASC NULLS LAST,
+         prd_end_dt ASC NULLS LAST, prd_cost ASC NULLS LAST, prd_nm ASC NULLS LAST, prd_line ASC NULLS LAST) AS rn
+       FROM v1 WHERE _load_date = latest),
+vk AS (SELECT substr(prd_key, 7) AS sk, prd_start_dt, prd_end_dt, prd_cost FROM v2 WHERE rn = 1),
+l AS (SELECT row_number() OVER () AS rid, * FROM fact_sales WHERE order_date IS NOT NULL),
+m AS (SELECT l.*, vk.prd_cost, row_number() OVER (PARTITION BY l.rid ORDER BY vk.prd_start_dt DESC NULLS LAST,
+             vk.prd_cost ASC NULLS LAST) AS k
+      FROM l LEFT JOIN vk ON l.product_key = vk.sk AND vk.prd_start_dt <= l.order_date
+                          AND (vk.prd_end_dt IS NULL OR l.order_date <= vk.prd_end_dt)),
+c AS (SELECT *, quantity * prd_cost AS cost FROM m WHERE k = 1)
+SELECT {_MONTH.format('order_date')} AS month, CAST(sum(sales_amount) AS DECIMAL(28,4)) AS revenue,
+       count(cost) AS costed_lines, CAST(sum(cost) AS DECIMAL(38,4)) AS cost,
+       CAST(sum(CASE WHEN cost IS NOT NULL THEN sales_amount - cost END) AS DECIMAL(38,4)) AS margin
+FROM c GROUP BY 1"""
+
+_YEAR_CAT = f"""{_W}, {_LINES_CAT},
+per AS (SELECT CAST(year(order_date) AS INTEGER) AS order_year, category_name,
+               CAST(sum(sales_amount) AS DECIMAL(28,4)) AS revenue
+        FROM lines WHERE order_date IS NOT NULL GROUP BY 1, 2)"""
+
+YOY_GROWTH_BY_CATEGORY_SQL = f"""{_YEAR_CAT}
+SELECT a.order_year, a.category_name, a.revenue, b.revenue AS prev_revenue,
+       CASE WHEN b.revenue IS NOT NULL AND b.revenue <> 0
+            THEN (CAST(a.revenue AS DOUBLE) - CAST(b.revenue AS DOUBLE)) / CAST(b.revenue AS DOUBLE) END AS growth
+FROM per a LEFT JOIN per b ON a.category_name IS NOT DISTINCT FROM b.category_name AND b.order_year = a.order_year - 1"""
+
+CATEGORY_REVENUE_SHARE_SQL = f"""{_YEAR_CAT}
+SELECT order_year, category_name, revenue,
+       CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY order_year) AS DOUBLE) AS share,
+       CAST(rank() OVER (PARTITION BY order_year ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS rank
+FROM per"""
+
+MOVING_AVERAGE_DAILY_REVENUE_SQL = f"""{_W},
+d AS (SELECT order_date, coalesce(CAST(sum(sales_amount) AS DECIMAL(28,4)), 0) AS revenue
+      FROM fact_sales WHERE order_date IS NOT NULL GROUP BY order_date)
+SELECT order_date, revenue,
+       CAST(sum(revenue) OVER w AS DOUBLE) / 7 AS avg_7d, CAST(count(*) OVER w AS INTEGER) AS days_with_sales_7d
+FROM d WINDOW w AS (ORDER BY order_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+
+BASKET_PRODUCT_PAIRS_SQL = f"""{_W},
+items AS (SELECT DISTINCT sales_id, product_key FROM fact_sales WHERE product_key IS NOT NULL),
+pc AS (SELECT product_key, count(*) AS na FROM items GROUP BY product_key),
+pairs AS (SELECT a.product_key AS product_a, b.product_key AS product_b, count(*) AS orders
+          FROM items a JOIN items b ON a.sales_id = b.sales_id AND a.product_key < b.product_key
+          GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT p.product_a, p.product_b, p.orders, p.orders / (SELECT count(DISTINCT sales_id) FROM items) AS support,
+       p.orders / pc.na AS confidence_ab
+FROM pairs p JOIN pc ON pc.product_key = p.product_a"""
+
+INACTIVE_CUSTOMERS_SQL = f"""{_W},
+last AS (SELECT customer_id, max(order_date) AS last_order FROM fact_sales WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT dc.customer_id, l.last_order, CAST(datediff('day', l.last_order, DATE '2024-06-30') AS INTEGER) AS days_since_last,
+       l.last_order IS NULL AS never_ordered, dc.country
+FROM dim_customer dc LEFT JOIN last l ON dc.customer_id = l.customer_id
+WHERE l.last_order IS NULL OR l.last_order < DATE '2024-06-30' - INTERVAL 365 DAY"""
+
+ORDER_VALUE_PERCENTILES_SQL = f"""{_W},
+o AS (SELECT sales_id, {_MONTH.format('order_date')} AS month, CAST(sum(sales_amount) AS DECIMAL(28,4)) AS value
+      FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1, 2 HAVING sum(sales_amount) IS NOT NULL),
+r AS (SELECT month, value, count(*) OVER (PARTITION BY month) AS n,
+             count(*) OVER (PARTITION BY month ORDER BY value RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le
+      FROM o)
+SELECT month, max(n) AS orders, min(value) FILTER (WHERE le >= (n + 1) // 2) AS p50,
+       min(value) FILTER (WHERE le >= (9 * n + 9) // 10) AS p90, max(value) AS max_value
+FROM r GROUP BY month"""
+
+CUSTOMER_360_SQL = f"""{_W}, {_BEHAVIOR}, {_RFM}, {_LINES_CAT},
+cat AS (SELECT customer_id, category_name, sum(sales_amount) AS rev FROM lines
+        WHERE customer_id IS NOT NULL AND sales_amount IS NOT NULL AND category_name IS NOT NULL GROUP BY 1, 2),
+fav AS (SELECT customer_id, category_name AS favourite_category FROM (
+          SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY rev DESC, category_name) AS k FROM cat) WHERE k = 1)
+SELECT dc.customer_id, dc.first_name, dc.last_name, dc.gender, dc.country, dc.birth_date,
+       coalesce(b.orders, 0) AS orders, b.revenue, b.last_order,
+       CAST(r.r_score AS VARCHAR) || CAST(r.f_score AS VARCHAR) || CAST(r.m_score AS VARCHAR) AS rfm, f.favourite_category
+FROM dim_customer dc LEFT JOIN behavior b ON dc.customer_id = b.customer_id
+LEFT JOIN rfm r ON dc.customer_id = r.customer_id LEFT JOIN fav f ON dc.customer_id = f.customer_id"""
+
+_AS_OF_CUST = """ac AS (
+  SELECT f.*, h.first_name, h.last_name, h.marital_status, h.gender, h.valid_from
+  FROM fact_sales f LEFT JOIN customer_hist h
+    ON f.customer_id = h.customer_id AND h.valid_from <= f.order_date AND f.order_date < h.valid_to
+)"""
+
+SALES_CUSTOMER_AS_OF_SQL = f"""{_W}, {_AS_OF_CUST}
+SELECT sales_id, product_key, customer_id, order_date, sales_amount, first_name, last_name, marital_status, valid_from
+FROM ac"""
+
+SALES_BY_MARITAL_GENDER_SQL = f"""{_W}, {_AS_OF_CUST}
+SELECT CAST(year(order_date) AS INTEGER) AS order_year, marital_status, gender,
+       CAST(sum(sales_amount) AS DECIMAL(28,4)) AS revenue, count(DISTINCT customer_id) AS customers
+FROM ac WHERE order_date IS NOT NULL GROUP BY 1, 2, 3"""
+
+SALES_COUNTRY_AS_OF_SQL = f"""{_W},
+al AS (SELECT f.*, h.country FROM fact_sales f LEFT JOIN location_hist h
+         ON f.customer_id = h.customer_id AND h.valid_from <= f.order_date AND f.order_date < h.valid_to
+       WHERE f.order_date IS NOT NULL)
+SELECT CAST(year(order_date) AS INTEGER) AS order_year, country, CAST(sum(sales_amount) AS DECIMAL(28,4)) AS revenue,
+       count(DISTINCT sales_id) AS orders, count(DISTINCT customer_id) AS customers
+FROM al GROUP BY 1, 2"""
+
+SALES_TRENDS_BY_CATEGORY_SQL = f"""{_W}, {_LINES_CAT},
+m AS (SELECT {_MONTH.format('order_date')} AS month, category_name, CAST(sum(sales_amount) AS DECIMAL(28,4)) AS revenue,
+             count(DISTINCT sales_id) AS orders
+      FROM lines WHERE order_date IS NOT NULL GROUP BY 1, 2)
+SELECT a.month, a.category_name, a.revenue, a.orders,
+       CAST(sum(a.revenue) OVER (PARTITION BY a.category_name ORDER BY a.month) AS DECIMAL(38,4)) AS running_revenue,
+       CAST(a.revenue - b.revenue AS DECIMAL(29,4)) AS revenue_change
+FROM m a LEFT JOIN m b ON a.category_name IS NOT DISTINCT FROM b.category_name
+                       AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)"""
+
+SALES_BY_COUNTRY_YEAR_SQL = f"""{_W}, {_LINES_CUST},
+per AS (SELECT CAST(year(order_date) AS INTEGER) AS order_year, country, CAST(sum(sales_amount) AS DECIMAL(28,4)) AS revenue,
+               count(DISTINCT sales_id) AS orders, count(DISTINCT customer_id) AS customers
+        FROM clines WHERE order_date IS NOT NULL GROUP BY 1, 2)
+SELECT *, CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY order_year) AS DOUBLE) AS share FROM per"""
+
+CUSTOMERS_AS_OF_SQL = f"""{_W}
+SELECT c.customer_id, c.first_name, c.last_name, c.marital_status, c.gender, c.valid_from, l.country
+FROM customer_hist c LEFT JOIN location_hist l
+  ON c.customer_id = l.customer_id AND l.valid_from <= DATE '2023-03-31' AND DATE '2023-03-31' < l.valid_to
+WHERE c.valid_from <= DATE '2023-03-31' AND DATE '2023-03-31' < c.valid_to"""
+
+COUNTRY_MOVES_SQL = f"""{_W},
+v AS (SELECT customer_id, valid_from, country, lag(country) OVER w AS from_country, lag(valid_from) OVER w AS prev
+      FROM location_hist WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from))
+SELECT valid_from AS load_date, from_country, country AS to_country, count(*) AS moves
+FROM v WHERE prev IS NOT NULL GROUP BY 1, 2, 3"""
+
+GENDER_CONFLICTS_SQL = f"""{_W}
+SELECT c.customer_id, c.gender AS crm_gender, d.gender AS erp_gender
+FROM customer_hist c JOIN details_latest d ON c.customer_id = d.customer_id
+WHERE c.is_current AND c.gender IS NOT NULL AND d.gender IS NOT NULL AND c.gender <> d.gender"""
