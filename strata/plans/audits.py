@@ -369,3 +369,219 @@ def product_version_anomalies(src: Sources) -> DataFrame:
     ).select("_row", "_load_date", "prd_key", F.lit("duplicate_open").alias("issue"))
     allrows = simple.unionByName(o).unionByName(dup)
     return allrows.groupBy("_load_date", "prd_key", "issue").agg(F.count("*").alias("rows"))
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# The audits restated over views named after the extracts, for tests. Per-column
+# reports are spelled out column by column from the declared schemas.
+
+from strata.plans.gold import STAR_SCHEMA_CTES  # noqa: E402
+from strata.plans.silver import CUSTOMER_HISTORY_CTE, country_sql, sales_lines_cte  # noqa: E402
+
+
+def _profile_sql() -> str:
+    parts = []
+    for t in SOURCE_TABLES:
+        strings = set(_string_cols(t))
+        for c in BRONZE[t].names:
+            mn = f"CAST(min(length({c})) AS INTEGER)" if c in strings else "CAST(NULL AS INTEGER)"
+            mx = f"CAST(max(length({c})) AS INTEGER)" if c in strings else "CAST(NULL AS INTEGER)"
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+                f"count(DISTINCT {c}) AS distinct_values, {mn} AS min_length, {mx} AS max_length FROM {t}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _contract_sql() -> str:
+    key_long = {"crm_cust_info": ["cst_key"], "crm_prd_info": ["prd_key"],
+                "crm_sales_details": ["sls_ord_num", "sls_prd_key"], "erp_px_cat_g1v2": ["id"]}
+    missing = {"crm_cust_info": ["cst_id"], "crm_prd_info": ["prd_id"], "crm_sales_details": ["sls_ord_num"],
+               "erp_cust_az12": ["cid"], "erp_loc_a101": ["cid"], "erp_px_cat_g1v2": ["id"]}
+    bad_id = {"erp_cust_az12": 9, "erp_loc_a101": 7}
+    parts = []
+    for t in SOURCE_TABLES:
+        rules = [(c, "too_long", f"length(rtrim({c}, ' ')) > {TEXT_LIMIT}") for c in _string_cols(t)]
+        rules += [(c, "key_too_long", f"length(rtrim({c}, ' ')) > {KEY_LIMIT}") for c in key_long.get(t, [])]
+        rules += [(c, "missing_key", f"{c} IS NULL") for c in missing.get(t, [])]
+        if t in bad_id:
+            rules.append(("cid", "bad_id", f"cid IS NOT NULL AND NOT regexp_full_match(substr(cid, {bad_id[t]}), '[0-9]+')"))
+        for c, r, cond in rules:
+            parts.append(
+                f"SELECT '{t}' AS table_name, _load_date, '{c}' AS column_name, '{r}' AS rule, "
+                f"count(*) FILTER (WHERE {cond}) AS violations FROM {t} GROUP BY _load_date"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _duplicates_sql() -> str:
+    parts = []
+    for t in SOURCE_TABLES:
+        key = "sls_ord_num || '|' || sls_prd_key" if t == "crm_sales_details" else f"CAST({BUSINESS_KEYS[t][0]} AS VARCHAR)"
+        row = ", ".join(BRONZE[t].names)
+        parts.append(
+            f"SELECT '{t}' AS table_name, _load_date, {key} AS key_value, count(*) AS occurrences, "
+            f"count(DISTINCT ({row})) AS distinct_rows FROM {t} WHERE {key} IS NOT NULL "
+            f"GROUP BY _load_date, {key} HAVING count(*) > 1"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _load_audit_sql() -> str:
+    parts = []
+    for t in SOURCE_TABLES:
+        k = f"CAST({BUSINESS_KEYS[t][0]} AS VARCHAR)"
+        parts.append(
+            f"SELECT '{t}' AS table_name, _load_date, count(*) AS rows_loaded, count(DISTINCT {k}) AS distinct_keys, "
+            f"count(*) - count({k}) AS null_keys FROM {t} GROUP BY _load_date"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = _profile_sql()
+COLUMN_CONTRACT_VIOLATIONS_SQL = _contract_sql()
+DUPLICATE_KEYS_REPORT_SQL = _duplicates_sql()
+LOAD_AUDIT_SQL = _load_audit_sql()
+
+_CUST_ROW_TEXT = " || chr(1) || ".join(
+    f"coalesce(CAST({c} AS VARCHAR), chr(0))" for c in BRONZE["crm_cust_info"].names if c != "_load_date"
+)
+CUSTOMER_EXTRACT_DIFF_SQL = f"""
+WITH loads AS (SELECT DISTINCT _load_date FROM crm_cust_info),
+pairs AS (SELECT _load_date, lag(_load_date) OVER (ORDER BY _load_date) AS prev FROM loads),
+content AS (SELECT cst_id, _load_date, string_agg(DISTINCT {_CUST_ROW_TEXT}, chr(2) ORDER BY {_CUST_ROW_TEXT}) AS c
+            FROM crm_cust_info WHERE cst_id IS NOT NULL GROUP BY 1, 2),
+cur AS (SELECT p._load_date, p.prev, k.cst_id, k.c FROM pairs p JOIN content k ON k._load_date = p._load_date),
+old AS (SELECT p._load_date, k.cst_id, k.c FROM pairs p JOIN content k ON k._load_date = p.prev)
+SELECT coalesce(cur._load_date, old._load_date) AS _load_date, coalesce(cur.cst_id, old.cst_id) AS cst_id,
+       CASE WHEN old.cst_id IS NULL THEN 'added' WHEN cur.cst_id IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM cur FULL OUTER JOIN old ON cur._load_date = old._load_date AND cur.cst_id = old.cst_id
+WHERE old.cst_id IS NULL OR cur.cst_id IS NULL OR cur.c <> old.c"""
+
+CUSTOMER_CHANGES_BY_LOAD_SQL = f"""WITH {CUSTOMER_HISTORY_CTE}
+SELECT _load_date, customer_id,
+       list_filter([CASE WHEN first_name IS DISTINCT FROM p1 THEN 'first_name' END,
+                    CASE WHEN last_name IS DISTINCT FROM p2 THEN 'last_name' END,
+                    CASE WHEN marital_status IS DISTINCT FROM p3 THEN 'marital_status' END], lambda x: x IS NOT NULL) AS changed
+FROM cust_flag
+WHERE k > 1 AND (first_name IS DISTINCT FROM p1 OR last_name IS DISTINCT FROM p2 OR marital_status IS DISTINCT FROM p3)"""
+
+NEW_CUSTOMERS_BY_LOAD_SQL = """
+WITH per AS (SELECT cst_id, _load_date, max(cst_create_date) AS d FROM crm_cust_info WHERE cst_id IS NOT NULL GROUP BY 1, 2),
+first AS (SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY _load_date) AS k FROM per)
+SELECT _load_date, cst_id AS customer_id, d AS first_seen_create_date FROM first WHERE k = 1"""
+
+ORDER_DATE_REPAIRS_SQL = """
+SELECT _load_date,
+       CASE WHEN sls_order_dt IS NULL THEN 'null' WHEN sls_order_dt = 0 THEN 'zero' WHEN sls_order_dt < 0 THEN 'negative'
+            WHEN length(CAST(sls_order_dt AS VARCHAR)) < 8 THEN 'short' ELSE 'long' END AS kind,
+       count(*) AS lines, count(*) FILTER (WHERE sls_ship_dt IS NULL) AS unrepairable
+FROM crm_sales_details
+WHERE sls_order_dt IS NULL OR NOT regexp_full_match(CAST(sls_order_dt AS VARCHAR), '[0-9]{8}')
+GROUP BY 1, 2"""
+
+SALES_AMOUNT_CHECKS_SQL = """
+WITH g AS (SELECT _load_date, abs(CAST(sls_sales AS DECIMAL(38,4)) - CAST(sls_quantity AS DECIMAL(38,4)) * sls_price) AS gap,
+                  sls_sales, sls_price, sls_quantity FROM crm_sales_details),
+i AS (SELECT _load_date, gap,
+             CASE WHEN sls_sales IS NULL THEN 'missing_amount' WHEN sls_price IS NULL THEN 'missing_price'
+                  WHEN sls_price < 0 THEN 'negative_price' WHEN sls_quantity IS NULL OR sls_quantity <= 0 THEN 'zero_quantity'
+                  WHEN gap > 0.5 THEN 'mismatch' END AS issue FROM g)
+SELECT _load_date, issue, count(*) AS lines,
+       CAST(sum(CASE WHEN issue = 'mismatch' THEN gap END) AS DECIMAL(38,4)) AS gap
+FROM i WHERE issue IS NOT NULL GROUP BY 1, 2"""
+
+SALES_LINES_LOST_SQL = """
+WITH o AS (SELECT _load_date, sls_ord_num, count(*) AS n, sum(sls_sales) AS amt FROM crm_sales_details GROUP BY 1, 2)
+SELECT _load_date, CAST(sum(n) AS BIGINT) AS raw_lines, count(*) AS kept_rows, CAST(sum(n) - count(*) AS BIGINT) AS lost_lines,
+       CAST(sum(amt) AS BIGINT) AS raw_amount, count(*) FILTER (WHERE sls_ord_num IS NOT NULL AND n >= 2) AS multi_line_orders
+FROM o GROUP BY 1"""
+
+_SALES_ROW_TEXT = " || chr(1) || ".join(
+    f"coalesce(CAST({c} AS VARCHAR), chr(0))" for c in BRONZE["crm_sales_details"].names if c != "_load_date"
+)
+RESENT_ORDERS_SQL = f"""
+WITH per AS (SELECT sls_ord_num, _load_date, string_agg(DISTINCT {_SALES_ROW_TEXT}, chr(2) ORDER BY {_SALES_ROW_TEXT}) AS c
+             FROM crm_sales_details WHERE sls_ord_num IS NOT NULL GROUP BY 1, 2)
+SELECT sls_ord_num, list_sort(list(_load_date)) AS loads, count(DISTINCT c) = 1 AS identical
+FROM per GROUP BY 1 HAVING count(*) >= 2"""
+
+LATE_ARRIVING_ORDERS_SQL = f"""
+WITH {sales_lines_cte('lines', 'crm_sales_details')},
+l AS (SELECT * FROM lines WHERE sales_id IS NOT NULL),
+f AS (SELECT sales_id, min(source_load_date) AS first FROM l GROUP BY 1),
+o AS (SELECT l.sales_id, f.first, min(l.order_date) AS order_day, count(*) AS n
+      FROM l JOIN f ON l.sales_id = f.sales_id AND l.source_load_date = f.first GROUP BY 1, 2),
+loads AS (SELECT DISTINCT _load_date FROM crm_sales_details),
+d AS (SELECT o.*, (SELECT min(_load_date) FROM loads WHERE _load_date > o.order_day) AS due_load FROM o WHERE order_day IS NOT NULL)
+SELECT first AS _load_date, count(*) AS late_orders, CAST(sum(n) AS BIGINT) AS late_lines,
+       CAST(max(datediff('day', due_load, first)) AS INTEGER) AS max_days_late
+FROM d WHERE due_load IS NOT NULL AND first > due_load GROUP BY 1"""
+
+ERP_ID_CONFORMANCE_SQL = """
+WITH crm AS (SELECT DISTINCT cst_id, _load_date FROM crm_cust_info WHERE cst_id IS NOT NULL),
+e AS (SELECT 'erp_cust_az12' AS table_name, _load_date,
+             CASE WHEN regexp_full_match(substr(cid, 9), '[0-9]+') THEN TRY_CAST(substr(cid, 9) AS BIGINT) END AS pid
+      FROM erp_cust_az12
+      UNION ALL
+      SELECT 'erp_loc_a101', _load_date,
+             CASE WHEN regexp_full_match(substr(cid, 7), '[0-9]+') THEN TRY_CAST(substr(cid, 7) AS BIGINT) END
+      FROM erp_loc_a101)
+SELECT e.table_name, e._load_date, count(*) AS rows, count(*) FILTER (WHERE pid IS NULL) AS unparsable,
+       count(*) FILTER (WHERE crm.cst_id IS NOT NULL) AS matched,
+       count(*) FILTER (WHERE pid IS NOT NULL AND crm.cst_id IS NULL) AS unmatched, count(DISTINCT pid) AS distinct_ids
+FROM e LEFT JOIN crm ON e.pid = crm.cst_id AND e._load_date = crm._load_date GROUP BY 1, 2"""
+
+COUNTRY_STANDARDIZATION_SQL = f"""
+SELECT cntry AS raw_country, {country_sql('cntry')} AS country, count(*) AS rows FROM erp_loc_a101 GROUP BY cntry"""
+
+BIRTH_DATE_ANOMALIES_SQL = """
+WITH i AS (SELECT _load_date, cid, CASE WHEN bdate IS NULL THEN 'missing' WHEN bdate > _load_date THEN 'future'
+                                       WHEN bdate < _load_date - INTERVAL 100 YEAR THEN 'too_old' END AS issue
+           FROM erp_cust_az12)
+SELECT _load_date, issue, count(*) AS rows, count(DISTINCT cid) AS distinct_ids FROM i WHERE issue IS NOT NULL GROUP BY 1, 2"""
+
+PRODUCT_CATEGORY_COVERAGE_SQL = """
+WITH p AS (SELECT _load_date, substr(prd_key, 1, 5) AS product_category, count(DISTINCT prd_key) AS products
+           FROM crm_prd_info WHERE prd_key IS NOT NULL GROUP BY 1, 2)
+SELECT p._load_date, p.product_category, p.products,
+       EXISTS (SELECT 1 FROM erp_px_cat_g1v2 c WHERE c._load_date = p._load_date AND c.id = p.product_category) AS matched
+FROM p"""
+
+PRODUCT_VERSION_ANOMALIES_SQL = """
+WITH r AS (SELECT row_number() OVER () AS rid, * FROM crm_prd_info WHERE prd_key IS NOT NULL),
+iv AS (SELECT * FROM r WHERE prd_start_dt IS NOT NULL AND (prd_end_dt IS NULL OR prd_end_dt >= prd_start_dt)),
+issues AS (
+  SELECT rid, _load_date, prd_key, 'end_before_start' AS issue FROM r WHERE prd_end_dt < prd_start_dt
+  UNION ALL SELECT rid, _load_date, prd_key, 'future_end' FROM r WHERE prd_end_dt > _load_date
+  UNION ALL SELECT x.rid, x._load_date, x.prd_key, 'overlap' FROM iv x WHERE EXISTS (
+      SELECT 1 FROM iv y WHERE y._load_date = x._load_date AND y.prd_key = x.prd_key AND y.rid <> x.rid
+        AND (x.prd_id IS NULL OR y.prd_id IS NULL OR x.prd_id <> y.prd_id)
+        AND (y.prd_end_dt IS NULL OR x.prd_start_dt <= y.prd_end_dt)
+        AND (x.prd_end_dt IS NULL OR y.prd_start_dt <= x.prd_end_dt))
+  UNION ALL SELECT rid, _load_date, prd_key, 'duplicate_open' FROM (
+      SELECT *, count(*) OVER (PARTITION BY _load_date, prd_id) AS n FROM r WHERE prd_end_dt IS NULL AND prd_id IS NOT NULL)
+    WHERE n > 1)
+SELECT _load_date, prd_key, issue, count(*) AS rows FROM issues GROUP BY 1, 2, 3"""
+
+ORPHAN_SALES_CUSTOMERS_SQL = f"""WITH {STAR_SCHEMA_CTES}
+SELECT customer_id, count(*) AS lines, count(DISTINCT sales_id) AS orders, CAST(sum(sales_amount) AS DECIMAL(28,4)) AS revenue
+FROM fact_lines WHERE customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT cst_id FROM crm_cust_info WHERE cst_id IS NOT NULL)
+GROUP BY 1"""
+
+ORPHAN_SALES_PRODUCTS_SQL = f"""WITH {STAR_SCHEMA_CTES}
+SELECT product_key, count(*) AS lines, count(DISTINCT sales_id) AS orders, CAST(sum(sales_amount) AS DECIMAL(28,4)) AS revenue
+FROM fact_lines WHERE product_key IS NOT NULL
+  AND product_key NOT IN (SELECT substr(prd_key, 7) FROM crm_prd_info WHERE prd_key IS NOT NULL)
+GROUP BY 1"""
+
+HISTORY_INTEGRITY_CHECK_SQL = f"""WITH {STAR_SCHEMA_CTES},
+h AS (SELECT 'customer' AS table_name, customer_id, valid_from, valid_to, is_current FROM customer_hist
+      UNION ALL SELECT 'customer_location', customer_id, valid_from, valid_to, is_current FROM location_hist),
+v AS (SELECT *, lead(valid_from) OVER (PARTITION BY table_name, customer_id ORDER BY valid_from, valid_to) AS nxt,
+             count(*) FILTER (WHERE is_current) OVER (PARTITION BY table_name, customer_id) AS currents,
+             count(*) OVER (PARTITION BY table_name, customer_id, valid_from) AS same_from FROM h)
+SELECT DISTINCT table_name, customer_id, 'violation' AS rule FROM v
+WHERE currents <> 1 OR (is_current AND valid_to <> DATE '9999-12-31') OR (NOT is_current AND nxt IS NULL)
+   OR (NOT is_current AND nxt IS NOT NULL AND valid_to <> nxt) OR valid_to < valid_from OR same_from > 1"""
