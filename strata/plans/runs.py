@@ -428,3 +428,80 @@ def replay_silver(spark: SparkSession, src: Sources, wh: Warehouse) -> DataFrame
     except Exception:
         return load_silver(spark, src, wh)
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# Row counts the runs must report, stated over views named after the extracts.
+
+from strata.plans.gold import STAR_SCHEMA_CTES  # noqa: E402
+
+_ALL_DATES = " UNION ALL ".join(f"SELECT _load_date FROM {t}" for t in SOURCE_TABLES)
+
+LOAD_BRONZE_SQL = f"WITH d AS (SELECT max(_load_date) AS d FROM ({_ALL_DATES}))\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) FILTER (WHERE _load_date = (SELECT d FROM d)) AS rows_loaded FROM {t}"
+    for t in SOURCE_TABLES
+)
+
+_PER_LOAD = """
+SELECT '{table}' AS table_name, l._load_date AS source_load_date,
+       (SELECT count(*) FROM {rows} r WHERE r.{date} = l._load_date) AS rows_inserted,
+       {closed} AS rows_closed
+FROM (SELECT DISTINCT _load_date FROM {source}) l"""
+
+
+def _load_silver_sql() -> str:
+    from strata.plans.silver import sales_lines_cte
+
+    parts = []
+    specs = [
+        ("customer", "customer_hist", "valid_from", "crm_cust_info",
+         "(SELECT count(*) FROM customer_hist h WHERE h.valid_to = l._load_date AND NOT h.is_current)"),
+        ("products", "product_rows", "source_load_date", "crm_prd_info", "0"),
+        ("sales", "silver_sales", "source_load_date", "crm_sales_details", "0"),
+        ("customer_details", "details_rows", "source_load_date", "erp_cust_az12", "0"),
+        ("customer_location", "location_hist", "valid_from", "erp_loc_a101",
+         "(SELECT count(*) FROM location_hist h WHERE h.valid_to = l._load_date AND NOT h.is_current)"),
+        ("category", "category_rows", "source_load_date", "erp_px_cat_g1v2", "0"),
+    ]
+    for table, rows, date, source, closed in specs:
+        parts.append(_PER_LOAD.format(table=table, rows=rows, date=date, source=source, closed=closed))
+    ctes = f"""WITH {STAR_SCHEMA_CTES},
+{sales_lines_cte('all_lines', 'crm_sales_details')},
+silver_sales AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sales_id, source_load_date) AS rn
+                                FROM all_lines) WHERE rn = 1)"""
+    return ctes + "\n" + "\nUNION ALL\n".join(parts)
+
+
+def _table_counts_sql() -> str:
+    from strata.plans.silver import sales_lines_cte
+
+    ctes = f"""WITH {STAR_SCHEMA_CTES},
+{sales_lines_cte('all_lines', 'crm_sales_details')},
+silver_sales AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sales_id, source_load_date) AS rn
+                                FROM all_lines) WHERE rn = 1)"""
+    rows = [
+        "SELECT 'customer' AS table_name, count(*) AS total_rows, count(*) FILTER (WHERE is_current) AS current_rows FROM customer_hist",
+        "SELECT 'products', count(*), CAST(NULL AS BIGINT) FROM product_rows",
+        "SELECT 'sales', count(*), CAST(NULL AS BIGINT) FROM silver_sales",
+        "SELECT 'customer_details', count(*), CAST(NULL AS BIGINT) FROM details_rows",
+        "SELECT 'customer_location', count(*), count(*) FILTER (WHERE is_current) FROM location_hist",
+        "SELECT 'category', count(*), CAST(NULL AS BIGINT) FROM category_rows",
+    ]
+    return ctes + "\n" + "\nUNION ALL\n".join(rows)
+
+
+def _gold_refresh_sql() -> str:
+    return f"""WITH {STAR_SCHEMA_CTES},
+beh AS (SELECT DISTINCT customer_id FROM fact_sales WHERE customer_id IS NOT NULL),
+months AS (SELECT DISTINCT date_trunc('month', order_date) FROM fact_sales WHERE order_date IS NOT NULL)
+SELECT 'dim_customer' AS table_name, (SELECT count(*) FROM dim_customer) AS rows, TRUE AS reconciled
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product), TRUE
+UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM fact_sales), TRUE
+UNION ALL SELECT 'customer_behavior', (SELECT count(*) FROM beh), TRUE
+UNION ALL SELECT 'sales_trends_monthly', (SELECT count(*) FROM months), TRUE"""
+
+
+LOAD_SILVER_SQL = _load_silver_sql()
+FULL_REFRESH_SQL = _table_counts_sql()
+RESUME_AFTER_STOP_SQL = FULL_REFRESH_SQL
+GOLD_REFRESH_SQL = _gold_refresh_sql()

@@ -126,3 +126,50 @@ def quarantine(lines: DataFrame, specs=EXTRACTS) -> DataFrame:
         _, bad = parse_extract(lines, spec)
         out = bad if out is None else out.unionByName(bad)
     return out
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# The same ingest rules over an ``extract_lines`` view, for tests. Fields are taken as
+# the matches of "field followed by a comma" on the line with one comma appended.
+
+def _ingest_sql(spec: ExtractSpec, want_good: bool) -> str:
+    n = len(spec.fields)
+    grammar = LINE_GRAMMAR.replace("(?:", "(?:")
+    cols, checks = [], []
+    for i, (name, kind) in enumerate(spec.fields, start=1):
+        v = f"v[{i}]"
+        if kind == "bigint":
+            typed = f"CASE WHEN {v} <> '' THEN TRY_CAST({v} AS BIGINT) END"
+            ok = f"({v} IS NULL OR {v} = '' OR (regexp_full_match({v}, '[0-9]+') AND TRY_CAST({v} AS BIGINT) IS NOT NULL))"
+        elif kind == "date":
+            typed = f"CASE WHEN {v} <> '' AND regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({v} AS DATE) END"
+            ok = f"({v} IS NULL OR {v} = '' OR ({typed}) IS NOT NULL)"
+        elif kind == "decimal":
+            typed = f"CASE WHEN {v} <> '' AND regexp_full_match({v}, '-?[0-9]+(\\.[0-9]{{1,4}})?') THEN TRY_CAST({v} AS DECIMAL(18,4)) END"
+            ok = f"({v} IS NULL OR {v} = '' OR ({typed}) IS NOT NULL)"
+        else:
+            typed, ok = v, "TRUE"
+        cols.append(f"{typed} AS {name}")
+        checks.append(f"{ok} AND coalesce(length({v}) <= {TEXT_LIMIT}, TRUE)")
+    good = f"regexp_full_match(txt, '{grammar}') AND len(v) = {n} AND " + " AND ".join(checks)
+    base = f"""
+WITH src AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, line_no) AS k FROM extract_lines
+                            WHERE starts_with(file_name, '{spec.file_prefix}')) WHERE k = 1),
+t AS (SELECT *, regexp_replace(CASE WHEN line_no = 1 THEN regexp_replace(line, '^' || chr(65279), '') ELSE line END,
+                               chr(13) || '$', '') AS txt FROM src),
+b AS (SELECT *, list_transform(regexp_extract_all(txt || ',', '({_FIELD}),', 1),
+                               lambda f: CASE WHEN starts_with(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"')
+                                              WHEN f = '' THEN NULL ELSE f END) AS v
+      FROM t WHERE line_no <> 1 AND txt <> ''),
+j AS (SELECT *, coalesce({good}, FALSE) AS good FROM b)"""
+    if want_good:
+        return base + f"\nSELECT file_name, line_no, {', '.join(cols)}, delivery_date AS _load_date FROM j WHERE good"
+    return base + "\nSELECT file_name, line_no, line FROM j WHERE NOT good"
+
+
+INGEST_CUSTOMER_EXTRACT_SQL = _ingest_sql(CUSTOMER_EXTRACT, True)
+INGEST_PRODUCT_EXTRACT_SQL = _ingest_sql(PRODUCT_EXTRACT, True)
+INGEST_LOCATION_EXTRACT_SQL = _ingest_sql(LOCATION_EXTRACT, True)
+EXTRACT_QUARANTINE_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_ingest_sql(spec, False)})" for spec in EXTRACTS
+)

@@ -216,3 +216,32 @@ def stream_customer_history(spark: SparkSession, src: Sources) -> DataFrame:
 
     run_per_arrival(feed, start)
     return wh.read_silver("customer")
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# What each stream holds once the whole extract has arrived, stated as batch SQL.
+
+from strata.plans.silver import SILVER_CUSTOMER_SQL, sales_lines_cte  # noqa: E402
+
+STREAM_SALES_INGEST_SQL = "SELECT _load_date, count(*) AS rows FROM crm_sales_details GROUP BY _load_date"
+
+STREAM_DAILY_REVENUE_SQL = f"""WITH {sales_lines_cte('lines', 'crm_sales_details')}
+SELECT order_date, count(*) AS lines, CAST(sum(sales_amount) AS DECIMAL(28,4)) AS revenue
+FROM lines WHERE order_date IS NOT NULL GROUP BY order_date"""
+
+STREAM_MONTHLY_REVENUE_WATERMARK_SQL = f"""WITH {sales_lines_cte('lines', 'crm_sales_details')},
+loads AS (SELECT DISTINCT _load_date FROM crm_sales_details),
+lp AS (SELECT _load_date, lag(_load_date) OVER (ORDER BY _load_date) AS prev FROM loads),
+j AS (SELECT CAST(date_trunc('month', l.order_date) AS DATE) AS month, l.sales_amount,
+             (lp.prev IS NULL OR last_day(l.order_date) >= lp.prev - INTERVAL 31 DAY) AS accepted
+      FROM lines l JOIN lp ON l.source_load_date = lp._load_date WHERE l.order_date IS NOT NULL)
+SELECT month, count(*) FILTER (WHERE accepted) AS lines_accepted,
+       CAST(sum(sales_amount) FILTER (WHERE accepted) AS DECIMAL(28,4)) AS revenue,
+       count(*) FILTER (WHERE NOT accepted) AS lines_dropped
+FROM j GROUP BY month"""
+
+STREAM_ORDER_DEDUP_SQL = f"""
+SELECT {', '.join(SALES_COLUMNS)}, min(_load_date) AS first_load_date
+FROM crm_sales_details GROUP BY ALL"""
+
+STREAM_CUSTOMER_HISTORY_SQL = SILVER_CUSTOMER_SQL
