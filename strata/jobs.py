@@ -167,7 +167,10 @@ def resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "resume_after_stop")
     last = runs.load_dates(src)[-1]
     runs.replay_silver(spark, src.before(last), wh)
-    runs.apply_silver_load(wh, runs.source_rows_for(src, last), last, ["customer", "products", "sales"])
+    try:
+        runs.apply_silver_load(wh, runs.source_rows_for(src, last), last, ["customer", "products", "sales"])
+    except runs.LoadRejected as exc:
+        runs.record_rejection(spark, wh, exc)
     return runs.resume_after_stop(spark, src, wh)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.plans.gold import REVENUE, Gold, month_of
+from strata.session import ship_package
 
 DISTINCT_RSD = 0.01  # relative standard deviation of the distinct-count estimate
 QUANTILE_ACCURACY = 10_000  # rank error at most n / accuracy
@@ -25,7 +26,7 @@ HEAVY_HITTER_COUNTERS = 1_000  # count error at most N / (k + 1), i.e. below 0.0
 
 
 def approx_distinct_customers_monthly(g: Gold) -> DataFrame:
-    lines = g.fact_sales.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    lines = g.lines.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     return lines.groupBy(month_of("order_date").alias("month")).agg(
         F.count("*").alias("lines"),
         F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("customers_approx"),
@@ -33,7 +34,7 @@ def approx_distinct_customers_monthly(g: Gold) -> DataFrame:
 
 
 def approx_order_value_quantiles(g: Gold) -> DataFrame:
-    orders = g.fact_sales.filter(F.col("order_date").isNotNull()).groupBy(
+    orders = g.lines.filter(F.col("order_date").isNotNull()).groupBy(
         "sales_id", month_of("order_date").alias("month")
     ).agg(F.sum("sales_amount").cast(REVENUE).alias("value")).filter(F.col("value").isNotNull())
     q = F.percentile_approx("value", [0.5, 0.9], QUANTILE_ACCURACY)
@@ -68,6 +69,7 @@ def heavy_hitters(keys: DataFrame, share: float = HEAVY_HITTER_SHARE, k: int = H
     ``keys`` has one column ``key`` (non-NULL). Keys below ``share - 1/(k+1)`` of the
     rows are never reported.
     """
+    ship_package(keys.sparkSession)
     summaries = keys.mapInPandas(_misra_gries(k), "key string, count long, seen long")
     merged = summaries.groupBy("key").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
     total = merged.filter(F.col("key").isNull()).select(F.sum("seen")).scalar()

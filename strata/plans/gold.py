@@ -35,9 +35,10 @@ class Silver:
     lineage for the several gold tables that read them.
     """
 
-    def __init__(self, src: Sources, keyed: bool = True):
+    def __init__(self, src: Sources, keyed: bool = True, strict: bool = False):
         self.src = src
         self.keyed = keyed
+        self.strict = strict
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
@@ -53,25 +54,28 @@ class Silver:
 
     @property
     def customer(self) -> DataFrame:
-        return self._get("customer", lambda: self._key(silver.customer_history(self.src.crm_cust_info), "customer_sk"))
+        return self._get("customer", lambda: self._key(silver.customer_history(self.src.crm_cust_info, self.strict), "customer_sk"))
 
     @property
     def customer_location(self) -> DataFrame:
         return self._get(
-            "customer_location", lambda: self._key(silver.location_history(self.src.erp_loc_a101), "customer_sk")
+            "customer_location",
+            lambda: self._key(silver.location_history(self.src.erp_loc_a101, self.strict), "customer_sk"),
         )
 
     @property
     def customer_details(self) -> DataFrame:
-        return self._get("customer_details", lambda: silver.customer_detail_rows(self.src.erp_cust_az12))
+        return self._get("customer_details", lambda: silver.customer_detail_rows(self.src.erp_cust_az12, self.strict))
 
     @property
     def products(self) -> DataFrame:
-        return self._get("products", lambda: self._key(silver.product_rows(self.src.crm_prd_info), "products_sk"))
+        return self._get(
+            "products", lambda: self._key(silver.product_rows(self.src.crm_prd_info, self.strict), "products_sk")
+        )
 
     @property
     def category(self) -> DataFrame:
-        return self._get("category", lambda: silver.category_rows(self.src.erp_px_cat_g1v2))
+        return self._get("category", lambda: silver.category_rows(self.src.erp_px_cat_g1v2, self.strict))
 
 
 def latest_details(details: DataFrame) -> DataFrame:
@@ -149,9 +153,9 @@ def order_lines(raw_sales: DataFrame) -> DataFrame:
     return silver.sales_lines(current_order_lines(raw_sales))
 
 
-def fact_sales(raw_sales: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame) -> DataFrame:
+def fact_sales(raw_sales: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Every current order line, cleaned, with customer and product dimension keys (NULL when unmatched)."""
-    lines = order_lines(raw_sales)
+    lines = order_lines(raw_sales) if lines is None else lines
     cust = dim_cust.select(F.col("customer_id").alias("_cust_id"), "customer_sk")
     prod = dim_prod.select(F.col("product_sales_key").alias("_psk"), "product_sk")
     out = lines.join(cust, lines["customer_id"] == cust["_cust_id"], "left").join(
@@ -223,7 +227,7 @@ class Gold:
 
     def __init__(self, src: Sources, keyed: bool = True):
         self.src = src
-        self.silver = Silver(src, keyed)
+        self.silver = Silver(src, keyed, strict=False)
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
@@ -241,18 +245,23 @@ class Gold:
         s = self.silver
         return self._get("dim_product", lambda: dim_product(s.products, s.category).persist())
 
+    @property
+    def lines(self) -> DataFrame:
+        """The fact's order lines without dimension keys, for reports that need no dimension."""
+        return self._get("lines", lambda: order_lines(self.src.crm_sales_details).persist())
+
     @property
     def fact_sales(self) -> DataFrame:
         return self._get(
             "fact_sales",
-            lambda: fact_sales(self.src.crm_sales_details, self.dim_customer, self.dim_product).persist(),
+            lambda: fact_sales(self.src.crm_sales_details, self.dim_customer, self.dim_product, self.lines).persist(),
         )
 
     def customer_behavior(self, reference_date=REFERENCE_DATE) -> DataFrame:
-        return customer_behavior(self.fact_sales, self.dim_customer, reference_date)
+        return customer_behavior(self.lines, self.dim_customer, reference_date)
 
     def sales_trends_monthly(self) -> DataFrame:
-        return sales_trends_monthly(self.fact_sales)
+        return sales_trends_monthly(self.lines)
 
 
 # --- reference SQL (DuckDB) ----------------------------------------------------------------

@@ -45,7 +45,7 @@ def _dated(fact: DataFrame) -> DataFrame:
 
 def top_customers_by_revenue(g: Gold, k: int = 10) -> DataFrame:
     per = (
-        g.fact_sales.filter(F.col("customer_id").isNotNull())
+        g.lines.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(_rev().alias("revenue"), F.countDistinct("sales_id").alias("orders"))
         .filter(F.col("revenue").isNotNull())
@@ -54,7 +54,7 @@ def top_customers_by_revenue(g: Gold, k: int = 10) -> DataFrame:
 
 
 def top_products_per_category(g: Gold, k: int = 5) -> DataFrame:
-    lines = _with_category(g.fact_sales.filter(F.col("product_key").isNotNull()), g.dim_product)
+    lines = _with_category(g.lines.filter(F.col("product_key").isNotNull()), g.dim_product)
     per = (
         lines.groupBy("category_name", "product_key")
         .agg(_rev().alias("revenue"), F.sum("quantity").cast("bigint").alias("units"))
@@ -66,7 +66,7 @@ def top_products_per_category(g: Gold, k: int = 5) -> DataFrame:
 
 
 def category_revenue_share(g: Gold) -> DataFrame:
-    lines = _with_category(_dated(g.fact_sales), g.dim_product)
+    lines = _with_category(_dated(g.lines), g.dim_product)
     per = lines.groupBy(F.year("order_date").alias("order_year"), "category_name").agg(_rev().alias("revenue"))
     yw = Window.partitionBy("order_year")
     return per.select(
@@ -102,7 +102,7 @@ def customer_rfm_scores(g: Gold, reference_date=REFERENCE_DATE) -> DataFrame:
 # --- rollups and cubes -----------------------------------------------------------------------
 
 def revenue_rollup_category(g: Gold) -> DataFrame:
-    lines = _with_category(g.fact_sales, g.dim_product, ("category_name", "sub_category"))
+    lines = _with_category(g.lines, g.dim_product, ("category_name", "sub_category"))
     agg = lines.rollup("category_name", "sub_category", "product_key").agg(
         _rev().alias("revenue"), F.countDistinct("sales_id").alias("orders"), F.grouping_id().alias("_gid")
     )
@@ -111,7 +111,7 @@ def revenue_rollup_category(g: Gold) -> DataFrame:
 
 
 def revenue_cube_country_category_year(g: Gold) -> DataFrame:
-    lines = _with_customer(_with_category(_dated(g.fact_sales), g.dim_product), g.dim_customer)
+    lines = _with_customer(_with_category(_dated(g.lines), g.dim_product), g.dim_customer)
     lines = lines.withColumn("order_year", F.year("order_date"))
     agg = lines.cube("order_year", "country", "category_name").agg(
         F.grouping_id().cast("int").alias("grouping_id"), _rev().alias("revenue"), F.count("*").alias("lines")
@@ -132,7 +132,7 @@ def _customer_months(fact: DataFrame) -> DataFrame:
 
 
 def cohort_retention(g: Gold) -> DataFrame:
-    cm = _customer_months(g.fact_sales)
+    cm = _customer_months(g.lines)
     per = cm.groupBy(F.col("first_month").alias("cohort"),
                      F.months_between("month", "first_month").cast("int").alias("month_offset")).agg(
         F.count("*").alias("active_customers")
@@ -145,7 +145,7 @@ def cohort_retention(g: Gold) -> DataFrame:
 
 
 def repeat_purchase_rate(g: Gold) -> DataFrame:
-    cm = _customer_months(g.fact_sales)
+    cm = _customer_months(g.lines)
     per = cm.groupBy("month").agg(
         F.count("*").alias("customers"), F.count_if(F.col("month") > F.col("first_month")).alias("returning")
     )
@@ -157,7 +157,7 @@ def repeat_purchase_rate(g: Gold) -> DataFrame:
 
 def inactive_customers(g: Gold, reference_date=REFERENCE_DATE, window_days: int = INACTIVE_WINDOW_DAYS) -> DataFrame:
     d = F.lit(reference_date).cast("date")
-    last = g.fact_sales.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    last = g.lines.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.max("order_date").alias("last_order")
     )
     cust = g.dim_customer.select("customer_id", "country").join(last, "customer_id", "left")
@@ -170,7 +170,7 @@ def inactive_customers(g: Gold, reference_date=REFERENCE_DATE, window_days: int
 def customer_360(g: Gold, reference_date=REFERENCE_DATE) -> DataFrame:
     beh = g.customer_behavior(reference_date).select("customer_id", "orders", "revenue", "last_order")
     rfm = customer_rfm_scores(g, reference_date).select("customer_id", "rfm")
-    lines = _with_category(g.fact_sales.filter(F.col("customer_id").isNotNull() & F.col("sales_amount").isNotNull()),
+    lines = _with_category(g.lines.filter(F.col("customer_id").isNotNull() & F.col("sales_amount").isNotNull()),
                            g.dim_product)
     cat = lines.filter(F.col("category_name").isNotNull()).groupBy("customer_id", "category_name").agg(
         F.sum("sales_amount").alias("_rev")
@@ -192,7 +192,7 @@ def customer_360(g: Gold, reference_date=REFERENCE_DATE) -> DataFrame:
 # --- shipping --------------------------------------------------------------------------------
 
 def shipping_lead_times(g: Gold) -> DataFrame:
-    orders = g.fact_sales.filter(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()).select(
+    orders = g.lines.filter(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()).select(
         "sales_id", "order_date", "ship_date"
     ).distinct().withColumn("days", F.datediff("ship_date", "order_date"))
     return orders.groupBy(month_of("order_date").alias("month")).agg(
@@ -203,7 +203,7 @@ def shipping_lead_times(g: Gold) -> DataFrame:
 
 
 def late_shipments(g: Gold) -> DataFrame:
-    lines = g.fact_sales.filter(
+    lines = g.lines.filter(
         F.col("order_date").isNotNull() & F.col("ship_date").isNotNull() & F.col("due_date").isNotNull()
     )
     lines = lines.withColumn(
@@ -221,7 +221,7 @@ def late_shipments(g: Gold) -> DataFrame:
 # --- trends and growth -----------------------------------------------------------------------
 
 def sales_trends_by_category(g: Gold) -> DataFrame:
-    lines = _with_category(_dated(g.fact_sales), g.dim_product)
+    lines = _with_category(_dated(g.lines), g.dim_product)
     agg = lines.groupBy(month_of("order_date").alias("month"), "category_name").agg(
         _rev().alias("revenue"), F.countDistinct("sales_id").alias("orders")
     )
@@ -231,7 +231,7 @@ def sales_trends_by_category(g: Gold) -> DataFrame:
 
 
 def yoy_growth_by_category(g: Gold) -> DataFrame:
-    lines = _with_category(_dated(g.fact_sales), g.dim_product)
+    lines = _with_category(_dated(g.lines), g.dim_product)
     per = lines.groupBy(F.year("order_date").alias("order_year"), "category_name").agg(_rev().alias("revenue"))
     w = Window.partitionBy("category_name").orderBy("order_year")
     prev = F.when(F.lag("order_year").over(w) == F.col("order_year") - 1, F.lag("revenue").over(w))
@@ -244,7 +244,7 @@ def yoy_growth_by_category(g: Gold) -> DataFrame:
 
 
 def moving_average_daily_revenue(g: Gold) -> DataFrame:
-    daily = _dated(g.fact_sales).groupBy("order_date").agg(
+    daily = _dated(g.lines).groupBy("order_date").agg(
         F.coalesce(_rev(), F.lit(0).cast(REVENUE)).alias("revenue")
     )
     day_no = F.unix_date("order_date")
@@ -257,7 +257,7 @@ def moving_average_daily_revenue(g: Gold) -> DataFrame:
 
 
 def sales_by_country_year(g: Gold) -> DataFrame:
-    lines = _with_customer(_dated(g.fact_sales), g.dim_customer)
+    lines = _with_customer(_dated(g.lines), g.dim_customer)
     per = lines.groupBy(F.year("order_date").alias("order_year"), "country").agg(
         _rev().alias("revenue"), F.countDistinct("sales_id").alias("orders"),
         F.countDistinct("customer_id").alias("customers"),
@@ -273,7 +273,7 @@ def age_years(birth: Column, on: Column) -> Column:
 
 
 def sales_by_age_band(g: Gold) -> DataFrame:
-    lines = _with_customer(_dated(g.fact_sales), g.dim_customer, ("birth_date",))
+    lines = _with_customer(_dated(g.lines), g.dim_customer, ("birth_date",))
     age = age_years(F.col("birth_date"), F.col("order_date"))
     band = (
         F.when(F.col("birth_date").isNull() | (age < 0) | (age > 110), "unknown")
@@ -295,7 +295,7 @@ def product_margin_by_month(g: Gold) -> DataFrame:
     versions = latest.withColumn(
         "_rn", F.row_number().over(w.orderBy(*[F.col(c).asc_nulls_last() for c in ("prd_key", "prd_start_dt", "prd_end_dt", "prd_cost", "prd_nm", "prd_line")]))
     ).filter("_rn = 1").select(F.substr("prd_key", F.lit(7)).alias("_sk"), "prd_start_dt", "prd_end_dt", "prd_cost")
-    lines = in_force_join(_dated(g.fact_sales), versions, "product_key", "_sk", "order_date",
+    lines = in_force_join(_dated(g.lines), versions, "product_key", "_sk", "order_date",
                           "prd_start_dt", "prd_end_dt", ["prd_cost"])
     cost = (F.col("quantity").cast("decimal(10,0)") * F.col("prd_cost"))
     lines = lines.withColumn("_cost", cost)
@@ -308,7 +308,7 @@ def product_margin_by_month(g: Gold) -> DataFrame:
 
 
 def order_value_percentiles(g: Gold) -> DataFrame:
-    orders = _dated(g.fact_sales).groupBy("sales_id", month_of("order_date").alias("month")).agg(
+    orders = _dated(g.lines).groupBy("sales_id", month_of("order_date").alias("month")).agg(
         F.sum("sales_amount").cast(REVENUE).alias("value")
     ).filter(F.col("value").isNotNull()).select("month", "value")
     pos = exact_positions(orders, "value", ["month"])
@@ -331,7 +331,7 @@ def order_value_percentiles(g: Gold) -> DataFrame:
 def basket_product_pairs(g: Gold, min_orders: int = 2) -> DataFrame:
     """Pairs of products in the same order. Products in fewer than ``min_orders`` baskets
     cannot be in a reported pair and are dropped before the self-join on the order."""
-    items = g.fact_sales.filter(F.col("product_key").isNotNull()).select("sales_id", "product_key").distinct()
+    items = g.lines.filter(F.col("product_key").isNotNull()).select("sales_id", "product_key").distinct()
     baskets = items.select("sales_id").distinct().count()
     per_product = items.groupBy("product_key").agg(F.count("*").alias("_n"))
     frequent = items.join(per_product.filter(F.col("_n") >= min_orders), "product_key")
@@ -349,13 +349,13 @@ def basket_product_pairs(g: Gold, min_orders: int = 2) -> DataFrame:
 # --- point in time -------------------------------------------------------------------------
 
 def sales_customer_as_of(g: Gold) -> DataFrame:
-    f = g.fact_sales.select("sales_id", "product_key", "customer_id", "order_date", "sales_amount")
+    f = g.lines.select("sales_id", "product_key", "customer_id", "order_date", "sales_amount")
     return as_of_join(f, g.silver.customer, "customer_id", "customer_id", "order_date",
                       ["first_name", "last_name", "marital_status", "valid_from"])
 
 
 def sales_by_marital_gender(g: Gold) -> DataFrame:
-    f = _dated(g.fact_sales).select("sales_id", "customer_id", "order_date", "sales_amount")
+    f = _dated(g.lines).select("sales_id", "customer_id", "order_date", "sales_amount")
     lines = as_of_join(f, g.silver.customer, "customer_id", "customer_id", "order_date", ["marital_status", "gender"])
     return lines.groupBy(F.year("order_date").alias("order_year"), "marital_status", "gender").agg(
         _rev().alias("revenue"), F.countDistinct("customer_id").alias("customers")
@@ -363,7 +363,7 @@ def sales_by_marital_gender(g: Gold) -> DataFrame:
 
 
 def sales_country_as_of(g: Gold) -> DataFrame:
-    f = _dated(g.fact_sales).select("sales_id", "customer_id", "order_date", "sales_amount")
+    f = _dated(g.lines).select("sales_id", "customer_id", "order_date", "sales_amount")
     lines = as_of_join(f, g.silver.customer_location, "customer_id", "customer_id", "order_date", ["country"])
     return lines.groupBy(F.year("order_date").alias("order_year"), "country").agg(
         _rev().alias("revenue"), F.countDistinct("sales_id").alias("orders"),

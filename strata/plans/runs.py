@@ -143,17 +143,20 @@ def apply_silver_load(wh: Warehouse, raw_by_source: dict[str, DataFrame], load_d
     """
     todo = [t for t in tables if load_date not in wh.applied_loads(t)]
     staged = {}
-    for t in todo:
-        raw = raw_by_source[SILVER_SOURCE[t]]
-        batch = _batch_for(t, raw)
-        if t == "customer":
-            staged[t] = _stage_history(wh, t, batch, load_date, silver.CUSTOMER_TRACKED)
-        elif t == "customer_location":
-            staged[t] = _stage_history(wh, t, batch, load_date, silver.LOCATION_TRACKED)
-        else:
-            staged[t] = _stage_append(wh, t, batch)
-    for t in todo:
-        validate_stage(t, staged[t])
+    try:
+        for t in todo:
+            raw = raw_by_source[SILVER_SOURCE[t]]
+            batch = _batch_for(t, raw)
+            if t == "customer":
+                staged[t] = _stage_history(wh, t, batch, load_date, silver.CUSTOMER_TRACKED)
+            elif t == "customer_location":
+                staged[t] = _stage_history(wh, t, batch, load_date, silver.LOCATION_TRACKED)
+            else:
+                staged[t] = _stage_append(wh, t, batch)
+        for t in todo:
+            validate_stage(t, staged[t])
+    except Exception as exc:  # any rule broken while staging: nothing of this load is written
+        raise LoadRejected(load_date, exc) from exc
     report = []
     for t in todo:
         st = staged[t]
@@ -172,6 +175,22 @@ def apply_silver_load(wh: Warehouse, raw_by_source: dict[str, DataFrame], load_d
     return report
 
 
+class LoadRejected(ValidationError):
+    """A load broke a silver rule; none of its tables were written."""
+
+    def __init__(self, load_date: dt.date, cause: Exception):
+        super().__init__(f"load {load_date} rejected: {str(cause).splitlines()[0][:500]}")
+        self.load_date = load_date
+
+
+def record_rejection(spark: SparkSession, wh: Warehouse, exc: LoadRejected) -> None:
+    wh.append_audit(
+        spark.createDataFrame([(exc.load_date, str(exc), dt.datetime.now())],
+                              "load_date DATE, reason STRING, rejected_at TIMESTAMP"),
+        "rejected_loads",
+    )
+
+
 LOAD_REPORT_SCHEMA = "table_name STRING, source_load_date DATE, rows_inserted BIGINT, rows_closed BIGINT"
 
 
@@ -195,7 +214,11 @@ def load_silver(spark: SparkSession, src: Sources, wh: Warehouse) -> DataFrame:
     """
     report = []
     for d in load_dates(src):
-        report.extend(apply_silver_load(wh, source_rows_for(src, d), d, tables_with_rows(src, d)))
+        try:
+            report.extend(apply_silver_load(wh, source_rows_for(src, d), d, tables_with_rows(src, d)))
+        except LoadRejected as exc:
+            record_rejection(spark, wh, exc)
+            break
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
 
 
@@ -303,11 +326,17 @@ def incremental_run(spark: SparkSession, src: Sources, wh: Warehouse, load_date:
     """
     d = load_date or next_load_date(src, wh)
     rows = []
-    if d is not None and any(d not in wh.applied_loads(t) for t in tables_with_rows(src, d)):
+    pending = d is not None and any(d not in wh.applied_loads(t) for t in tables_with_rows(src, d))
+    if pending:
         bronze = load_bronze(spark, src, wh, d)
-        rows += [("bronze", r["table_name"], int(r["rows_loaded"])) for r in bronze.collect()]
         raw = {t: wh.read_bronze(t) for t in SOURCE_TABLES}
-        apply_silver_load(wh, raw, d, tables_with_rows(src, d))
+        try:
+            apply_silver_load(wh, raw, d, tables_with_rows(src, d))
+        except LoadRejected as exc:
+            record_rejection(spark, wh, exc)
+            pending = False
+    if pending:
+        rows += [("bronze", r["table_name"], int(r["rows_loaded"])) for r in bronze.collect()]
         for r in silver_table_counts(spark, wh).collect():
             rows.append(("silver", r["table_name"], int(r["total_rows"])))
         g = gold_refresh(spark, wh, src.crm_sales_details.filter(F.col("_load_date") <= F.lit(d)))
@@ -332,7 +361,10 @@ def resume_after_stop(spark: SparkSession, src: Sources, wh: Warehouse) -> DataF
     Append tables replace that load's partition, so nothing is duplicated.
     """
     d = load_dates(src)[-1]
-    apply_silver_load(wh, source_rows_for(src, d), d, tables_with_rows(src, d))
+    try:
+        apply_silver_load(wh, source_rows_for(src, d), d, tables_with_rows(src, d))
+    except LoadRejected as exc:
+        record_rejection(spark, wh, exc)
     return silver_table_counts(spark, wh)
 
 

@@ -24,7 +24,7 @@ from strata.functions import (
     standardize_gender,
     trim_spaces,
 )
-from strata.functions.keys import ERP_DETAIL_ID_START, ERP_LOCATION_ID_START
+from strata.functions.keys import ERP_DETAIL_ID_START, ERP_LOCATION_ID_START, parsed_id
 from strata.operators.dedup import drop_null_keys, keep_open_records, pick_one
 from strata.operators.history import scd2_build
 from strata.operators.quality import fail_unless, length_over
@@ -64,40 +64,51 @@ def guard_customer_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def customer_history(raw: DataFrame) -> DataFrame:
-    """Type 2 history of CRM customers over every load, without surrogate keys."""
+def customer_history(raw: DataFrame, strict: bool = True) -> DataFrame:
+    """Type 2 history of CRM customers over every load, without surrogate keys.
+
+    ``strict`` fails the job on a version without a customer key, as a silver write
+    must; reports built straight from the extracts pass ``strict=False``.
+    """
     rows = customer_rows(raw).drop("cst_create_date")
     hist = scd2_build(rows, ["customer_id"], CUSTOMER_TRACKED)
-    return guard_customer_versions(hist)
+    return guard_customer_versions(hist) if strict else hist
 
 
 # --- customer locations ----------------------------------------------------------------
 
-def location_rows(raw: DataFrame) -> DataFrame:
-    """One cleaned row per conformed customer id and load: both spellings of an id merge."""
-    rows = drop_null_keys(raw, ["cid"]).withColumn(
-        "customer_id", conform_id("cid", ERP_LOCATION_ID_START, "location id")
-    )
+def location_rows(raw: DataFrame, strict: bool = True) -> DataFrame:
+    """One cleaned row per conformed customer id and load: both spellings of an id merge.
+
+    ``strict`` fails on an id that is not digits; otherwise such rows are left out.
+    """
+    cid = conform_id("cid", ERP_LOCATION_ID_START, "location id") if strict else parsed_id("cid", ERP_LOCATION_ID_START)
+    rows = drop_null_keys(raw, ["cid"]).withColumn("customer_id", cid).filter(F.col("customer_id").isNotNull())
     rows = pick_one(rows, ["customer_id", "_load_date"])
     return rows.select("customer_id", standardize_country("cntry").alias("country"), "_load_date")
 
 
-def location_history(raw: DataFrame) -> DataFrame:
-    return scd2_build(location_rows(raw), ["customer_id"], LOCATION_TRACKED)
+def location_history(raw: DataFrame, strict: bool = True) -> DataFrame:
+    return scd2_build(location_rows(raw, strict), ["customer_id"], LOCATION_TRACKED)
 
 
 # --- products --------------------------------------------------------------------------
 
-def product_rows(raw: DataFrame) -> DataFrame:
+def product_rows(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Open product versions, one per product id and load, split and decoded.
 
     Open rows are filtered before deduplicating; swapping the two changes the result.
+    ``strict`` fails the job on a NULL product id or an over-long product number.
     """
     rows = pick_one(keep_open_records(raw, "prd_end_dt"), ["prd_id", "_load_date"])
+    pid, number = F.col("prd_id"), F.col("prd_key")
+    if strict:
+        pid = fail_unless(pid.isNotNull(), pid, "open product version without prd_id", "bigint")
+        number = fail_unless(~length_over("prd_key", KEY_LIMIT) | number.isNull(), number,
+                             "product number longer than 30 characters", "string")
     return rows.select(
-        fail_unless(F.col("prd_id").isNotNull(), F.col("prd_id"), "open product version without prd_id", "bigint").alias("product_id"),
-        fail_unless(~length_over("prd_key", KEY_LIMIT) | F.col("prd_key").isNull(), F.col("prd_key"),
-                    "product number longer than 30 characters", "string").alias("product_number"),
+        pid.alias("product_id"),
+        number.alias("product_number"),
         split_key_category("prd_key").alias("product_category"),
         split_key_sales("prd_key").alias("product_sales_key"),
         F.col("prd_nm").alias("product_name"),
@@ -136,21 +147,27 @@ def sales_one_line_per_order(raw: DataFrame) -> DataFrame:
 
 # --- ERP customer details and categories -----------------------------------------------
 
-def customer_detail_rows(raw: DataFrame) -> DataFrame:
-    """Every ERP detail row with the id conformed to the CRM id and gender standardized."""
+def customer_detail_rows(raw: DataFrame, strict: bool = True) -> DataFrame:
+    """Every ERP detail row with the id conformed to the CRM id and gender standardized.
+
+    ``strict`` fails the job on a NULL or non-numeric id; otherwise its id is NULL.
+    """
+    cid = conform_id("cid", ERP_DETAIL_ID_START, "customer detail id") if strict else parsed_id("cid", ERP_DETAIL_ID_START)
     return raw.select(
-        conform_id("cid", ERP_DETAIL_ID_START, "customer detail id").alias("customer_id"),
+        cid.alias("customer_id"),
         F.col("bdate").alias("birth_date"),
         standardize_gender("gen").alias("gender"),
         F.col("_load_date").alias("source_load_date"),
     )
 
 
-def category_rows(raw: DataFrame) -> DataFrame:
+def category_rows(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Every ERP category row under silver names, values untouched."""
+    cid = F.col("id")
+    if strict:
+        cid = fail_unless(~length_over("id", KEY_LIMIT) | cid.isNull(), cid, "category id longer than 30 characters", "string")
     return raw.select(
-        fail_unless(~length_over("id", KEY_LIMIT) | F.col("id").isNull(), F.col("id"),
-                    "category id longer than 30 characters", "string").alias("category_id"),
+        cid.alias("category_id"),
         F.col("cat").alias("category_name"),
         F.col("subcat").alias("sub_category"),
         F.col("maintenance").alias("maintenance_required"),
@@ -232,7 +249,8 @@ customer_hist AS (
 
 LOCATION_HISTORY_CTE = f"""
 loc_ids AS (
-  SELECT *, CAST(substr(cid, 7) AS BIGINT) AS customer_id FROM erp_loc_a101 WHERE cid IS NOT NULL
+  SELECT * FROM (SELECT *, CASE WHEN regexp_full_match(substr(cid, 7), '[0-9]+') THEN TRY_CAST(substr(cid, 7) AS BIGINT) END
+                        AS customer_id FROM erp_loc_a101 WHERE cid IS NOT NULL) WHERE customer_id IS NOT NULL
 ),
 loc_pick AS (
   SELECT * FROM (
@@ -299,7 +317,8 @@ SELECT * EXCLUDE (rn) FROM (
              quantity ASC NULLS LAST, price ASC NULLS LAST) AS rn
   FROM sales_lines) WHERE rn = 1"""
 SILVER_CUSTOMER_DETAILS_SQL = f"""
-SELECT CAST(substr(cid, 9) AS BIGINT) AS customer_id, bdate AS birth_date, {gender_sql('gen')} AS gender,
+SELECT CASE WHEN regexp_full_match(substr(cid, 9), '[0-9]+') THEN TRY_CAST(substr(cid, 9) AS BIGINT) END AS customer_id,
+       bdate AS birth_date, {gender_sql('gen')} AS gender,
        _load_date AS source_load_date
 FROM erp_cust_az12"""
 SILVER_CATEGORY_SQL = """

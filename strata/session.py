@@ -75,3 +75,26 @@ def source_tag(source_dir: str) -> str:
     """A short folder-safe label for a source folder."""
     base = os.path.basename(os.path.normpath(source_dir)) or "source"
     return "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in base)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas functions refer to it by module).
+
+    Zips the installed package once per process and adds it with ``addPyFile``, which
+    distributes it to every executor; a no-op for a SparkContext already given it.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="strata-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "strata"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.plans import runs, silver
 from strata.schemas import BRONZE
+from strata.session import ship_package
 from strata.sources.tables import Sources
 from strata.sources.warehouse import Warehouse
 from strata.streaming.feed import LoadFeed, run_per_arrival, use_rocksdb_state
@@ -144,6 +145,7 @@ def _month_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 def stream_monthly_revenue_watermark(spark: SparkSession, src: Sources) -> DataFrame:
     """The watermark is the latest load seen before the current batch, minus 31 days."""
+    ship_package(spark)
     feed = LoadFeed(spark, src.crm_sales_details, "monthly_watermark")
     updates = f"{feed.run_dir}/monthly_updates"
 
