@@ -13,19 +13,28 @@ def _col(c) -> Column:
 
 
 def is_eight_digits(c) -> Column:
-    """True when the integer, written in decimal, is exactly eight digits."""
-    return _col(c).cast("string").rlike("^[0-9]{8}$")
+    """True when the integer, written in decimal, is exactly eight digits (NULL for NULL)."""
+    return _col(c).between(10_000_000, 99_999_999)
+
+
+def _parts(v: Column) -> tuple[Column, Column, Column]:
+    return F.floor(v / 10_000).cast("int"), (F.floor(v / 100) % 100).cast("int"), (v % 100).cast("int")
 
 
 def int_to_date(c, name: str = "date") -> Column:
     """Read an integer as ``yyyyMMdd``. NULL stays NULL; anything that is no real date fails the job.
 
-    The failure is part of the value itself, so it cannot be optimized away while the
-    column is used, and it does not depend on the session's ANSI setting.
+    Parsed with integer arithmetic rather than text: the month's first day is built,
+    the day added, and the day of month checked, so 20230230 is rejected. The failure
+    is part of the value, so it cannot be optimized away while the column is used,
+    and it does not depend on the session's ANSI setting.
     """
     v = _col(c)
-    parsed = F.try_to_date(v.cast("string"), "yyyyMMdd")
-    ok = is_eight_digits(v) & parsed.isNotNull()
+    y, m, d = _parts(v)
+    in_range = is_eight_digits(v) & m.between(1, 12) & d.between(1, 31)
+    first = F.make_date(y, F.when(in_range, m).otherwise(F.lit(1)), F.lit(1))
+    parsed = F.date_add(first, d - 1)
+    ok = in_range & (F.dayofmonth(parsed) == d)
     return F.when(v.isNull(), F.lit(None).cast("date")).when(ok, parsed).otherwise(
         F.raise_error(F.concat(F.lit(f"invalid {name} "), v.cast("string"))).cast("date")
     )
@@ -34,4 +43,6 @@ def int_to_date(c, name: str = "date") -> Column:
 def repair_order_date(order_int, ship_date, days: int = REPAIR_DAYS) -> Column:
     """An eight-digit order date is parsed (and must be real); anything else becomes ship date minus ``days``."""
     o = _col(order_int)
-    return F.when(is_eight_digits(o), int_to_date(o, "order date")).otherwise(F.date_sub(_col(ship_date), days))
+    return F.when(F.coalesce(is_eight_digits(o), F.lit(False)), int_to_date(o, "order date")).otherwise(
+        F.date_sub(_col(ship_date), days)
+    )

@@ -121,20 +121,29 @@ def product_rows(raw: DataFrame, strict: bool = True) -> DataFrame:
 # --- sales -----------------------------------------------------------------------------
 
 def sales_lines(raw: DataFrame) -> DataFrame:
-    """Every sales line cleaned: dates parsed, order date repaired, price defaulted."""
-    ship = int_to_date("sls_ship_dt", "ship date")
-    return raw.select(
+    """Every sales line cleaned: dates parsed, order date repaired, price defaulted.
+
+    The ship date is computed in its own projection and referenced by the order-date
+    repair, so the parse is generated once; inlined twice, the generated method grows
+    too large for the JVM to compile and the stage runs several times slower.
+    """
+    parsed = raw.select(
         F.col("sls_ord_num").alias("sales_id"),
         F.col("sls_prd_key").alias("product_key"),
         F.col("sls_cust_id").cast("bigint").alias("customer_id"),
-        repair_order_date("sls_order_dt", ship).alias("order_date"),
-        ship.alias("ship_date"),
+        "sls_order_dt",
+        int_to_date("sls_ship_dt", "ship date").alias("ship_date"),
         int_to_date("sls_due_dt", "due date").alias("due_date"),
         F.col("sls_sales").cast(MONEY).alias("sales_amount"),
         F.col("sls_quantity").cast("int").alias("quantity"),
         F.coalesce(F.col("sls_price"), F.lit(0)).cast(MONEY).alias("price"),
         F.col("_load_date").alias("source_load_date"),
     )
+    return parsed.select(
+        "sales_id", "product_key", "customer_id",
+        repair_order_date("sls_order_dt", F.col("ship_date")).alias("order_date"),
+        "ship_date", "due_date", "sales_amount", "quantity", "price", "source_load_date",
+    )
 
 
 def sales_one_line_per_order(raw: DataFrame) -> DataFrame:

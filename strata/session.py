@@ -20,6 +20,11 @@ DEFAULT_CONF = {
     "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Generated code for wide cleansing projections can exceed the JVM's 8 KB limit for
+    # JIT compilation; without this flag such stages run interpreted, several times slower.
+    # It only takes effect when the JVMs are started with these settings.
+    "spark.driver.extraJavaOptions": "-XX:-DontCompileHugeMethods",
+    "spark.executor.extraJavaOptions": "-XX:-DontCompileHugeMethods",
 }
 
 
