@@ -17,7 +17,15 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition positi
 def assign_surrogate_keys(
     df: DataFrame, name: str, start: int = 1, order_by: list[str] | None = None, checkpoint: bool = True
 ) -> DataFrame:
-    """Add column ``name`` holding unique keys ``start``, ``start + 1``, ... for every row of ``df``.
+    """See ``assign_surrogate_keys_counted``; returns only the keyed rows."""
+    return assign_surrogate_keys_counted(df, name, start, order_by, checkpoint)[0]
+
+
+def assign_surrogate_keys_counted(
+    df: DataFrame, name: str, start: int = 1, order_by: list[str] | None = None, checkpoint: bool = True
+) -> tuple[DataFrame, int]:
+    """Add column ``name`` holding unique keys ``start``, ``start + 1``, ... for every row of ``df``,
+    and return the number of rows keyed (so the largest key is ``start + n - 1``).
 
     Keys of rows already written never change because only the new rows are keyed,
     from above the current maximum. With ``order_by``, keys increase along it (rows are
@@ -40,10 +48,10 @@ def assign_surrogate_keys(
         offsets.append((pid, running))
         running += n
     if not offsets:
-        return base.withColumn(name, F.lit(None).cast("bigint")).limit(0)
+        return base.withColumn(name, F.lit(None).cast("bigint")).limit(0).select(name, *df.columns), 0
     off_df = spark.createDataFrame(offsets, "_pid INT, _offset BIGINT")
     keyed = tagged.join(F.broadcast(off_df), "_pid").withColumn(name, (F.col("_offset") + F.col("_pos")).cast("bigint"))
-    return keyed.select(name, *df.columns)
+    return keyed.select(name, *df.columns), running - start
 
 
 def max_key(df: DataFrame, name: str) -> int:

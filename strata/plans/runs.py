@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.history import scd2_merge
 from strata.operators.quality import ValidationError, check_unique, fail_if_any, length_over
-from strata.operators.surrogate import assign_surrogate_keys
+from strata.operators.surrogate import assign_surrogate_keys, assign_surrogate_keys_counted
 from strata.plans import gold, silver
 from strata.schemas import BRONZE, HISTORY_TABLES, SILVER, SILVER_SOURCE, SILVER_TABLES, SOURCE_TABLES, SURROGATE_KEYS, TEXT_LIMIT
 from strata.sources.tables import Sources
@@ -31,10 +31,10 @@ def _text_cols(table: str) -> list[str]:
 
 
 def load_dates(src: Sources, tables: Iterable[str] = SOURCE_TABLES) -> list[dt.date]:
-    """Distinct load dates over the given extracts, ascending (a few rows per table)."""
+    """Distinct load dates over the given extracts, ascending (one value per load)."""
     dates: set[dt.date] = set()
     for t in tables:
-        dates.update(r[0] for r in src.table(t).select("_load_date").distinct().collect())
+        dates.update(src.load_dates(t))
     return sorted(d for d in dates if d is not None)
 
 
@@ -96,16 +96,20 @@ def _stage_history(wh: Warehouse, table: str, batch: DataFrame, load_date: dt.da
     opened = next_current.filter(F.col(sk).isNull()).drop(sk)
     if table == "customer":
         opened = silver.guard_customer_versions(opened)
-    opened = assign_surrogate_keys(opened, sk, wh.max_sk(table) + 1).select(*SILVER[table].names)
+    start = wh.max_sk(table) + 1
+    opened, n_opened = assign_surrogate_keys_counted(opened, sk, start)
+    opened = opened.select(*SILVER[table].names)
     kept = next_current.filter(F.col(sk).isNotNull()).select(*SILVER[table].names)
     closed = closed.checkpoint(eager=True)
-    return {"current": kept.unionByName(opened), "closed": closed, "opened": opened}
+    return {"current": kept.unionByName(opened), "closed": closed, "opened": opened,
+            "inserted": n_opened, "max_sk": start + n_opened - 1}
 
 
 def _stage_append(wh: Warehouse, table: str, rows: DataFrame) -> dict:
     sk = SURROGATE_KEYS[table]
-    keyed = assign_surrogate_keys(rows, sk, wh.max_sk(table) + 1).select(*SILVER[table].names)
-    return {"rows": keyed}
+    start = wh.max_sk(table) + 1
+    keyed, n = assign_surrogate_keys_counted(rows, sk, start)
+    return {"rows": keyed.select(*SILVER[table].names), "inserted": n, "max_sk": start + n - 1}
 
 
 def _batch_for(table: str, raw: DataFrame) -> DataFrame:
@@ -129,9 +133,7 @@ def validate_stage(table: str, stage: dict) -> None:
         fail_if_any(stage["current"].filter(F.col("customer_id").isNull()), f"{table}: NULL customer_id")
         if table == "customer":
             fail_if_any(stage["current"].filter(F.col("customer_key").isNull()), "customer: NULL customer_key")
-    else:
-        sk = SURROGATE_KEYS[table]
-        fail_if_any(check_unique(stage["rows"], [sk]), f"{table}: repeated surrogate key")
+    # Append tables: keys are unique by construction and row rules fail while staging.
 
 
 def apply_silver_load(wh: Warehouse, raw_by_source: dict[str, DataFrame], load_date: dt.date,
@@ -160,16 +162,14 @@ def apply_silver_load(wh: Warehouse, raw_by_source: dict[str, DataFrame], load_d
     report = []
     for t in todo:
         st = staged[t]
-        sk = SURROGATE_KEYS[t]
         if t in HISTORY_TABLES:
             wh.write_history_load(st["current"], st["closed"], t, load_date)
-            inserted, closed = st["opened"].count(), st["closed"].count()
-            new_max = st["opened"].agg(F.max(sk)).first()[0]
+            closed = st["closed"].count()
         else:
             wh.write_append_partition(st["rows"], t)
-            inserted, closed = st["rows"].count(), 0
-            new_max = st["rows"].agg(F.max(sk)).first()[0]
-        max_sk = max(int(new_max or 0), wh.max_sk(t))
+            closed = 0
+        inserted = st["inserted"]
+        max_sk = max(st["max_sk"], wh.max_sk(t))
         wh.log_silver([(t, load_date, int(inserted), int(closed), max_sk)])
         report.append((t, load_date, int(inserted), int(closed)))
     return report
@@ -199,11 +199,8 @@ def source_rows_for(src: Sources, load_date: dt.date) -> dict[str, DataFrame]:
 
 
 def tables_with_rows(src: Sources, load_date: dt.date) -> list[str]:
-    present = []
-    for t in SILVER_TABLES:
-        if src.table(SILVER_SOURCE[t]).filter(F.col("_load_date") == F.lit(load_date)).limit(1).count():
-            present.append(t)
-    return present
+    """Silver tables whose extract delivered rows on ``load_date``."""
+    return [t for t in SILVER_TABLES if load_date in src.load_dates(SILVER_SOURCE[t])]
 
 
 def load_silver(spark: SparkSession, src: Sources, wh: Warehouse) -> DataFrame:

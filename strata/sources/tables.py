@@ -41,6 +41,7 @@ class Sources:
         self.spark = spark
         self.source_dir = source_dir
         self.cutoff = before
+        self._dates: dict[str, list] = {}
 
     def __getattr__(self, table: str) -> DataFrame:
         if table in BRONZE:
@@ -53,6 +54,13 @@ class Sources:
             df = df.filter(F.col("_load_date") < F.lit(self.cutoff))
         return df
 
+    def load_dates(self, name: str) -> list:
+        """Distinct load dates of one extract, ascending; one value per load, read once."""
+        if name not in self._dates:
+            rows = self.table(name).select("_load_date").distinct().collect()
+            self._dates[name] = sorted(r[0] for r in rows if r[0] is not None)
+        return self._dates[name]
+
     def before(self, date) -> "Sources":
         return Sources(self.spark, self.source_dir, date)
 

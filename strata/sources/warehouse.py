@@ -136,10 +136,14 @@ class Warehouse:
         return df.filter(F.col("source_load_date").isin(applied)).select(*schema.names)
 
     def write_append_partition(self, df: DataFrame, table: str) -> None:
-        """Write the rows of one or more loads, replacing exactly those loads' partitions."""
+        """Write the rows of one or more loads, replacing exactly those loads' partitions.
+
+        Rows are not shuffled by load date, which would put a whole load in one task; each
+        task sorts its rows by load date and writes one file per load it holds.
+        """
         (
             df.select(*SILVER[table].names)
-            .repartition("source_load_date")
+            .sortWithinPartitions("source_load_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("source_load_date")
