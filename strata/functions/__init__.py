@@ -31,3 +31,19 @@ __all__ = [
     "title_case",
     "trim_spaces",
 ]
+
+
+def trim_columns(df, cols):
+    """Trim spaces from the given text columns of a DataFrame."""
+    for c in cols:
+        df = df.withColumn(c, trim_spaces(c))
+    return df
+
+
+def fill_missing(df, defaults: dict):
+    """Replace NULL in each named column by its default; other values, negatives included, stay."""
+    from pyspark.sql import functions as F
+
+    for c, value in defaults.items():
+        df = df.withColumn(c, F.coalesce(F.col(c), F.lit(value).cast(df.schema[c].dataType)))
+    return df

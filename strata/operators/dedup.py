@@ -55,3 +55,8 @@ def rows_of_latest_load(df: DataFrame, keys: Sequence[str], date_col: str = "_lo
     """Keep, for each key, all rows that came with the latest load holding that key."""
     w = Window.partitionBy(*keys)
     return df.withColumn("_latest", F.max(date_col).over(w)).filter(F.col(date_col) == F.col("_latest")).drop("_latest")
+
+
+def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One whole row per key with no recency rule (NULL keys form one group); repeatable."""
+    return pick_one(df, keys)
