@@ -262,23 +262,22 @@ def build_gold(wh: Warehouse, raw_sales: DataFrame, reference_date=gold.REFERENC
 
 
 def reconcile_gold(tables: dict[str, DataFrame], raw_sales: DataFrame) -> dict[str, tuple[int, bool]]:
-    """Row counts and checks: fact totals equal the order lines', dimension keys are unique,
-    report totals equal the fact's."""
-    lines_total = gold.order_lines(raw_sales).agg(F.sum("sales_amount")).first()[0]
-    fact = tables["fact_sales"]
-    fact_total, fact_rows = fact.agg(F.sum("sales_amount"), F.count("*")).first()
-    out = {"fact_sales": (int(fact_rows), fact_total == lines_total)}
+    """Row counts and checks, one aggregation per table: fact totals equal the order lines'
+    (recomputed independently of the dimension joins), dimension keys are unique, and
+    the two reports' revenue equals the fact's."""
+    lines_total, lines_rows = gold.order_lines(raw_sales).agg(F.sum("sales_amount"), F.count("*")).first()
+    fact_rows, fact_total, with_cust, with_date = tables["fact_sales"].agg(
+        F.count("*"), F.sum("sales_amount"),
+        F.sum(F.when(F.col("customer_id").isNotNull(), F.col("sales_amount"))),
+        F.sum(F.when(F.col("order_date").isNotNull(), F.col("sales_amount"))),
+    ).first()
+    out = {"fact_sales": (int(fact_rows), fact_total == lines_total and fact_rows == lines_rows)}
     for dim, key in (("dim_customer", "customer_id"), ("dim_product", "product_sales_key")):
-        df = tables[dim]
-        out[dim] = (int(df.count()), check_unique(df, [key]).limit(1).count() == 0)
-    with_cust = fact.filter(F.col("customer_id").isNotNull()).agg(F.sum("sales_amount")).first()[0]
-    with_date = fact.filter(F.col("order_date").isNotNull()).agg(F.sum("sales_amount")).first()[0]
-    beh = tables["customer_behavior"]
-    beh_total = beh.agg(F.sum("revenue")).first()[0]
-    out["customer_behavior"] = (int(beh.count()), beh_total == with_cust)
-    tr = tables["sales_trends_monthly"]
-    tr_total = tr.agg(F.sum("revenue")).first()[0]
-    out["sales_trends_monthly"] = (int(tr.count()), tr_total == with_date)
+        rows, most = tables[dim].groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
+        out[dim] = (int(rows or 0), (most or 0) <= 1)
+    for report, expected in (("customer_behavior", with_cust), ("sales_trends_monthly", with_date)):
+        rows, total = tables[report].agg(F.count("*"), F.sum("revenue")).first()
+        out[report] = (int(rows), total == expected)
     return out
 
 
