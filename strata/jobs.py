@@ -319,6 +319,11 @@ def history_integrity_check(spark, source_dir):
     return _report(spark, source_dir, audits.history_integrity_check)
 
 
+def sales_reconciliation_by_load(spark, source_dir):
+    """Per sales load: revenue delivered, kept by silver sales, kept in the fact, and superseded."""
+    return _report(spark, source_dir, audits.sales_reconciliation_by_load)
+
+
 def orphan_sales_customers(spark, source_dir):
     """Customer ids on order lines that no CRM extract ever delivered."""
     return _report(spark, source_dir, audits.orphan_sales_customers)

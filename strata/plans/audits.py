@@ -300,6 +300,30 @@ def orphan_sales_products(g: Gold) -> DataFrame:
     )
 
 
+def sales_reconciliation_by_load(g: Gold) -> DataFrame:
+    """Per sales load: lines and revenue delivered, kept by silver sales (one line per order),
+    kept in the fact (current lines of that load), and lines superseded by a later load."""
+    raw = g.src.crm_sales_details
+    w = Window.partitionBy("sls_ord_num")
+    delivered = raw.withColumn(
+        "_superseded", F.col("sls_ord_num").isNotNull() & (F.col("_load_date") < F.max("_load_date").over(w))
+    ).groupBy("_load_date").agg(
+        F.count("*").alias("raw_lines"), F.sum("sls_sales").cast("decimal(28,4)").alias("raw_amount"),
+        F.count_if("_superseded").alias("superseded_lines"),
+    )
+    kept = silver.sales_one_line_per_order(raw).groupBy(F.col("source_load_date").alias("_load_date")).agg(
+        F.count("*").alias("silver_rows"), F.sum("sales_amount").cast("decimal(28,4)").alias("silver_amount")
+    )
+    fact = g.lines.groupBy(F.col("source_load_date").alias("_load_date")).agg(
+        F.count("*").alias("fact_lines"), F.sum("sales_amount").cast("decimal(28,4)").alias("fact_amount")
+    )
+    out = delivered.join(kept, "_load_date", "left").join(fact, "_load_date", "left")
+    return out.select(
+        "_load_date", "raw_lines", "raw_amount", "silver_rows", "silver_amount",
+        F.coalesce("fact_lines", F.lit(0)).alias("fact_lines"), "fact_amount", "superseded_lines",
+    )
+
+
 # --- ERP ---------------------------------------------------------------------------------
 
 def erp_id_conformance(src: Sources) -> DataFrame:
@@ -376,7 +400,7 @@ def product_version_anomalies(src: Sources) -> DataFrame:
 # reports are spelled out column by column from the declared schemas.
 
 from strata.plans.gold import STAR_SCHEMA_CTES  # noqa: E402
-from strata.plans.silver import CUSTOMER_HISTORY_CTE, country_sql, sales_lines_cte  # noqa: E402
+from strata.plans.silver import CUSTOMER_HISTORY_CTE, SILVER_SALES_SQL, country_sql, sales_lines_cte  # noqa: E402
 
 
 def _profile_sql() -> str:
@@ -585,3 +609,16 @@ v AS (SELECT *, lead(valid_from) OVER (PARTITION BY table_name, customer_id ORDE
 SELECT DISTINCT table_name, customer_id, 'violation' AS rule FROM v
 WHERE currents <> 1 OR (is_current AND valid_to <> DATE '9999-12-31') OR (NOT is_current AND nxt IS NULL)
    OR (NOT is_current AND nxt IS NOT NULL AND valid_to <> nxt) OR valid_to < valid_from OR same_from > 1"""
+
+SALES_RECONCILIATION_BY_LOAD_SQL = f"""WITH {STAR_SCHEMA_CTES},
+silver_sales AS ({SILVER_SALES_SQL}),
+d AS (SELECT _load_date, count(*) AS raw_lines, CAST(sum(sls_sales) AS DECIMAL(28,4)) AS raw_amount,
+             count(*) FILTER (WHERE sls_ord_num IS NOT NULL AND _load_date < latest) AS superseded_lines
+      FROM (SELECT *, max(_load_date) OVER (PARTITION BY sls_ord_num) AS latest FROM crm_sales_details) GROUP BY 1),
+k AS (SELECT source_load_date AS _load_date, count(*) AS silver_rows,
+             CAST(sum(sales_amount) AS DECIMAL(28,4)) AS silver_amount FROM silver_sales GROUP BY 1),
+f AS (SELECT source_load_date AS _load_date, count(*) AS fact_lines,
+             CAST(sum(sales_amount) AS DECIMAL(28,4)) AS fact_amount FROM fact_lines GROUP BY 1)
+SELECT d._load_date, d.raw_lines, d.raw_amount, k.silver_rows, k.silver_amount, coalesce(f.fact_lines, 0) AS fact_lines,
+       f.fact_amount, d.superseded_lines
+FROM d LEFT JOIN k ON d._load_date = k._load_date LEFT JOIN f ON d._load_date = f._load_date"""

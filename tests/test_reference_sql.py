@@ -50,7 +50,8 @@ for _name in ["column_profile", "column_contract_violations", "duplicate_keys_re
               "customer_extract_diff", "customer_changes_by_load", "new_customers_by_load", "order_date_repairs",
               "sales_amount_checks", "sales_lines_lost", "resent_orders", "late_arriving_orders", "erp_id_conformance",
               "country_standardization", "birth_date_anomalies", "product_category_coverage",
-              "product_version_anomalies", "orphan_sales_customers", "orphan_sales_products", "history_integrity_check"]:
+              "product_version_anomalies", "orphan_sales_customers", "orphan_sales_products", "history_integrity_check",
+              "sales_reconciliation_by_load"]:
     CASES[_name] = (getattr(jobs, _name), getattr(audits, f"{_name.upper()}_SQL"))
 
 # On the odd copy every load holds rows these rules reject, so the jobs must fail or stop.
