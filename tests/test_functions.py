@@ -96,3 +96,15 @@ def test_fill_missing_price(spark):
     df = spark.createDataFrame([(None,), (Decimal("-5"),), (Decimal("12.75"),)], "p decimal(18,4)")
     got = [r[0] for r in df.select(F.coalesce("p", F.lit(0)).cast("decimal(18,4)")).collect()]
     assert got == [Decimal("0"), Decimal("-5"), Decimal("12.75")]
+
+
+def test_dataframe_helpers(spark):
+    from strata.functions import fill_missing, trim_columns
+    from strata.operators.dedup import dedup_by_key, drop_null_keys, keep_open_records
+
+    df = spark.createDataFrame([(1, " a ", None, None), (1, " a ", Decimal("2"), None), (None, "b", None, dt.date(2024, 1, 1))],
+                               "k int, s string, c decimal(18,4), e date")
+    assert [r.s for r in trim_columns(df, ["s"]).collect()] == ["a", "a", "b"]
+    assert sorted(str(r.c) for r in fill_missing(df, {"c": 0}).collect()) == ["0.0000", "0.0000", "2.0000"]
+    assert drop_null_keys(df, ["k"]).count() == 2 and keep_open_records(df, "e").count() == 2
+    assert dedup_by_key(df, ["k"]).count() == 2
