@@ -144,17 +144,19 @@ def apply_silver_load(wh: Warehouse, raw_by_source: dict[str, DataFrame], load_d
     audit rows (table_name, source_load_date, rows_inserted, rows_closed).
     """
     todo = [t for t in tables if load_date not in wh.applied_loads(t)]
-    staged = {}
+
+    def stage(t: str) -> dict:
+        batch = _batch_for(t, raw_by_source[SILVER_SOURCE[t]])
+        if t == "customer":
+            return _stage_history(wh, t, batch, load_date, silver.CUSTOMER_TRACKED)
+        if t == "customer_location":
+            return _stage_history(wh, t, batch, load_date, silver.LOCATION_TRACKED)
+        return _stage_append(wh, t, batch)
+
     try:
-        for t in todo:
-            raw = raw_by_source[SILVER_SOURCE[t]]
-            batch = _batch_for(t, raw)
-            if t == "customer":
-                staged[t] = _stage_history(wh, t, batch, load_date, silver.CUSTOMER_TRACKED)
-            elif t == "customer_location":
-                staged[t] = _stage_history(wh, t, batch, load_date, silver.LOCATION_TRACKED)
-            else:
-                staged[t] = _stage_append(wh, t, batch)
+        # The tables are independent: stage them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+            staged = dict(zip(todo, pool.map(stage, todo)))
         for t in todo:
             validate_stage(t, staged[t])
     except Exception as exc:  # any rule broken while staging: nothing of this load is written
@@ -423,14 +425,14 @@ def backfill_silver(spark: SparkSession, src: Sources, wh: Warehouse, tables: It
     All tables are staged (and so checked) before any is written. Returns audit rows.
     """
     tables = list(tables)
-    staged = {t: stage_silver_backfill(src, t) for t in tables}
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        staged = dict(zip(tables, pool.map(lambda t: stage_silver_backfill(src, t), tables)))
     for t in tables:
         if t in HISTORY_TABLES:
             validate_stage(t, {"current": staged[t].filter(F.col("is_current"))})
         else:
             validate_stage(t, {"rows": staged[t]})
-    report = []
-    for t in tables:
+    def write(t: str) -> list[tuple]:
         dates = load_dates(src, [SILVER_SOURCE[t]])
         rows = backfill_report(t, staged[t], dates)
         if t in HISTORY_TABLES:
@@ -438,8 +440,16 @@ def backfill_silver(spark: SparkSession, src: Sources, wh: Warehouse, tables: It
             wh.write_history_load(df.filter(F.col("is_current")), df.filter(~F.col("is_current")), t, dates[-1])
         else:
             wh.write_append_partition(staged[t], t)
-        wh.log_silver(rows)
-        report.extend(r[:4] for r in rows)
+        return rows
+
+    # Tables go to separate folders, so they are written concurrently; the load log is
+    # appended afterwards, one table at a time, and only for tables fully written.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        written = dict(zip(tables, pool.map(write, tables)))
+    report = []
+    for t in tables:
+        wh.log_silver(written[t])
+        report.extend(r[:4] for r in written[t])
     return report
 
 
