@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import bpe_pieces, exact_search, source_mix, token_frames, toxicity
+from strata.llm.near_copies import near_copy_groups
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,3 +51,8 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the words that a mix of all sources takes of it, and when in training."""
     return source_mix.plan_mix(_documents(spark, sf_dir).select("doc_id", "source", "text")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"), "positions")
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies of every document; the one with the smallest id is kept."""
+    return near_copy_groups(_documents(spark, sf_dir)).withColumn("kept", F.col("doc_id") == F.col("component_id"))
