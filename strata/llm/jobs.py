@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import bpe_pieces, exact_search, source_mix, token_frames, toxicity
+from strata.llm.copied_passages import without_copied_passages
 from strata.llm.near_copies import near_copy_groups
 
 
@@ -56,3 +57,9 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies of every document; the one with the smallest id is kept."""
     return near_copy_groups(_documents(spark, sf_dir)).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document when passages of 20 words that occur earlier are removed."""
+    return without_copied_passages(_documents(spark, sf_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), F.size("factors").alias("n_factors"))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
+from strata.llm.word_hashes import WordHashes, runs_of
 from strata.session import new_run_dir, ship_package, state_root
 
 SIMILARITY = 80  # per cent of the union that two sets must share
@@ -33,27 +34,12 @@ LEAF = 10  # documents up to which a node compares all pairs
 DEPTH = 5
 SECOND = 0.25  # share of nodes that pick two places: on average 1 / similarity are picked
 LEAST_PLACES = 34  # equal places below which a pair is not confirmed: 5 standard errors under 80 %
-MAX_WORDS = 500_000
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def shingles(text: str | None, hashes: dict[bytes, int], k: int) -> np.ndarray:
+def shingles(text: str | None, hashes: WordHashes, k: int) -> np.ndarray:
     """Hashes of the distinct runs of ``k`` words of a text, in order; of all its words if it has fewer."""
     words = (text or "").encode().lower().split()  # on bytes, both work on ASCII alone
-    if not words:
-        return np.zeros(0, np.uint64)
-    values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    n = max(len(words) - k + 1, 1)
-    runs = np.full(n, min(len(words), k), np.uint64)
-    for j in range(min(k, len(words))):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + values[j : j + n]
-        runs ^= runs >> np.uint64(29)
-    return np.unique(runs * np.uint64(0xBF58476D1CE4E5B9))
+    return np.unique(runs_of(hashes.of(words), min(k, len(words)))) if words else np.zeros(0, np.uint64)
 
 
 def signature(runs: np.ndarray, masks: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -71,14 +57,12 @@ def _sets(docs: DataFrame, k: int) -> DataFrame:
     factors = picks.integers(0, 1 << 63, PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
+        hashes = WordHashes()
         for batch in batches:
             rows = []
             for text in batch.column("text"):
                 runs = shingles(text.as_py(), hashes, k)
                 rows.append((len(runs), xxhash.xxh3_128_digest(runs.tobytes()), signature(runs, masks, factors)))
-                if len(hashes) > MAX_WORDS:
-                    hashes.clear()
             places = pa.array(np.concatenate([r[2] for r in rows]) if rows else np.zeros(0, np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary()),
@@ -91,11 +75,9 @@ def _sets(docs: DataFrame, k: int) -> DataFrame:
 
 def _full_sets(docs: DataFrame, k: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
+        hashes = WordHashes()
         for batch in batches:
             found = [shingles(text.as_py(), hashes, k).view(np.int64) for text in batch.column("text")]
-            if len(hashes) > MAX_WORDS:
-                hashes.clear()
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "runs"])
 
     return docs.select("id", "text").mapInArrow(build, "id long, runs array<long>")
