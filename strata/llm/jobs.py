@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.llm import bpe_pieces, exact_search, source_mix, token_frames, toxicity
 from strata.llm.copied_passages import without_copied_passages
 from strata.llm.near_copies import near_copy_groups
+from strata.llm.repeated_lines import without_repeated_lines
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,3 +64,8 @@ def passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document when passages of 20 words that occur earlier are removed."""
     return without_copied_passages(_documents(spark, sf_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), F.size("factors").alias("n_factors"))
+
+
+def lines_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    return without_repeated_lines(_documents(spark, sf_dir)).select("doc_id", "n_lines", "n_removed", "text")
