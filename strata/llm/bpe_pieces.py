@@ -31,7 +31,7 @@ from pyspark.sql.functions import arrow_udf
 from strata.session import ship_package
 
 SPACE = "▁"
-MAX_CHUNKS = 700_000  # entries of each table that a task keeps; it is emptied beyond that
+MAX_CHUNKS = 500_000  # entries of each table that a task keeps; it is emptied beyond that
 JOINTS = ".,\n"
 
 
