@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.steps import stored
 from strata.llm.word_hashes import WordHashes, runs_of
-from strata.session import ship_package
+from strata.session import new_run_dir, ship_package
 
 ANCHOR_WORDS = 8
 FACTOR = "struct<start: int, words: int, source: long, source_start: int>"
@@ -39,7 +40,7 @@ def _anchors(values: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _all_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """(key, anchor, twice) of the distinct anchors of each text; ``twice`` if one occurs at two places."""
+    """(text_key, row_key, anchor, twice) of the distinct anchors of each text; ``twice`` if one occurs at two places."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
@@ -48,11 +49,12 @@ def _all_anchors(texts: DataFrame, length: int) -> DataFrame:
                 places, anchors = _anchors(hashes.of((text.as_py() or "").encode().split()), length)
                 new = np.flatnonzero(np.diff(places, prepend=-1))
                 found.append(np.unique(anchors[new], return_counts=True))
-            keys = batch.column("key").take(pa.array(np.repeat(np.arange(len(found)), [len(a) for a, _ in found])))
+            rows = pa.array(np.repeat(np.arange(len(found)), [len(a) for a, _ in found]))
             anchors, counts = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([keys, pa.array(anchors.view(np.int64)), pa.array(counts > 1)], ["key", "anchor", "twice"])
+            yield pa.RecordBatch.from_arrays([batch.column("text_key").take(rows), batch.column("row_key").take(rows), pa.array(
+                anchors.view(np.int64)), pa.array(counts > 1)], ["text_key", "row_key", "anchor", "twice"])
 
-    return texts.select("key", "text").mapInArrow(find, "key long, anchor long, twice boolean")
+    return texts.select("text_key", "row_key", "text").mapInArrow(find, "text_key long, row_key long, anchor long, twice boolean")
 
 
 def _windows(texts: DataFrame, length: int) -> DataFrame:
@@ -95,23 +97,25 @@ def without_copied_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     equal to that of a smaller doc_id loses all its words if they fill a window, and has no factors.
     Missing texts count as empty. Of rows with equal doc_id, equal texts are judged as one document.
     """
-    ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    # One distribution of the texts serves both the search for windows and the removal.
-    placed = texts.withColumn("row_key", F.xxhash64("doc_id", "text")).repartition("row_key")
-
-    texts_of = texts.select(F.xxhash64("text").alias("text_key"), F.xxhash64("doc_id", "text").alias("row_key"), "doc_id")
-    first = texts_of.groupBy("text_key").agg(F.min(F.struct("doc_id", "row_key")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = texts_of.join(first, "text_key").where("row_key <> first.row_key").select("row_key").distinct()
+    spark = docs.sparkSession
+    ship_package(spark)
+    folder = new_run_dir(spark, "passages")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumns(
+        {"row_key": F.xxhash64("doc_id", F.coalesce("text", F.lit(""))), "text_key": F.xxhash64(F.coalesce("text", F.lit("")))})
+
+    keys = texts.select("text_key", "row_key", "doc_id")
+    first = keys.groupBy("text_key").agg(F.min(F.struct("doc_id", "row_key")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = stored(keys.join(first, "text_key").where("row_key <> first.row_key").select("row_key").distinct(), f"{folder}/copies")
+
+    anchors = stored(_all_anchors(texts, length), f"{folder}/anchors")
+    repeated = anchors.groupBy("anchor").agg(
+        F.min("text_key").alias("a"), F.max("text_key").alias("b"), F.max("twice").alias("twice")).where("a <> b or twice").select("anchor")
+    known = anchors.select("row_key", "anchor").join(repeated, "anchor").groupBy("row_key").agg(F.collect_set("anchor").alias("anchors"))
+    known = stored(known.join(copies, "row_key", "left_anti"), f"{folder}/known")
 
-    repeated = _all_anchors(texts.select(F.xxhash64("text").alias("key"), "text"), length).groupBy("anchor").agg(
-        F.min("key").alias("a"), F.max("key").alias("b"), F.max("twice").alias("twice")).where("a <> b or twice").select("anchor")
-    known = _all_anchors(texts.select(F.xxhash64("doc_id", "text").alias("key"), "text"), length).join(repeated, "anchor").select(
-        F.col("key").alias("row_key"), "anchor").union(copies.select("row_key", F.lit(None).cast("long")))
-    # A missing anchor marks a copy, which is not parsed.
-    known = known.groupBy("row_key").agg(F.collect_set("anchor").alias("anchors"), F.max(F.isnull("anchor")).alias("copy"))
-
-    windows = _windows(placed.join(known.where("not copy"), "row_key"), length)
+    # One distribution of the texts serves both the search for windows and the removal.
+    placed = texts.select("row_key", "doc_id", "text").repartition("row_key")
+    windows = _windows(placed.join(known, "row_key"), length)
     index = windows.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("source"))
     copied = windows.join(index, "window").where(~F.struct("doc_id", "start").eqNullSafe(F.col("source")))
     copied = copied.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct(
