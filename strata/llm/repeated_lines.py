@@ -16,7 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import state_root
+from strata.llm.steps import stored
+from strata.session import new_run_dir
 
 LEAST_WORDS = 8  # lines with fewer words count as repeated only if they are equal
 
@@ -80,7 +81,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     columns of ``docs`` (doc_id, text, ...) are kept, and n_lines and n_removed are added or replaced.
     Missing texts stay missing, with no lines. Equal rows are judged as one document.
     """
-    state_root(docs.sparkSession)
+    folder = new_run_dir(docs.sparkSession, "lines")
     texts = docs.select("doc_id", "text").withColumn("row_key", F.xxhash64("doc_id", "text"))
     lines = texts.select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumn("line_key", F.xxhash64("line"))
@@ -97,8 +98,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     wanted = first.join(alike, "line_key").groupBy("first.row_key").agg(F.collect_set("first.line_no").alias("wanted"))
     found = texts.join(wanted, "row_key").dropDuplicates(["row_key"]).select("doc_id", "row_key", _with(F.split("text", "\n"), lambda all_lines: F.transform(
         "wanted", lambda i: F.struct(i.alias("line_no"), F.get(all_lines, i).alias("line")))).alias("lines"))
-    found = found.select("doc_id", "row_key", F.inline("lines")).select(
-        F.xxhash64("line").alias("line_key"), place.alias("place"), words.alias("words")).checkpoint()
+    found = stored(found.select("doc_id", "row_key", F.inline("lines")).select(
+        F.xxhash64("line").alias("line_key"), place.alias("place"), words.alias("words")), f"{folder}/alike")
 
     keys = found.select("line_key", "place", F.explode(_variants(F.col("words"))).alias("variant"))
     earliest = keys.groupBy("variant").agg(F.min(F.struct("place", "line_key")).alias("earliest"), F.count("*").alias("n")).where("n > 1")
