@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
+from strata.llm.steps import stored
 from strata.llm.word_hashes import WordHashes, runs_of
 from strata.session import new_run_dir, ship_package, state_root
 
@@ -156,20 +157,17 @@ def near_copy_groups(docs: DataFrame, k: int = 4) -> DataFrame:
     ship_package(spark)
     state_root(spark)
     folder = new_run_dir(spark, "near_copies")
-    _sets(docs, k).write.parquet(f"{folder}/documents")
-    documents = spark.read.parquet(f"{folder}/documents")
-    documents.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+    documents = stored(_sets(docs, k), f"{folder}/documents")
+    sets = stored(documents.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")), f"{folder}/sets")
 
     pairs, large = _candidates(sets.select("id", "n", "signature"))
     pairs = _likely(pairs, sets).checkpoint()
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(large.select("id")).distinct()
     # A repeated doc_id names several texts: the one whose set it stands for is taken.
     texts = docs.join(ids, F.col("doc_id") == F.col("id"))
-    _full_sets(texts, k).withColumn("n", F.size("runs")).join(sets.select("id", "n"), ["id", "n"], "left_semi").dropDuplicates(
-        ["id"]).write.parquet(f"{folder}/runs")
-    runs = spark.read.parquet(f"{folder}/runs")
+    runs = stored(_full_sets(texts, k).withColumn("n", F.size("runs").cast("long")).join(
+        sets.select("id", "n"), ["id", "n"], "left_semi").dropDuplicates(["id"]), f"{folder}/runs")
 
     # First each document's candidate with the smallest id, then whatever could still join two components.
     links = _confirmed(pairs.groupBy("b").agg(F.min("a").alias("a")), runs).checkpoint()
