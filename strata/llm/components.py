@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.steps import dropping_shuffles
 from strata.session import state_root
 
 
@@ -25,8 +26,10 @@ def components(links: DataFrame) -> DataFrame:
             F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         links = links.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(
-            F.col("b").alias("a"), F.col("least").alias("b")))).alias("link")).select("link.*").where("a > b").distinct().checkpoint()
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+            F.col("b").alias("a"), F.col("least").alias("b")))).alias("link")).select("link.*").where("a > b").distinct()
+        with dropping_shuffles(links.sparkSession):
+            links = links.checkpoint()
+            now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
                 links.select("b", "b").distinct())

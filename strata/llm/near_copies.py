@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from strata.llm.components import components
 from strata.llm.steps import stored
 from strata.llm.word_hashes import WordHashes, runs_of
-from strata.session import new_run_dir, ship_package, state_root
+from strata.session import new_run_dir, ship_package
 
 SIMILARITY = 80  # per cent of the union that two sets must share
 PLACES = 64  # of a signature
@@ -97,31 +97,26 @@ def _children(path: Column | None) -> Column:
     return F.when(F.pmod(F.xxhash64(path, F.lit(3)), F.lit(1000)) < 1000 * SECOND, two).otherwise(one)
 
 
-def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Candidate pairs (a, b) of ids in ``sets`` (id, n, signature), and what nodes of the last depth hold (path, id)."""
-    def alike(x: Column, y: Column) -> Column:
-        return 100 * F.least(x, y) >= SIMILARITY * F.greatest(x, y)
+def _compared(nodes: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs (a, b) of the nodes that hold (path, id, n, component), and the content of large nodes.
 
-    nodes = sets.select("id", "n", F.explode(_children(None)).alias("path"))
-    found = []
-    for depth in range(1, DEPTH + 1):
-        sizes = nodes.groupBy("path").agg(F.count("*").alias("size"), F.min(F.struct("id", "n")).alias("least")).where("size > 1")
-        held = nodes.join(sizes, "path")
-        small = held.where(F.col("size") <= LEAF).groupBy("path").agg(F.sort_array(F.collect_list(F.struct("id", "n"))).alias("all"))
-        pairs = small.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y")).where(
-            (F.col("x.id") < F.col("y.id")) & alike(F.col("x.n"), F.col("y.n"))).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        large = held.where(F.col("size") > LEAF)
-        led = large.where((F.col("id") > F.col("least.id")) & alike(F.col("n"), F.col("least.n"))).select(
-            F.col("least.id").alias("a"), F.col("id").alias("b"))
-        found.append(pairs.union(led).distinct().checkpoint())
-        large = large.select("path", "id", "n").checkpoint()
-        if depth == DEPTH or large.isEmpty():
-            break
-        nodes = large.join(sets.select("id", "signature"), "id").select("id", "n", F.explode(_children(F.col("path"))).alias("path"))
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    return pairs.distinct(), large
+    Only ids of different components are paired, and nodes within one component are dropped."""
+    sizes = nodes.groupBy("path").agg(
+        F.count("*").alias("size"), F.min(F.struct("id", "n", "component")).alias("least"),
+        F.min("component").alias("one"), F.max("component").alias("other")).where("one <> other").drop("one", "other")
+    held = nodes.join(sizes, "path")
+
+    def open_pair(x: Column, y: Column) -> Column:
+        return (x["id"] < y["id"]) & (x["component"] != y["component"]) & (
+            100 * F.least(x["n"], y["n"]) >= SIMILARITY * F.greatest(x["n"], y["n"]))
+
+    small = held.where(F.col("size") <= LEAF).groupBy("path").agg(F.collect_list(F.struct("id", "n", "component")).alias("all"))
+    pairs = small.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y")).where(
+        open_pair(F.col("x"), F.col("y"))).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    large = held.where(F.col("size") > LEAF)
+    led = large.where(open_pair(F.col("least"), F.struct("id", "n", "component"))).select(
+        F.col("least.id").alias("a"), F.col("id").alias("b"))
+    return stored(pairs.union(led).distinct(), f"{folder}/pairs"), stored(large.select("path", "id", "n"), f"{folder}/large")
 
 
 def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -146,6 +141,27 @@ def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where("of_a <> of_b").select("a", "b")
 
 
+def _joined(docs: DataFrame, sets: DataFrame, pairs: DataFrame, links: DataFrame | None, groups: DataFrame | None, k: int,
+            folder: str) -> tuple[DataFrame, DataFrame]:
+    """Confirm pairs on the full sets and add them to the links and components so far."""
+    if pairs.isEmpty() and groups is not None:
+        return links, groups
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    # A repeated doc_id names several texts: the one whose set it stands for is taken.
+    texts = docs.join(ids, F.col("doc_id") == F.col("id"))
+    runs = stored(_full_sets(texts, k).withColumn("n", F.size("runs").cast("long")).join(
+        sets.select("id", "n"), ["id", "n"], "left_semi").dropDuplicates(["id"]), f"{folder}/runs")
+    # First each document's candidate with the smallest id, then whatever could still join two components.
+    found = stored(_confirmed(pairs.groupBy("b").agg(F.min("a").alias("a")), runs), f"{folder}/first")
+    links = found if links is None else links.union(found)
+    groups = components(links)
+    found = stored(_confirmed(_across(pairs, groups), runs), f"{folder}/second")
+    if found.isEmpty():
+        return links, groups
+    links = links.union(found)
+    return links, components(links)
+
+
 def near_copy_groups(docs: DataFrame, k: int = 4) -> DataFrame:
     """n_shingles and component_id of every document in ``docs`` (doc_id, text).
 
@@ -155,35 +171,30 @@ def near_copy_groups(docs: DataFrame, k: int = 4) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    state_root(spark)
     folder = new_run_dir(spark, "near_copies")
     documents = stored(_sets(docs, k), f"{folder}/documents")
     sets = stored(documents.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")), f"{folder}/sets")
 
-    pairs, large = _candidates(sets.select("id", "n", "signature"))
-    pairs = _likely(pairs, sets).checkpoint()
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(large.select("id")).distinct()
-    # A repeated doc_id names several texts: the one whose set it stands for is taken.
-    texts = docs.join(ids, F.col("doc_id") == F.col("id"))
-    runs = stored(_full_sets(texts, k).withColumn("n", F.size("runs").cast("long")).join(
-        sets.select("id", "n"), ["id", "n"], "left_semi").dropDuplicates(["id"]), f"{folder}/runs")
-
-    # First each document's candidate with the smallest id, then whatever could still join two components.
-    links = _confirmed(pairs.groupBy("b").agg(F.min("a").alias("a")), runs).checkpoint()
-    groups = components(links)
-    links = links.union(_confirmed(_across(pairs, groups), runs)).checkpoint()
-    groups = components(links)
-    if not large.isEmpty():
-        held = large.select("path", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        counts = held.groupBy("path", "component").count().groupBy("path").agg(
-            F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-        held = held.join(counts, "path").select("path", "id", "component", F.col("main.component").alias("main"))
+    nodes = sets.select("id", "n", F.col("id").alias("component"), F.explode(_children(None)).alias("path"))
+    links = groups = None
+    for depth in range(1, DEPTH + 1):
+        pairs, large = _compared(nodes, f"{folder}/{depth}")
+        pairs = stored(_likely(pairs, sets), f"{folder}/{depth}/likely")
+        links, groups = _joined(docs, sets, pairs, links, groups, k, f"{folder}/{depth}")
+        if large.isEmpty():
+            break
+        large = large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        nodes = large.join(sets.select("id", "signature"), "id").select(
+            "id", "n", "component", F.explode(_children(F.col("path"))).alias("path"))
+    else:  # nodes that are still large: compare what is outside their main component with all others
+        counts = large.groupBy("path", "component").count().groupBy("path").agg(
+            F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
+        held = large.join(counts, "path").select("path", "id", "component", "main")
         apart = held.where("component <> main").select("path", F.col("id").alias("a"), F.col("component").alias("of_a"))
         rest = apart.join(held, "path").where("of_a <> component").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-        more = _confirmed(_likely(rest.distinct(), sets), runs).checkpoint()
-        if not more.isEmpty():
-            groups = components(links.union(more))
+        rest = stored(_likely(rest.distinct(), sets), f"{folder}/rest")
+        links, groups = _joined(docs, sets, rest, links, groups, k, f"{folder}/last")
 
     named = sets.select("set_key", "id").join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     return documents.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from pyspark.sql import DataFrame, SparkSession
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def stored(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to the new folder ``path`` and read it from there.
 
-    Later steps then neither compute it again nor depend on the executors that did, and Spark
-    drops the shuffle files behind it at once."""
-    spark = df.sparkSession
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each query as soon as it has ended."""
     before = spark.conf.get(CLEANUP, "false")
     spark.conf.set(CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        yield
     finally:
         spark.conf.set(CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it from there.
+
+    Later steps then neither compute it again nor depend on the executors that did."""
+    with dropping_shuffles(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

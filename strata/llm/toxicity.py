@@ -34,7 +34,8 @@ class SeverityModel:
         """Chances of reaching grade 1, 2 and so on."""
         words = self.weights.keys() & set(WORDS((text or "").lower()))
         score = sum(sorted(map(self.weights.__getitem__, words)))
-        return [float(1 / (1 + np.exp(min(t - score, 700.0)))) for t in self.thresholds]
+        with np.errstate(over="ignore"):
+            return [float(1 / (1 + np.exp(np.float64(t - score)))) for t in self.thresholds]
 
 
 def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: int, steps: int = 600,
