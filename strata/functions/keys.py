@@ -25,7 +25,7 @@ def digits_after(c, start: int) -> Column:
 def parsed_id(c, start: int) -> Column:
     """The id from ``start`` on as a BIGINT, NULL when it is not one or more digits."""
     tail = digits_after(c, start)
-    return F.when(tail.rlike("^[0-9]+$"), tail.try_cast("bigint"))
+    return F.when(tail.rlike(r"^[0-9]+\z"), tail.try_cast("bigint"))
 
 
 def conform_id(c, start: int, what: str = "id") -> Column:

@@ -117,7 +117,7 @@ def column_contract_violations(src: Sources) -> DataFrame:
         for c in missing.get(t, []):
             rules.append((c, "missing_key", F.col(c).isNull()))
         if t in bad_id:
-            rules.append(("cid", "bad_id", F.col("cid").isNotNull() & ~F.substr("cid", F.lit(bad_id[t])).rlike("^[0-9]+$")))
+            rules.append(("cid", "bad_id", F.col("cid").isNotNull() & ~F.substr("cid", F.lit(bad_id[t])).rlike(r"^[0-9]+\z")))
         aggs = [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)]
         wide = src.table(t).groupBy("_load_date").agg(*aggs)
         entries = [F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("rule"), F.col(f"r{i}").alias("violations"))

@@ -71,7 +71,7 @@ def category_revenue_share(g: Gold) -> DataFrame:
     yw = Window.partitionBy("order_year")
     return per.select(
         "order_year", "category_name", "revenue",
-        (F.col("revenue").cast("double") / F.sum("revenue").over(yw).cast("double")).alias("share"),
+        F.try_divide(F.col("revenue").cast("double"), F.sum("revenue").over(yw).cast("double")).alias("share"),
         F.rank().over(yw.orderBy(F.col("revenue").desc_nulls_last())).cast("int").alias("rank"),
     )
 
@@ -263,7 +263,7 @@ def sales_by_country_year(g: Gold) -> DataFrame:
         F.countDistinct("customer_id").alias("customers"),
     )
     yw = Window.partitionBy("order_year")
-    return per.withColumn("share", F.col("revenue").cast("double") / F.sum("revenue").over(yw).cast("double"))
+    return per.withColumn("share", F.try_divide(F.col("revenue").cast("double"), F.sum("revenue").over(yw).cast("double")))
 
 
 def age_years(birth: Column, on: Column) -> Column:

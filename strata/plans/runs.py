@@ -309,10 +309,9 @@ def full_refresh(spark: SparkSession, src: Sources, wh: Warehouse) -> DataFrame:
 
 
 def next_load_date(src: Sources, wh: Warehouse) -> dt.date | None:
-    applied = set()
-    for t in SILVER_TABLES:
-        applied.update(wh.applied_loads(t))
-    pending = [d for d in load_dates(src) if d not in applied]
+    # A load that stopped half way is missing from some tables and comes up again.
+    applied = [set(wh.applied_loads(t)) for t in SILVER_TABLES]
+    pending = [d for d in load_dates(src) if any(d not in loads for loads in applied)]
     return pending[0] if pending else None
 
 

@@ -19,11 +19,14 @@ from strata.schemas import TEXT_LIMIT
 
 BOM = "﻿"
 _FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-LINE_GRAMMAR = f"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
-# A comma followed by an even number of quotes up to the end of the line lies outside quotes.
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-DIGITS = r"^[0-9]+$"
+_LINE = f"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
+# The same for Java's engine. It never steps back into a field, so long fields need no deep stack.
+_WHOLE_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
+LINE_GRAMMAR = rf"^(?:{_WHOLE_FIELD})(?:,(?:{_WHOLE_FIELD}))*+\z"
+# A field with the comma after it; reading fields one after another takes one pass over the line.
+FIELD_AND_COMMA = f"({_WHOLE_FIELD}),"
+
+DIGITS = r"^[0-9]+\z"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DECIMAL_18_4 = r"^-?[0-9]+(\.[0-9]{1,4})?$"
 
@@ -93,7 +96,7 @@ def parse_extract(lines: DataFrame, spec: ExtractSpec, text_limit: int = TEXT_LI
     body = src.withColumn("_text", clean_line(F.col("line"), F.col("line_no"))).filter(
         (F.col("line_no") != 1) & (F.col("_text") != "")
     )
-    parts = F.split(F.col("_text"), SPLIT_OUTSIDE_QUOTES, -1)
+    parts = F.regexp_extract_all(F.concat("_text", F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
     body = body.withColumn("_grammar", F.col("_text").rlike(LINE_GRAMMAR)).withColumn(
         "_vals", F.transform(parts, unquote)
     )
@@ -134,7 +137,7 @@ def quarantine(lines: DataFrame, specs=EXTRACTS) -> DataFrame:
 
 def _ingest_sql(spec: ExtractSpec, want_good: bool) -> str:
     n = len(spec.fields)
-    grammar = LINE_GRAMMAR.replace("(?:", "(?:")
+    grammar = _LINE
     cols, checks = [], []
     for i, (name, kind) in enumerate(spec.fields, start=1):
         v = f"v[{i}]"

@@ -77,3 +77,12 @@ def test_every_line_lands_once(spark):
     total += quarantine(lines).count()
     # Distinct (file, line) pairs of the three file types, minus headers and empty lines.
     assert total == 13 - 1 - 2 + 3 + 2
+
+
+def test_very_long_quoted_fields_are_quarantined(spark):
+    long = "x, " * 33_000
+    lines = [(F_CUST, 1, "cst_id,cst_key,a,b,c,d,e"), (F_CUST, 2, f'1,CK1,"{long}",Lee,S,M,'), (F_CUST, 3, f'2,CK2,"{long},Lee,S,M,'),
+             (F_CUST, 4, "3,CK3,Ann,Lee,S,M,")]
+    df = spark.createDataFrame([(*line, DAY) for line in lines], "file_name string, line_no long, line string, delivery_date date")
+    assert [r.cst_id for r in parse_extract(df, CUSTOMER_EXTRACT)[0].collect()] == [3]
+    assert sorted(r.line_no for r in quarantine(df).collect()) == [2, 3]

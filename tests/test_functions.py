@@ -108,3 +108,8 @@ def test_dataframe_helpers(spark):
     assert sorted(str(r.c) for r in fill_missing(df, {"c": 0}).collect()) == ["0.0000", "0.0000", "2.0000"]
     assert drop_null_keys(df, ["k"]).count() == 2 and keep_open_records(df, "e").count() == 2
     assert dedup_by_key(df, ["k"]).count() == 2
+
+
+def test_ids_with_a_trailing_newline_are_no_ids(spark):
+    with pytest.raises(Exception, match="cannot conform"):
+        _one(spark, ["LOCID-12\n"], lambda c: conform_id(c, 7))

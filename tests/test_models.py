@@ -81,6 +81,15 @@ def test_recommendations_are_new_products(g):
     assert recs.groupBy("customer_id").count().filter("count > 5").count() == 0
 
 
+def test_heavy_buyers_get_all_their_recommendations(g):
+    known = models.purchase_counts(g)
+    products = known.select("product_sk").distinct().count()
+    want = known.groupBy("customer_sk").agg(F.least(F.lit(5), products - F.count("*")).alias("want")).where("want > 0")
+    want = want.join(g.dim_customer, "customer_sk").select("customer_id", "want")
+    got = models.product_recommendations(g, n=5).groupBy("customer_id").agg(F.count("*").alias("got"))
+    assert want.join(got, "customer_id", "left").where("got is null or got <> want").count() == 0
+
+
 def test_forecast_has_six_future_months(g):
     fc = models.revenue_forecast(g)
     last = g.lines.agg(F.max(F.trunc("order_date", "month"))).first()[0]
