@@ -6,14 +6,16 @@ found there, so similar documents tend to travel together. Small nodes compare a
 documents; larger ones compare them with the node's smallest id and branch again. Candidates
 are confirmed on the full sets, and links are followed to components.
 
-Only pairs that could join two components are confirmed one by one: what a component already
-holds together needs no further links. Nodes that are still large at the last depth are settled
-the same way, by comparing across components only, so large groups of copies never turn into all
-their pairs.
+Nodes carry four bits of every place, enough to leave out nearly all pairs under the bound where
+they are formed. Only pairs that could join two components are confirmed one by one: what a
+component already holds together needs no further links. Nodes that are still large at the last
+depth are settled the same way, by comparing across components only, so large groups of copies
+never turn into all their pairs.
 """
 
 from __future__ import annotations
 
+import functools
 import random
 from collections.abc import Iterator
 
@@ -35,6 +37,7 @@ LEAF = 10  # documents up to which a node compares all pairs
 DEPTH = 5
 SECOND = 0.25  # share of nodes that pick two places: on average 1 / similarity are picked
 LEAST_PLACES = 34  # equal places below which a pair is not confirmed: 5 standard errors under 80 %
+NODE = ("id", "n", "component", "sketch")  # what a node holds of each document
 
 
 def shingles(text: str | None, hashes: WordHashes, k: int) -> np.ndarray:
@@ -51,8 +54,25 @@ def signature(runs: np.ndarray, masks: np.ndarray, factors: np.ndarray) -> np.nd
     return ((least * np.uint64(0x94D049BB133111EB)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def sketch(places: np.ndarray) -> np.ndarray:
+    """The lowest four bits of every place of a signature, sixteen to a number."""
+    nibbles = (places & 15).astype(np.uint64).reshape(-1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
+    return np.bitwise_or.reduce(nibbles, axis=1).view(np.int64)
+
+
+def _alike(x: Column, y: Column) -> Column:
+    """Whether enough places of two sketches agree; true for all pairs whose signatures agree in as many."""
+    different = F.lit(0)
+    for i in range(PLACES // 16):
+        bits = F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        different += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return different <= PLACES - LEAST_PLACES
+
+
 def _sets(docs: DataFrame, k: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (equal for equal sets) and signature of each document."""
+    """doc_id, n_shingles, set_key (equal for equal sets), signature and sketch of each document."""
     picks = np.random.default_rng(11)
     masks = picks.integers(0, 1 << 63, PLACES, np.uint64)
     factors = picks.integers(0, 1 << 63, PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -67,11 +87,12 @@ def _sets(docs: DataFrame, k: int) -> DataFrame:
             places = pa.array(np.concatenate([r[2] for r in rows]) if rows else np.zeros(0, np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * PLACES, pa.int32()), places)],
-                ["doc_id", "n_shingles", "set_key", "signature"])
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * PLACES, pa.int32()), places),
+                 pa.array([sketch(r[2]) for r in rows], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_key", "signature", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        build, "doc_id long, n_shingles long, set_key binary, signature array<int>")
+        build, "doc_id long, n_shingles long, set_key binary, signature array<int>, sketch array<long>")
 
 
 def _full_sets(docs: DataFrame, k: int) -> DataFrame:
@@ -98,32 +119,25 @@ def _children(path: Column | None) -> Column:
 
 
 def _compared(nodes: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Candidate pairs (a, b) of the nodes that hold (path, id, n, component), and the content of large nodes.
+    """Candidate pairs (a, b) of the nodes that hold (path, *NODE), and the content of large nodes.
 
     Only ids of different components are paired, and nodes within one component are dropped."""
     sizes = nodes.groupBy("path").agg(
-        F.count("*").alias("size"), F.min(F.struct("id", "n", "component")).alias("least"),
+        F.count("*").alias("size"), F.min(F.struct(*NODE)).alias("least"),
         F.min("component").alias("one"), F.max("component").alias("other")).where("one <> other").drop("one", "other")
     held = nodes.join(sizes, "path")
 
     def open_pair(x: Column, y: Column) -> Column:
         return (x["id"] < y["id"]) & (x["component"] != y["component"]) & (
-            100 * F.least(x["n"], y["n"]) >= SIMILARITY * F.greatest(x["n"], y["n"]))
+            100 * F.least(x["n"], y["n"]) >= SIMILARITY * F.greatest(x["n"], y["n"])) & _alike(x["sketch"], y["sketch"])
 
-    small = held.where(F.col("size") <= LEAF).groupBy("path").agg(F.collect_list(F.struct("id", "n", "component")).alias("all"))
+    small = held.where(F.col("size") <= LEAF).groupBy("path").agg(F.collect_list(F.struct(*NODE)).alias("all"))
     pairs = small.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y")).where(
         open_pair(F.col("x"), F.col("y"))).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     large = held.where(F.col("size") > LEAF)
-    led = large.where(open_pair(F.col("least"), F.struct("id", "n", "component"))).select(
-        F.col("least.id").alias("a"), F.col("id").alias("b"))
-    return stored(pairs.union(led).distinct(), f"{folder}/pairs"), stored(large.select("path", "id", "n"), f"{folder}/large")
-
-
-def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs whose signatures agree in enough places to be worth confirming."""
-    a, b = (sets.select(F.col("id").alias(c), F.col("signature").alias(f"sign_{c}")) for c in "ab")
-    same = F.size(F.filter(F.zip_with("sign_a", "sign_b", lambda x, y: x == y), lambda equal: equal))
-    return pairs.join(b, "b").join(a, "a").where(same >= LEAST_PLACES).select("a", "b")
+    led = large.where(open_pair(F.col("least"), F.struct(*NODE))).select(F.col("least.id").alias("a"), F.col("id").alias("b"))
+    return stored(pairs.union(led).distinct(), f"{folder}/pairs"), stored(
+        large.select("path", "id", "component"), f"{folder}/large")
 
 
 def _confirmed(pairs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -144,8 +158,10 @@ def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 def _joined(docs: DataFrame, sets: DataFrame, pairs: DataFrame, links: DataFrame | None, groups: DataFrame | None, k: int,
             folder: str) -> tuple[DataFrame, DataFrame]:
     """Confirm pairs on the full sets and add them to the links and components so far."""
-    if pairs.isEmpty() and groups is not None:
-        return links, groups
+    if groups is not None:
+        pairs = stored(_across(pairs, groups), f"{folder}/open")
+        if pairs.isEmpty():
+            return links, groups
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     # A repeated doc_id names several texts: the one whose set it stands for is taken.
     texts = docs.join(ids, F.col("doc_id") == F.col("id"))
@@ -154,12 +170,16 @@ def _joined(docs: DataFrame, sets: DataFrame, pairs: DataFrame, links: DataFrame
     # First each document's candidate with the smallest id, then whatever could still join two components.
     found = stored(_confirmed(pairs.groupBy("b").agg(F.min("a").alias("a")), runs), f"{folder}/first")
     links = found if links is None else links.union(found)
-    groups = components(links)
+    groups = components(links, f"{folder}/groups")
     found = stored(_confirmed(_across(pairs, groups), runs), f"{folder}/second")
     if found.isEmpty():
         return links, groups
     links = links.union(found)
-    return links, components(links)
+    return links, components(links, f"{folder}/joined")
+
+
+def _with_components(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    return nodes.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
 def near_copy_groups(docs: DataFrame, k: int = 4) -> DataFrame:
@@ -174,27 +194,32 @@ def near_copy_groups(docs: DataFrame, k: int = 4) -> DataFrame:
     folder = new_run_dir(spark, "near_copies")
     documents = stored(_sets(docs, k), f"{folder}/documents")
     sets = stored(documents.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")), f"{folder}/sets")
-
-    nodes = sets.select("id", "n", F.col("id").alias("component"), F.explode(_children(None)).alias("path"))
-    links = groups = None
-    for depth in range(1, DEPTH + 1):
-        pairs, large = _compared(nodes, f"{folder}/{depth}")
-        pairs = stored(_likely(pairs, sets), f"{folder}/{depth}/likely")
-        links, groups = _joined(docs, sets, pairs, links, groups, k, f"{folder}/{depth}")
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature"),
+        F.first("sketch").alias("sketch")), f"{folder}/sets")
+
+    nodes = sets.withColumn("component", F.col("id")).select(*NODE, F.explode(_children(None)).alias("path"))
+    pairs, large = _compared(nodes, f"{folder}/1")
+    links, groups = _joined(docs, sets, pairs, None, None, k, f"{folder}/1")
+    # What the first level has joined is left out of the levels below.
+    large, found = _with_components(large, groups), []
+    for depth in range(2, DEPTH + 1):
         if large.isEmpty():
             break
-        large = large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        nodes = large.join(sets.select("id", "signature"), "id").select(
-            "id", "n", "component", F.explode(_children(F.col("path"))).alias("path"))
-    else:  # nodes that are still large: compare what is outside their main component with all others
+        nodes = large.join(sets, "id").select(*NODE, F.explode(_children(F.col("path"))).alias("path"))
+        pairs, large = _compared(nodes, f"{folder}/{depth}")
+        found.append(pairs)
+    if found:
+        links, groups = _joined(docs, sets, functools.reduce(DataFrame.union, found).distinct(), links, groups, k, f"{folder}/below")
+    if not large.isEmpty():  # nodes that are still large: compare what is outside their main component with all others
+        large = _with_components(large, groups)
         counts = large.groupBy("path", "component").count().groupBy("path").agg(
             F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
-        held = large.join(counts, "path").select("path", "id", "component", "main")
-        apart = held.where("component <> main").select("path", F.col("id").alias("a"), F.col("component").alias("of_a"))
-        rest = apart.join(held, "path").where("of_a <> component").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-        rest = stored(_likely(rest.distinct(), sets), f"{folder}/rest")
-        links, groups = _joined(docs, sets, rest, links, groups, k, f"{folder}/last")
+        held = large.join(counts, "path").join(sets.select("id", "sketch"), "id").select("path", "main", F.struct(
+            "id", "component", "sketch").alias("y"))
+        apart = held.where("y.component <> main").select("path", F.col("y").alias("x"))
+        rest = apart.join(held, "path").where((F.col("x.component") != F.col("y.component")) & _alike(
+            F.col("x.sketch"), F.col("y.sketch"))).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+        links, groups = _joined(docs, sets, rest.distinct(), links, groups, k, f"{folder}/last")
 
     named = sets.select("set_key", "id").join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     return documents.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
