@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import ship_package
+from strata.llm.steps import stored
+from strata.session import new_run_dir, ship_package
 
 MAX_LABELLED = 30_000  # labelled texts that a model is fitted on, picked by hash
 MAX_FEATURES = 2_000  # words with a weight
@@ -90,7 +91,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     ship_package(docs.sparkSession)
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text").join(known, "doc_id")
+    # At most max_labelled ids and labels are sent out, so no text is shuffled and all are read once.
+    texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text").join(F.broadcast(known), "doc_id")
+    texts = stored(texts, f"{new_run_dir(docs.sparkSession, 'labelled_texts')}/texts")
     words = _words(texts)
     totals = {toxic: n for toxic, n in texts.groupBy("toxic").count().collect()}
     clean, toxic = totals.get(0, 0), totals.get(1, 0)
