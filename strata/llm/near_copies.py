@@ -8,9 +8,9 @@ are confirmed on the full sets, and links are followed to components.
 
 Nodes carry four bits of every place, enough to leave out nearly all pairs under the bound where
 they are formed. Only pairs that could join two components are confirmed one by one: what a
-component already holds together needs no further links. Nodes that are still large at the last
-depth are settled the same way, by comparing across components only, so large groups of copies
-never turn into all their pairs.
+component already holds together needs no further links. In nodes that are still large at the last
+depth, what is outside the main component is compared with all else inside tasks, block by block,
+so large groups of copies or of merely similar documents never turn into all their pairs.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ LEAF = 10  # documents up to which a node compares all pairs
 DEPTH = 5
 SECOND = 0.25  # share of nodes that pick two places: on average 1 / similarity are picked
 LEAST_PLACES = 34  # equal places below which a pair is not confirmed: 5 standard errors under 80 %
+BLOCK = 50_000  # runs of the documents that a task compares with as many others, in nodes that stay large
 NODE = ("id", "n", "component", "sketch")  # what a node holds of each document
 
 
@@ -182,6 +184,53 @@ def _with_components(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return nodes.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
+def _links_in(table: pa.Table) -> pa.Table:
+    """Of a block of a node, one link from each text ``apart`` to each other component it is linked with."""
+    apart, held = (table.filter(pc.equal(table["apart"], side)).combine_chunks() for side in (True, False))
+    ids, parts = (held[c].to_numpy() for c in ("id", "component"))
+    sizes = pc.list_value_length(held["runs"]).to_numpy()
+    values, owners = pc.list_flatten(held["runs"]).to_numpy(), np.repeat(np.arange(len(ids)), sizes)
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    links = []
+    for x, part, runs in zip(apart["id"].to_pylist(), apart["component"].to_pylist(), apart["runs"]):
+        runs = runs.values.to_numpy()
+        first = np.searchsorted(values, runs)
+        counts = np.searchsorted(values, runs, "right") - first
+        places = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        shared = np.bincount(owners[places], minlength=len(ids))
+        linked = np.flatnonzero((100 * shared >= SIMILARITY * (len(runs) + sizes - shared)) & (parts != part))
+        links += [(x, y) for y in ids[linked[np.unique(parts[linked], return_index=True)[1]]].tolist()]
+    return pa.table({c: pa.array([link[i] for link in links], pa.int64()) for i, c in enumerate("ab")})
+
+
+def _links_across(large: DataFrame, docs: DataFrame, sets: DataFrame, k: int) -> DataFrame:
+    """Links (a, b) between what is outside the main component of a large node and all else in it.
+
+    Nodes led by the same id mostly hold the same documents, and count as one. Both sides are dealt
+    into blocks of about ``BLOCK`` runs, and each task compares two blocks on the full sets, so that
+    neither a node nor its pairs are ever gathered."""
+    leads = large.groupBy("path").agg(F.min("id").alias("node"))
+    nodes = large.join(leads, "path").select("node", "id", "component").distinct().join(sets.select("id", "n"), "id")
+    parts = nodes.groupBy("node", "component").agg(F.count("*").alias("size"), F.sum("n").alias("runs")).groupBy("node").agg(
+        F.max(F.struct("size", "component", "runs")).alias("main"), F.sum("runs").alias("all"), F.count("*").alias("parts")).where("parts > 1")
+    nodes = nodes.join(parts.select(
+        "node", F.col("main.component").alias("main"), F.ceil((F.col("all") - F.col("main.runs")) / BLOCK).alias("apart_blocks"),
+        F.ceil(F.col("all") / BLOCK).alias("held_blocks")), "node")
+    ids = nodes.select("id", "n").distinct()
+    runs = _full_sets(docs.join(ids, F.col("doc_id") == F.col("id")), k).withColumn("n", F.size("runs").cast("long")).join(
+        ids, ["id", "n"], "left_semi").dropDuplicates(["id"])
+
+    def every(side: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(side) - 1))
+
+    own = F.xxhash64("id")
+    sides = nodes.where("component <> main").select(
+        "node", "id", "component", F.lit(True).alias("apart"), F.pmod(own, "apart_blocks").alias("i"), every("held_blocks").alias("j")).union(
+        nodes.select("node", "id", "component", F.lit(False), every("apart_blocks"), F.pmod(own, "held_blocks")))
+    return sides.join(runs.select("id", "runs"), "id").groupBy("node", "i", "j").applyInArrow(_links_in, "a long, b long").distinct()
+
+
 def near_copy_groups(docs: DataFrame, k: int = 4) -> DataFrame:
     """n_shingles and component_id of every document in ``docs`` (doc_id, text).
 
@@ -211,15 +260,9 @@ def near_copy_groups(docs: DataFrame, k: int = 4) -> DataFrame:
     if found:
         links, groups = _joined(docs, sets, functools.reduce(DataFrame.union, found).distinct(), links, groups, k, f"{folder}/below")
     if not large.isEmpty():  # nodes that are still large: compare what is outside their main component with all others
-        large = _with_components(large, groups)
-        counts = large.groupBy("path", "component").count().groupBy("path").agg(
-            F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
-        held = large.join(counts, "path").join(sets.select("id", "sketch"), "id").select("path", "main", F.struct(
-            "id", "component", "sketch").alias("y"))
-        apart = held.where("y.component <> main").select("path", F.col("y").alias("x"))
-        rest = apart.join(held, "path").where((F.col("x.component") != F.col("y.component")) & _alike(
-            F.col("x.sketch"), F.col("y.sketch"))).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-        links, groups = _joined(docs, sets, rest.distinct(), links, groups, k, f"{folder}/last")
+        found = stored(_links_across(_with_components(large, groups), docs, sets, k), f"{folder}/last")
+        if not found.isEmpty():
+            groups = components(found if links is None else links.union(found), f"{folder}/all")
 
     named = sets.select("set_key", "id").join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     return documents.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(

@@ -57,7 +57,11 @@ def test_token_files_round_trip_and_tell_damage(spark, tokenizer_dir, tmp_path):
         token_frames.read_tokens(index).collect()
 
 
-def test_near_copies_equal_all_pairs(spark):
+@pytest.mark.parametrize("leaf, depth, block", [(near_copies.LEAF, near_copies.DEPTH, near_copies.BLOCK), (2, 1, 300)])
+def test_near_copies_equal_all_pairs(spark, monkeypatch, leaf, depth, block):
+    monkeypatch.setattr(near_copies, "LEAF", leaf)  # with small values most pairs are left to the block comparison
+    monkeypatch.setattr(near_copies, "DEPTH", depth)
+    monkeypatch.setattr(near_copies, "BLOCK", block)
     base = [words(i, 60) for i in range(12)]
     docs = {i: " ".join(w) for i, w in enumerate(base)}
     pick = random.Random(5)
