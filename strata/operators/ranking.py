@@ -1,11 +1,10 @@
 """Exact ranks over the whole table without moving it into one partition.
 
-A window with no partition key sorts every row in one task. Here rows are instead
-range-partitioned and sorted by (group, value), checkpointed so partitions stay
-fixed, and each partition's row count per group is gathered into a small table (at
-most one row per partition and group boundary). A row's position in its group is
-the count of the group's rows in earlier partitions plus its position in its own.
-Equal values land in the same partition, so ties are resolved locally.
+A window with no partition key sorts every row in one task. Here equal values are counted
+first, so a value shared by most rows is a single row from then on. The distinct values are
+range-partitioned by (group, value) and checkpointed so partitions stay fixed. A value's
+position in its group is the count of the group's rows in earlier partitions plus those before
+it in its own; positions are then joined back to the rows.
 """
 
 from __future__ import annotations
@@ -15,36 +14,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_POSITION_MASK = (1 << 33) - 1
-BROADCAST_LIMIT_ROWS = 1_000_000
+
+def value_positions(df: DataFrame, value: str, groups: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
+    """The distinct values of each group with ``_below`` (rows of the group with a smaller value),
+    ``_equal`` (rows with this value) and ``_group_n`` (rows in the group). ``value`` must not be
+    NULL; a NULL group is a group."""
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [*groups, value]
+    values = df.groupBy(*order).agg(F.count("*").alias("_equal"))
+    values = values.repartitionByRange(n_parts, *order).checkpoint().withColumn("_pid", F.spark_partition_id())
+
+    part = Window.partitionBy("_pid", *groups)
+    values = values.withColumn("_before", F.sum("_equal").over(part.orderBy(value)) - F.col("_equal"))
+    group = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
+    parts = values.groupBy("_pid", *groups).agg(F.sum("_equal").alias("_rows"))
+    parts = parts.withColumn("_off", F.sum("_rows").over(group.orderBy("_pid")) - F.col("_rows")).withColumn(
+        "_group_n", F.sum("_rows").over(group))
+
+    located = _join_null_safe(values, parts.drop("_rows"), ["_pid", *groups])
+    return located.select(*order, (F.col("_off") + F.col("_before")).alias("_below"), "_equal", "_group_n")
 
 
 def exact_positions(df: DataFrame, value: str, groups: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
-    """Add ``_below`` (rows of the group with a smaller value), ``_equal`` (rows with the same
-    value, this one included) and ``_group_n`` (rows in the group). ``value`` must not be NULL."""
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [*groups, value]
-    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK))
-    )
-    small = tagged.groupBy("_pid", *groups).agg(F.count("*").alias("_cnt"), F.min("_pos").alias("_first"))
-    gw = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
-    small = small.withColumn(
-        "_off", F.coalesce(F.sum("_cnt").over(gw.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).withColumn("_group_n", F.sum("_cnt").over(gw))
-    small = small.select("_pid", *groups, "_off", "_first", "_group_n")
-    small_rows = small.count()
-    if small_rows <= BROADCAST_LIMIT_ROWS:
-        small = F.broadcast(small)
-    located = tagged.join(small, ["_pid", *groups]).withColumn(
-        "_gpos", F.col("_off") + F.col("_pos") - F.col("_first")
-    )
-    tie = Window.partitionBy(*groups, value)
-    return located.withColumn("_below", F.min("_gpos").over(tie)).withColumn(
-        "_equal", F.count("*").over(tie)
-    ).drop("_pid", "_pos", "_off", "_first", "_gpos")
+    """Add the columns of ``value_positions`` to every row. ``df`` is read twice, so store it first if it is costly."""
+    return _join_null_safe(df, value_positions(df, value, groups, partitions), [*groups, value])
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` in which NULL equals NULL; the keys are kept once."""
+    right = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    return left.join(right, same).drop(*(f"_right_{k}" for k in keys))
 
 
 def rank_desc_topk(df: DataFrame, value: str, k: int, groups: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:

@@ -24,7 +24,6 @@ GOLD_TABLE_NAMES = GOLD_TABLES
 from strata.sources.tables import Sources
 
 REFERENCE_DATE = dt.date(2024, 6, 30)
-CATEGORY_BROADCAST_ROWS = 100_000
 REVENUE = "decimal(28,4)"
 
 
@@ -115,11 +114,6 @@ def latest_category(category: DataFrame) -> DataFrame:
     return pick_one(latest, ["category_id"])
 
 
-def maybe_broadcast(df: DataFrame, limit_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after counting it: at most ``limit_rows`` rows, else a shuffle join."""
-    return F.broadcast(df) if df.count() <= limit_rows else df
-
-
 def dim_product(products: DataFrame, category: DataFrame) -> DataFrame:
     """One row per product sales key from its latest load, with its category of the latest category load."""
     prod = pick_one(
@@ -130,7 +124,6 @@ def dim_product(products: DataFrame, category: DataFrame) -> DataFrame:
     cat = latest_category(category).select(
         F.col("category_id").alias("_cid"), "category_name", "sub_category", "maintenance_required"
     )
-    cat = maybe_broadcast(cat, CATEGORY_BROADCAST_ROWS)
     joined = prod.join(cat, prod["product_category"] == cat["_cid"], "left")
     return joined.select(
         F.col("products_sk").alias("product_sk"), "product_sales_key", "product_id", "product_number", "product_name", "product_cost", "product_line",

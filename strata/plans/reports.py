@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.asof import as_of_join, in_force_join
-from strata.operators.ranking import exact_positions, rank_desc_topk
+from strata.operators.ranking import exact_positions, rank_desc_topk, value_positions
 from strata.plans.gold import REFERENCE_DATE, REVENUE, Gold, month_of, with_trend
 
 AS_OF_DATE = dt.date(2023, 3, 31)
@@ -79,7 +79,7 @@ def category_revenue_share(g: Gold) -> DataFrame:
 def customer_rfm_scores(g: Gold, reference_date=REFERENCE_DATE) -> DataFrame:
     beh = g.customer_behavior(reference_date).filter(
         F.col("revenue").isNotNull() & F.col("last_order").isNotNull()
-    ).select("customer_id", F.col("days_since_last").alias("days"), "orders", "revenue")
+    ).select("customer_id", F.col("days_since_last").alias("days"), "orders", "revenue").checkpoint()
     n = F.col("_group_n")
 
     def score(df: DataFrame, value: str, name: str, greater: bool) -> DataFrame:
@@ -311,7 +311,7 @@ def order_value_percentiles(g: Gold) -> DataFrame:
     orders = _dated(g.lines).groupBy("sales_id", month_of("order_date").alias("month")).agg(
         F.sum("sales_amount").cast(REVENUE).alias("value")
     ).filter(F.col("value").isNotNull()).select("month", "value")
-    pos = exact_positions(orders, "value", ["month"])
+    pos = value_positions(orders, "value", ["month"])
     upto = F.col("_below") + F.col("_equal")
     n = F.col("_group_n")
 

@@ -31,9 +31,10 @@ def test_surrogate_keys_follow_order(spark):
 
 def test_exact_positions_match_brute_force(spark):
     rng = random.Random(7)
-    data = [(rng.choice(["a", "b", "c"]), rng.randint(0, 20)) for _ in range(400)]
+    data = [(rng.choice(["a", "b", None]), rng.choice([7, rng.randint(0, 20)])) for _ in range(400)]  # half share a value
     df = spark.createDataFrame(data, "g string, v int").repartition(5)
     got = exact_positions(df, "v", ["g"], partitions=4).select("g", "v", "_below", "_equal", "_group_n").collect()
+    assert len(got) == len(data)
     for r in got:
         same = [v for g, v in data if g == r.g]
         assert r._below == sum(1 for v in same if v < r.v)
