@@ -81,11 +81,11 @@ def test_recommendations_are_new_products(g):
     assert recs.groupBy("customer_id").count().filter("count > 5").count() == 0
 
 
-def test_heavy_buyers_get_all_their_recommendations(g):
+def test_all_buyers_get_all_their_recommendations(g):
     known = models.purchase_counts(g)
-    products = known.select("product_sk").distinct().count()
-    want = known.groupBy("customer_sk").agg(F.least(F.lit(5), products - F.count("*")).alias("want")).where("want > 0")
-    want = want.join(g.dim_customer, "customer_sk").select("customer_id", "want")
+    products = known.select("product_key").distinct().count()
+    want = known.groupBy("customer_id").agg(F.least(F.lit(5), products - F.count("*")).alias("want")).where("want > 0")
+    assert want.join(g.dim_customer, "customer_id", "left_anti").count() > 0  # buyers the CRM does not know are served too
     got = models.product_recommendations(g, n=5).groupBy("customer_id").agg(F.count("*").alias("got"))
     assert want.join(got, "customer_id", "left").where("got is null or got <> want").count() == 0
 
