@@ -8,12 +8,13 @@ state folder (``spark.checkpoint.dir``) and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import audits, gold, reports, runs
-from strata.schemas import SILVER
+from strata.schemas import SILVER, SOURCE_TABLES
 from strata.session import apply_runtime_conf
 from strata.sources.tables import Sources
 from strata.sources.warehouse import Warehouse
@@ -417,22 +418,20 @@ def product_version_anomalies(spark, source_dir):
 
 
 def load_audit(spark, source_dir):
-    """Rows and keys delivered per extract and load, and the time each bronze load took."""
-    from pyspark.sql import functions as F
+    """Rows and keys delivered per extract and load, and the seconds that landing each load took.
 
+    Loads are landed as delivered, so values that a bronze refresh would reject are audited too."""
     src = _src(spark, source_dir)
     wh = Warehouse.fresh(spark, "load_audit")
-    timings = []
-    for d in runs.load_dates(src):
-        runs.load_bronze(spark, src, wh, d)
-    t = wh.read_audit("bronze_loads").select("table_name", "_load_date", "seconds")
-    counts = audits.load_audit(src)
-    out = counts.join(t, ["table_name", "_load_date"], "left").withColumn(
-        "seconds", F.coalesce("seconds", F.lit(0.0))
-    )
+    seconds = []
+    for table in SOURCE_TABLES:
+        for date in src.load_dates(table):
+            began = time.perf_counter()
+            src.table(table).filter(F.col("_load_date") == F.lit(date)).write.parquet(wh.path("landed", f"{table}_{date}"))
+            seconds.append((table, date, time.perf_counter() - began))
+    times = spark.createDataFrame(seconds, "table_name string, _load_date date, seconds double")
     path = wh.path("audit", "load_audit")
-    out.write.mode("overwrite").parquet(path)
-    del timings
+    audits.load_audit(src).join(F.broadcast(times), ["table_name", "_load_date"], "left").write.parquet(path)
     return spark.read.parquet(path)
 
 
