@@ -1,9 +1,11 @@
 """Removal of lines that repeat an earlier line, exactly or but for one word.
 
 Lines within the edit bound are found by their deletion neighbourhood: every variant of a line with
-one word left out becomes a hashed key, and lines with an equal key meet. Each meets only the
-earliest line of a key, so a common pattern costs as many rows as it has lines, and their edit
-distance is then checked on the words themselves.
+one word left out becomes a hashed key, and lines with an equal key meet. Lines that differ in the
+same place are all one edit apart, so each meets only the earliest of them. Lines that become equal
+without a word need not be, so they meet the line that they become, and that line meets the earliest
+of them. A common pattern thus costs as many rows as it has lines, and the edit distance is then
+checked on the words themselves.
 
 Two lines that differ in one word also agree in one half. Lines that share no half with another are
 therefore set aside before the variants are made; this loses no pair.
@@ -37,29 +39,35 @@ def _halves(words: Column) -> Column:
     return F.array(*keys(F.size(words)), *keys(F.size(words) - 1))
 
 
-def _variants(words: Column) -> Column:
-    """Keys of the line and of its variants without one word.
+def _total(hashes: Column) -> Column:
+    """Exclusive or of all hashes, from which single ones can be taken out again."""
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x))
 
-    A replaced word leaves lines equal at all other places, an inserted one leaves them equal
-    without it. Sums by exclusive or of place or neighbour hashes give all keys in one pass."""
-    def total(hashes: Column) -> Column:
-        return F.aggregate(hashes, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x))
 
-    def keys(w: Column) -> Column:
-        n = F.size(w)
+def _replaced(words: Column) -> Column:
+    """Keys of a line for each place, equal for lines that are equal at all other places."""
+    n = F.size(words)
+    return _with(F.transform(words, lambda x, i: F.xxhash64(i, x)), lambda p: _with(_total(p), lambda t: F.transform(
+        p, lambda x, i: F.xxhash64(n, i, t.bitwiseXOR(x)))))
 
-        def near(i: Column, j: Column) -> Column:
-            return F.xxhash64(F.get(w, i), F.get(w, j))
 
-        by_place = F.transform(w, lambda x, i: F.xxhash64(i, x))
-        by_neighbour = total(F.transform(F.sequence(F.lit(0), n), lambda i: near(i - 1, i)))
-        replaced = _with(by_place, lambda p: _with(total(p), lambda t: F.transform(
-            p, lambda x, i: F.xxhash64(F.lit("replaced"), n, i, t.bitwiseXOR(x)))))
-        shorter = _with(by_neighbour, lambda t: F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.xxhash64(
-            F.lit("without"), n - 1, t.bitwiseXOR(near(i - 1, i)).bitwiseXOR(near(i, i + 1)).bitwiseXOR(near(i - 1, i + 1)))))
-        return F.concat(replaced, shorter, F.array(F.xxhash64(F.lit("without"), n, by_neighbour)))
+def _neighbours(words: Column, i: Column, j: Column) -> Column:
+    return F.xxhash64(F.get(words, i), F.get(words, j))
 
-    return F.array_distinct(_with(words, keys))
+
+def _whole(words: Column) -> Column:
+    """Key of a line as it is, made of its pairs of neighbours."""
+    n = F.size(words)
+    return F.xxhash64(n, _total(F.transform(F.sequence(F.lit(0), n), lambda i: _neighbours(words, i - 1, i))))
+
+
+def _shortened(words: Column) -> Column:
+    """Keys that ``_whole`` gives for the line without one word, for each word."""
+    n = F.size(words)
+    total = _total(F.transform(F.sequence(F.lit(0), n), lambda i: _neighbours(words, i - 1, i)))
+    return F.array_distinct(_with(total, lambda t: F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.xxhash64(
+        n - 1, t.bitwiseXOR(_neighbours(words, i - 1, i)).bitwiseXOR(_neighbours(words, i, i + 1)).bitwiseXOR(
+            _neighbours(words, i - 1, i + 1))))))
 
 
 def _one_edit(a: Column, b: Column) -> Column:
@@ -101,10 +109,17 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     found = stored(found.select("doc_id", "row_key", F.inline("lines")).select(
         F.xxhash64("line").alias("line_key"), place.alias("place"), words.alias("words")), f"{folder}/alike")
 
-    keys = found.select("line_key", "place", F.explode(_variants(F.col("words"))).alias("variant"))
+    keys = found.select("line_key", "place", F.explode(_replaced(F.col("words"))).alias("variant"))
     earliest = keys.groupBy("variant").agg(F.min(F.struct("place", "line_key")).alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    pairs = keys.join(earliest, "variant").where("line_key <> earliest.line_key").select(
-        "line_key", F.col("earliest.line_key").alias("other")).distinct()
+    replaced = keys.join(earliest, "variant").where("line_key <> earliest.line_key").select(
+        "line_key", F.col("earliest.line_key").alias("other"))
+
+    line = F.struct("place", "line_key")
+    whole = found.select(line.alias("whole"), _whole(F.col("words")).alias("variant"))
+    longer = found.select(line.alias("longer"), F.explode(_shortened(F.col("words"))).alias("variant"))
+    inserted = longer.join(whole, "variant").groupBy(F.greatest("longer", "whole")["line_key"].alias("line_key"), "variant").agg(
+        F.min(F.least("longer", "whole"))["line_key"].alias("other")).drop("variant")
+    pairs = replaced.union(inserted).distinct()
     near = pairs.join(found.select("line_key", "words"), "line_key").join(
         found.select(F.col("line_key").alias("other"), F.col("words").alias("other_words")), "other").where(
         _one_edit(F.col("words"), F.col("other_words"))).select("line_key").distinct().withColumn("near", F.lit(True))

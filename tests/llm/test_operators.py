@@ -126,6 +126,18 @@ def test_repeated_lines(spark):
     assert got == {1: (docs[0][1], 0), 2: (f"{edited[3]}\n\nshort two", 3), 3: ("", 2), 4: (None, 0), 5: ("", 0)}
 
 
+def test_lines_repeat_an_earlier_one_that_follows_another_edit_of_it(spark):
+    line = words(5, 12)
+    lines = [" ".join(x) for x in (line[:1] + ["new"] + line[1:], line, line[:9] + ["new"] + line[9:], line[:5] + line[6:])]
+
+    def removed(*order):
+        df = spark.createDataFrame([(i, lines[k]) for i, k in enumerate(order)], DOCS)
+        return [k for k, r in zip(order, repeated_lines.without_repeated_lines(df).orderBy("doc_id").collect()) if r.n_removed]
+
+    assert removed(0, 1, 2, 3) == [1, 2, 3]
+    assert removed(0, 2, 3, 1) == [1]
+
+
 def test_source_targets_and_words_taken(spark):
     rows = [(i, "a" if i < 10 else "b" if i < 600 else None, "w " * (i % 7 + 1)) for i in range(900)]
     got = source_mix.plan_mix(spark.createDataFrame(rows, "doc_id long, source string, text string")).withColumn(
