@@ -2,7 +2,8 @@
 
 ``STAGES`` names the steps in order. Each takes a session, the documents that the step before
 kept, and the folder of the corpus tables, and returns the documents for the next one; the last
-returns their token ids. ``run`` applies them to a corpus and stores the result of every step.
+returns their token ids, with a place that grows in training order. ``run`` applies them to a corpus
+and stores the result of every step.
 """
 
 from __future__ import annotations
@@ -47,9 +48,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, lang, source and the SentencePiece ids of each text; the model lies in TOKENIZER_DIR."""
+    """place, doc_id, lang, source and the SentencePiece ids of each text; the model lies in TOKENIZER_DIR.
+
+    ``docs`` must be read from Parquet files that were written in training order. Spark reads files in
+    any order, so rows are sorted back by file and row; ``place`` numbers them, with gaps."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return with_piece_ids(docs.select("doc_id", "lang", "source", "text"), model).drop("text")
+    file = F.col("_metadata.file_name")  # a longer name has a higher part number
+    ordered = docs.select("doc_id", "lang", "source", "text", F.length(file).alias("_length"), file.alias("_file"),
+                          F.col("_metadata.row_index").alias("_row")).orderBy("_length", "_file", "_row")
+    placed = ordered.select(F.monotonically_increasing_id().alias("place"), "doc_id", "lang", "source", "text")
+    return with_piece_ids(placed, model).drop("text")
 
 
 STAGES = [
@@ -62,10 +70,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``; every stage is stored in the session's shared folder."""
+    """Apply all stages to the documents in ``sf_dir``; every stage is stored in the session's shared folder.
+
+    The token ids come sorted by ``place``, in training order."""
     folder = new_run_dir(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for step, (_, stage) in enumerate(STAGES, 1):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{step}")
         docs = spark.read.parquet(f"{folder}/{step}")
-    return docs
+    return docs.orderBy("place")

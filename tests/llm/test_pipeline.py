@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -9,4 +11,16 @@ def test_stages_hand_on_documents(spark, odd):
         assert kept.dtypes == docs.dtypes, name
         assert kept.count() > 0
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, odd)
-    assert encoded.columns == ["doc_id", "lang", "source", "ids"] and encoded.count() == docs.count()
+    assert encoded.columns == ["place", "doc_id", "lang", "source", "ids"] and encoded.count() == docs.count()
+
+
+def test_ids_keep_the_order_of_several_files(spark, tmp_path, monkeypatch):
+    # Later files are larger, and Spark reads large files first.
+    docs = spark.range(0, 400, 1, 4).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit("web").alias("source"),
+                                            F.expr("array_join(transform(sequence(0, id), i -> hash(i, id)), ' ')").alias("text"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert [r.doc_id for r in spark.read.parquet(f"{tmp_path}/documents.parquet").collect()] != list(range(400))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert [r.doc_id for r in rows] == list(range(400))
+    assert all(a.place < b.place for a, b in zip(rows, rows[1:]))
