@@ -304,12 +304,14 @@ def sales_reconciliation_by_load(g: Gold) -> DataFrame:
     """Per sales load: lines and revenue delivered, kept by silver sales (one line per order),
     kept in the fact (current lines of that load), and lines superseded by a later load."""
     raw = g.src.crm_sales_details
+    # Counted per order and load first, so that lines without an order number are not gathered.
+    orders = raw.groupBy("sls_ord_num", "_load_date").agg(F.count("*").alias("_lines"), F.sum("sls_sales").alias("_amount"))
     w = Window.partitionBy("sls_ord_num")
-    delivered = raw.withColumn(
+    delivered = orders.withColumn(
         "_superseded", F.col("sls_ord_num").isNotNull() & (F.col("_load_date") < F.max("_load_date").over(w))
     ).groupBy("_load_date").agg(
-        F.count("*").alias("raw_lines"), F.sum("sls_sales").cast("decimal(28,4)").alias("raw_amount"),
-        F.count_if("_superseded").alias("superseded_lines"),
+        F.sum("_lines").alias("raw_lines"), F.sum("_amount").cast("decimal(28,4)").alias("raw_amount"),
+        F.sum(F.when(F.col("_superseded"), F.col("_lines")).otherwise(0)).alias("superseded_lines"),
     )
     kept = silver.sales_one_line_per_order(raw).groupBy(F.col("source_load_date").alias("_load_date")).agg(
         F.count("*").alias("silver_rows"), F.sum("sales_amount").cast("decimal(28,4)").alias("silver_amount")

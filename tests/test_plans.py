@@ -38,3 +38,9 @@ def test_filters_and_columns_reach_the_scan(spark, tiny):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(_load_date), EqualTo(_load_date" in plan
     assert "ReadSchema: struct<sls_ord_num:string,_load_date:date>" in plan
+
+
+def test_lines_are_counted_before_their_loads_are_compared(spark, tiny):
+    plan = _plan(audits.sales_reconciliation_by_load(Gold(Sources(spark, tiny), keyed=False)))
+    below = plan[plan.index("Window [max(_load_date"):]
+    assert "HashAggregate" in below[:below.index("FileScan")]
