@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import ship_package
@@ -96,7 +96,14 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 
 def whole_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
-    """vec_id and vector, the components times ``scale`` rounded down, of embeddings without missing or infinite parts."""
+    """vec_id and vector, the components times ``scale`` rounded down, of embeddings without missing or infinite parts.
+
+    A component that exceeds 2**28 when scaled raises an error, as sums of products might not fit 64 bits."""
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) <= 1 << 28, F.floor(scaled)).otherwise(
+            F.raise_error(F.lit("an embedding has a component too large for whole numbers")).cast("long"))
+
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return embeddings.where(F.col("embedding").isNotNull() & F.col("vec_id").isNotNull() & ~bad).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
+        "vec_id", F.transform("embedding", whole).alias("vector"))

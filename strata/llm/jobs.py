@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe_pieces, exact_search, source_mix, token_frames, toxicity
+from strata.llm import bpe_pieces, exact_search, source_mix, token_frames, toxicity, web_archives, whitening
 from strata.llm.copied_passages import without_copied_passages
+from strata.llm.lexical_search import search_documents
 from strata.llm.near_copies import near_copy_groups
 from strata.llm.repeated_lines import without_repeated_lines
 
@@ -69,3 +70,30 @@ def passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def lines_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one."""
     return without_repeated_lines(_documents(spark, sf_dir)).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to web archives, equal ones once, and read them back: size, digest and kind of each record."""
+    pages = web_archives.read_archives(web_archives.write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet")))
+    return pages.select(web_archives.page_id_of(F.col("id")).alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+                        F.col("type").alias("record_type"), web_archives.page_id_of(F.col("refers_to")).alias("refers_to"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, with its exact squared distance from the mean."""
+    vectors = exact_search.whole_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), scale=64)
+    vectors = vectors.withColumn("vector", F.transform("vector", lambda x: x + 1_000_000))
+    fit = whitening.fit_whitening(vectors, k=32)
+    error = whitening.identity_error(vectors, fit)
+    off = F.zip_with("vector", F.lit([int(s) for s in fit.sums]).cast("array<long>"), lambda x, s: fit.n * x - s)
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda total, d: total + d * d)
+    found = whitening.with_whitened(vectors, fit).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened"))
+    explained = F.lit([float(v) / fit.total_variance for v in fit.variances]).cast("array<double>")
+    return found.select("vec_id", (F.col("pos") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation",
+                        F.col("col").alias("whitened"), F.get(explained, F.col("pos")).alias("explained"),
+                        F.lit(error).alias("identity_error"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every benchmark item, the 20 documents that share most with it."""
+    return search_documents(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), k=20)
