@@ -79,7 +79,8 @@ def best_documents(classes: Iterator[pa.RecordBatch], items: Items, k: int) -> t
             part = batch.slice(start, per_turn)
             n = part.num_rows
             sizes = part.column("terms").value_lengths().to_numpy()
-            rows, terms, counts = np.repeat(np.arange(n), sizes), *(part.column(c).flatten().to_numpy() for c in ("terms", "counts"))
+            rows, terms, counts = np.repeat(np.arange(n), sizes), *(
+                part.column(c).flatten().to_numpy().astype(np.int64) for c in ("terms", "counts"))
             m = part.column("m").to_numpy()[rows]
             scores = items.scores(rows, terms, 1_000_000_000 * counts // (1000 * counts + 12 * m), n)
             if n > k:

@@ -15,6 +15,7 @@ import base64
 import datetime as dt
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -27,9 +28,9 @@ from pyspark.sql import functions as F
 from strata.llm.steps import stored
 from strata.session import new_run_dir, ship_package
 
-SEGMENT_BYTES = 1 << 15  # a record's block continues in further records beyond this
+SEGMENT_BYTES = 1 << 13  # a record's block continues in further records beyond this
 ARCHIVE_BYTES = 1 << 28  # compressed size after which a task starts another file
-CHUNK_BYTES = 1 << 13  # of the chunked framing
+CHUNK_BYTES = 1 << 12  # of the chunked framing
 BATCH_BYTES = 1 << 23  # of payloads that the reader hands over at once
 COPY_GROUPS = 32  # parts into which the copies of one payload are dealt
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -81,7 +82,9 @@ def page_records(name: str, url: str | None, date: str, digest: str, size: int,
 
 
 def _name(page_id: Column, digest: Column) -> Column:
-    return F.concat(F.lit("urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(":"), digest)
+    # Nothing refers to pages without an id, so theirs can be random, which keeps their records apart.
+    return F.concat(F.lit("urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(":"), digest,
+                    F.when(page_id.isNull(), F.concat(F.lit(":"), F.uuid())).otherwise(""))
 
 
 def page_id_of(name: Column) -> Column:
@@ -232,7 +235,7 @@ def _read_files(files: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[tu
         for path in batch.column("file").to_pylist():
             store, local = _open(path)
             with store.open_input_stream(local, compression=None) as packed:
-                stream = gzip.GzipFile(fileobj=packed) if path.endswith(".gz") else packed
+                stream = gzip.GzipFile(fileobj=packed) if path.endswith(".gz") else io.BufferedReader(packed)
                 for headers, block in records(stream):
                     number, kind = headers.get("warc-segment-number"), headers["warc-type"]
                     if kind not in ("response", "revisit", "continuation") or (number is not None) != segmented:

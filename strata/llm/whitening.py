@@ -46,7 +46,7 @@ def _matrix(column: pa.ListArray, dims: int) -> np.ndarray:
     """Vectors as the rows of a matrix; shorter and missing ones are filled up with zeros."""
     values, sizes = column.flatten().to_numpy(zero_copy_only=False), column.value_lengths().fill_null(0).to_numpy()
     if len(values) == len(sizes) * dims:
-        return values.reshape(-1, dims)
+        return values.reshape(len(sizes), dims)
     rows = np.zeros((len(sizes), dims), np.int64)
     rows[np.arange(dims) < sizes[:, None]] = values
     return rows
