@@ -28,18 +28,33 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import arrow_udf
 
+from strata.llm.word_tables import WordTable
 from strata.session import ship_package
 
 SPACE = "▁"
-MAX_CHUNKS = 500_000  # entries of each table that a task keeps; it is emptied beyond that
+TABLE_BYTES = 48 << 20  # of each table of words that a task keeps
+MAX_PAIRS = 300_000  # pairs of pieces whose compatibility a task remembers
+ROWS = 256  # texts whose words are held at once
 JOINTS = ".,\n"
 
 
-class PieceCodec(dict):
-    """The tables of one model; as a mapping, the packed ids of each chunk seen so far."""
+def _bytes_of_pieces(sp: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """What each id stands for in a decoded text."""
+    texts = []
+    for i in range(sp.get_piece_size()):
+        if sp.is_byte(i):
+            texts.append(bytes([int(sp.id_to_piece(i)[3:5], 16)]))
+        elif sp.is_control(i):
+            texts.append(b"")
+        else:
+            texts.append(" ⁇ ".encode() if sp.is_unknown(i) else sp.id_to_piece(i).replace(SPACE, " ").encode())
+    return texts
+
+
+class PieceCodec:
+    """The tables by which one model encodes."""
 
     def __init__(self, model_file: str):
-        super().__init__()
         sp = self.processor = sentencepiece.SentencePieceProcessor(model_file=model_file)
         every = range(sp.get_piece_size())
         self.byte_ids = {int(sp.id_to_piece(i)[3:5], 16): i for i in every if sp.is_byte(i)}
@@ -50,18 +65,13 @@ class PieceCodec(dict):
         if len(self.byte_ids) != 256 or any(" " in piece.lstrip(" ") or not self.letters.issuperset(piece)
                                             for piece in plain):
             raise ValueError(f"{model_file} is not a BPE model with byte fallback and leading space marks")
-        self.texts = [b""] * len(every)
         self.sizes, self.left, self.right = [0] * len(every), {}, {}
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for piece, i in plain.items():
-            self.texts[i] = piece.encode()
             whole, self.left[i], self.right[i] = self._borders(piece)
             self.sizes[i] = len(piece)
             if whole:
                 automaton.add_word(piece, i)
-        for byte, i in self.byte_ids.items():
-            self.texts[i] = bytes([byte])
-        self.texts[sp.unk_id()] = " ⁇ ".encode()
         automaton.make_automaton()
         self.automaton = automaton
         self.pairs: dict[int, bool] = {}
@@ -69,7 +79,7 @@ class PieceCodec(dict):
         joints = "".join(re.escape(c) for c in JOINTS if not any(re.search(
             rf"[^\W\d_]{re.escape(c)}|{re.escape(c)}[^\W\d_]", piece) for piece in plain))
         self.split = re.compile(rf" ?[^\W\d_]+(?=[{joints}])|[{joints}]+(?=[^\W\d_])|.+" if joints else ".+", re.S).findall
-        self.parts: dict[str, bytes] = {}
+        self.words, self.parts = WordTable(self._encode_word, TABLE_BYTES), WordTable(self._encode_part, TABLE_BYTES)
 
     def _borders(self, piece: str) -> tuple[bool, list, list]:
         """Merge the characters of a piece. Returns whether they end up as one symbol, and the
@@ -119,6 +129,8 @@ class PieceCodec(dict):
                 pair = before << 24 | piece
                 fits = pairs.get(pair)
                 if fits is None:
+                    if len(pairs) >= MAX_PAIRS:
+                        pairs.clear()
                     fits = pairs[pair] = self.compatible(before, piece)
                 if not fits:
                     continue
@@ -136,15 +148,9 @@ class PieceCodec(dict):
         return b"".join(self._parse(run) if run[0] in self.letters else array("i", map(self.byte_ids.get, run.encode())).tobytes()
                         for run in _runs(part, self.letters))  # no piece reaches over unknown characters
 
-    def __missing__(self, word: str) -> bytes:
-        """Encode a word and the space before it, which the key leaves out."""
-        found, parts = [], self.parts
-        for part in self.split(" " + word):
-            if part not in parts:
-                parts[part] = self._encode_part(part)
-            found.append(parts[part])
-        packed = self[word] = b"".join(found)
-        return packed
+    def _encode_word(self, word: str) -> bytes:
+        """Encode a word and the space before it, which the table of words leaves out."""
+        return b"".join(map(self.parts.__getitem__, self.split(" " + word)))
 
     def encode(self, text: str) -> bytes:
         """The ids of one text as packed 32-bit integers."""
@@ -152,17 +158,7 @@ class PieceCodec(dict):
         if not normal.startswith(" "):
             return self._encode_part(normal) if normal else b""
         words = [run[1:] for run in re.findall(" +[^ ]*", normal)] if "  " in normal else normal[1:].split(" ")
-        return b"".join(map(self.__getitem__, words))
-
-    def trim(self) -> None:
-        """Keep the tables of chunks and pairs within their bounds."""
-        for table in (self, self.parts, self.pairs):
-            if len(table) > MAX_CHUNKS:
-                table.clear()
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids, without the space that encoding puts before a text."""
-        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+        return b"".join(map(self.words.__getitem__, words))
 
 
 def _runs(chunk: str, letters: set[str]) -> list[str]:
@@ -180,6 +176,23 @@ def _codec(model_file: str) -> PieceCodec:
     return PieceCodec(model_file)
 
 
+@functools.lru_cache(maxsize=2)
+def _pieces(model_file: str) -> list[bytes]:
+    return _bytes_of_pieces(sentencepiece.SentencePieceProcessor(model_file=model_file))
+
+
+def _encoded(codec: PieceCodec, texts: pa.StringArray) -> pa.ListArray:
+    packed = [codec.encode(t) if t else b"" for start in range(0, len(texts), ROWS) for t in texts.slice(start, ROWS).to_pylist()]
+    offsets = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+def _decoded(pieces: list[bytes], ids: pa.ListArray) -> pa.StringArray:
+    """The texts of the ids, without the space that encoding puts before a text."""
+    return pa.array([b"".join(map(pieces.__getitem__, v.values.to_pylist())).decode("utf-8", "replace").removeprefix(" ")
+                     if v.is_valid else "" for v in ids], pa.string())
+
+
 def with_piece_ids(df: DataFrame, model_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add column ``ids`` (array of int) with the tokens of ``text``, without begin or end ids.
 
@@ -191,10 +204,7 @@ def with_piece_ids(df: DataFrame, model_file: str, text: str = "text", ids: str
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model_file)
         for batch in batches:
-            packed = [codec.encode(t) if t else b"" for t in batch.to_pylist()]
-            codec.trim()
-            offsets = np.cumsum([0, *map(len, packed)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            yield _encoded(codec, batch)
 
     return df.withColumn(ids, encode(text))
 
@@ -205,8 +215,25 @@ def with_decoded_text(df: DataFrame, model_file: str, ids: str = "ids", text: st
 
     @arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(model_file)
+        pieces = _pieces(model_file)
         for batch in batches:
-            yield pa.array([codec.decode(v.values.to_pylist() if v.is_valid else []) for v in batch], pa.string())
+            yield _decoded(pieces, batch)
 
     return df.withColumn(text, decode(ids))
+
+
+def with_round_trip(df: DataFrame, model_file: str, text: str = "text", codec: str = "codec") -> DataFrame:
+    """Add column ``codec`` with the tokens of ``text``, as ``ids``, and the text ``decoded`` from them.
+
+    The result is that of ``with_piece_ids`` and ``with_decoded_text``, but one Python worker does both,
+    which takes less memory than one for each. A column of that name is replaced."""
+    ship_package(df.sparkSession)
+
+    @arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tables, pieces = _codec(model_file), _pieces(model_file)
+        for batch in batches:
+            ids = _encoded(tables, batch)
+            yield pa.StructArray.from_arrays([ids, _decoded(pieces, ids)], ["ids", "decoded"])
+
+    return df.withColumn(codec, both(text))

@@ -24,10 +24,9 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encoded_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document into SentencePiece ids and decode them again: sizes and digests of both."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    ids = bpe_pieces.with_piece_ids(_documents(spark, sf_dir).select("doc_id", "text"), model).drop("text")
-    return bpe_pieces.with_decoded_text(ids, model).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    codec = bpe_pieces.with_round_trip(_documents(spark, sf_dir).select("doc_id", "text"), model)
+    return codec.select("doc_id", F.size("codec.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("codec.ids", ","), 256).alias("ids_sha256"), F.sha2("codec.decoded", 256).alias("decoded_sha256"))
 
 
 def best_products(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-MAX_WORDS = 500_000  # words whose hashes a task remembers; it forgets them all beyond that
+MAX_WORDS = 200_000  # words whose hashes a task remembers; it forgets them all beyond that
 
 
 class WordHashes(dict):
