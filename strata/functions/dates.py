@@ -21,13 +21,11 @@ def _parts(v: Column) -> tuple[Column, Column, Column]:
     return F.floor(v / 10_000).cast("int"), (F.floor(v / 100) % 100).cast("int"), (v % 100).cast("int")
 
 
-def int_to_date(c, name: str = "date") -> Column:
-    """Read an integer as ``yyyyMMdd``. NULL stays NULL; anything that is no real date fails the job.
+def try_int_to_date(c) -> Column:
+    """Read an integer as ``yyyyMMdd``; NULL for anything that is no real date.
 
     Parsed with integer arithmetic rather than text: the month's first day is built,
-    the day added, and the day of month checked, so 20230230 is rejected. The failure
-    is part of the value, so it cannot be optimized away while the column is used,
-    and it does not depend on the session's ANSI setting.
+    the day added, and the day of month checked, so 20230230 is no date.
     """
     v = _col(c)
     y, m, d = _parts(v)
@@ -35,11 +33,28 @@ def int_to_date(c, name: str = "date") -> Column:
     first = F.make_date(y, F.when(in_range, m).otherwise(F.lit(1)), F.lit(1))
     parsed = F.date_add(first, d - 1)
     ok = in_range & (F.dayofmonth(parsed) == d)
-    return F.when(v.isNull(), F.lit(None).cast("date")).when(ok, parsed).otherwise(
+    return F.when(ok, parsed)
+
+
+def int_to_date(c, name: str = "date") -> Column:
+    """Read an integer as ``yyyyMMdd``. NULL stays NULL; anything that is no real date fails the job.
+
+    The failure is part of the value, so it cannot be optimized away while the column is used,
+    and it does not depend on the session's ANSI setting.
+    """
+    v = _col(c)
+    parsed = try_int_to_date(v)
+    return F.when(v.isNull() | parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit(f"invalid {name} "), v.cast("string"))).cast("date")
     )
 
 
+def bad_sales_date(order_int, ship_int, due_int) -> Column:
+    """Whether a sales line has a date that neither stands for one nor gets repaired."""
+    unreal = [_col(c).isNotNull() & try_int_to_date(c).isNull() for c in (ship_int, due_int)]
+    return unreal[0] | unreal[1] | F.coalesce(is_eight_digits(order_int) & try_int_to_date(order_int).isNull(), F.lit(False))
+
+
 def repair_order_date(order_int, ship_date, days: int = REPAIR_DAYS) -> Column:
     """An eight-digit order date is parsed (and must be real); anything else becomes ship date minus ``days``."""
     o = _col(order_int)

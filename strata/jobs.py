@@ -13,8 +13,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import audits, gold, reports, runs
-from strata.schemas import SILVER, SOURCE_TABLES
+from strata.plans import audits, changes, gold, reports, runs, silver
+from strata.schemas import HISTORY_TABLES, SILVER, SILVER_SOURCE, SILVER_TABLES, SOURCE_TABLES
 from strata.session import apply_runtime_conf
 from strata.sources.tables import Sources
 from strata.sources.warehouse import Warehouse
@@ -28,10 +28,23 @@ def _src(spark: SparkSession, source_dir: str) -> Sources:
 # --- silver --------------------------------------------------------------------------------
 
 def _silver_job(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Build a silver table from every load, write the loads that keep its rules, and return all rows.
+
+    A history takes nothing from the first bad load on. Sales, locations and categories have rules
+    that fail the job."""
     src = _src(spark, source_dir)
     wh = Warehouse.fresh(spark, f"silver_{table}")
-    runs.backfill_silver(spark, src, wh, [table])
-    return wh.read_silver(table).select(*SILVER[table].names)
+    stage = runs.stage_silver(src, table)
+    rejected = [runs.LoadRejected(d, rule) for d, rule in sorted(stage.broken.items())]
+    if rejected and table in ("sales", "customer_location", "category"):
+        raise rejected[0]
+    for exc in rejected:
+        runs.record_rejection(spark, wh, exc)
+    dates = [d for d in src.load_dates(SILVER_SOURCE[table]) if d not in stage.broken]
+    if rejected and table == "customer":
+        dates = [d for d in dates if d < rejected[0].load_date]
+    runs.write_silver_stage(wh, stage, dates)
+    return stage.rows
 
 
 def silver_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,15 +77,26 @@ def silver_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return _silver_job(spark, source_dir, "category")
 
 
+def silver_products_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 2 history of product cost and line per product sales key, written as a silver table."""
+    from strata.operators.history import history_violations
+    from strata.operators.quality import fail_if_any
+
+    path = Warehouse.fresh(spark, "silver_products_history").path("silver", "products_history")
+    silver.product_cost_history(_src(spark, source_dir).crm_prd_info).write.parquet(path)
+    history = spark.read.parquet(path)
+    fail_if_any(history_violations(history, ["product_sales_key"]), "the product history is broken")
+    return history
+
+
 def silver_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every CRM sales line of every load, cleaned, keeping all lines of an order."""
     from strata.operators.surrogate import assign_surrogate_keys
-    from strata.plans import silver
 
     src = _src(spark, source_dir)
     wh = Warehouse.fresh(spark, "silver_sales_lines")
     lines = silver.sales_lines(src.crm_sales_details)
-    keyed = assign_surrogate_keys(lines, "sale_sk", 1, order_by=["source_load_date", "sales_id"])
+    keyed = assign_surrogate_keys(lines, "sale_sk", 1, grows_with="source_load_date")
     path = wh.path("silver", "sales_lines")
     keyed.select(*SILVER["sales"].names).write.mode("overwrite").partitionBy("source_load_date").parquet(path)
     return spark.read.parquet(path).select(*SILVER["sales"].names)
@@ -137,24 +161,24 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild silver, then rebuild, reconcile and publish the five gold tables together."""
+    """Rebuild, reconcile and publish the five gold tables together, from the silver rows of every load."""
     src = _src(spark, source_dir)
-    wh = Warehouse.fresh(spark, "gold_refresh")
-    runs.replay_silver(spark, src, wh)
-    return runs.gold_refresh(spark, wh, src.crm_sales_details)
+    return runs.gold_refresh(spark, Warehouse.fresh(spark, "gold_refresh"), gold.Silver(src), src.crm_sales_details)
 
 
 def incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One scheduled run on a warehouse that holds every load but the latest.
+    """One scheduled run on a warehouse that has had one for every load but the latest.
 
-    The earlier loads are replayed in one pass, then the scheduled run picks the next
-    pending load date (the latest), refreshes bronze, applies it to silver, rebuilds
-    gold, and reports the table sizes after the run.
+    The earlier loads are replayed in one pass and gold is built from them, then the scheduled run
+    takes the next load date, refreshes bronze, applies the load to silver, rebuilds gold, and reports
+    the table sizes after the run.
     """
     src = _src(spark, source_dir)
     wh = Warehouse.fresh(spark, "incremental_run")
-    latest = runs.load_dates(src)[-1]
-    runs.replay_silver(spark, src.before(latest), wh)
+    earlier = src.before(runs.load_dates(src)[-1])
+    runs.replay_silver(spark, earlier, wh)
+    if any(wh.applied_loads(t) for t in SILVER_TABLES):
+        runs.gold_refresh(spark, wh, runs.WarehouseSilver(wh), earlier.crm_sales_details)
     return runs.incremental_run(spark, src, wh)
 
 
@@ -168,13 +192,46 @@ def resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "resume_after_stop")
     last = runs.load_dates(src)[-1]
     runs.replay_silver(spark, src.before(last), wh)
-    try:
-        runs.apply_silver_load(wh, runs.source_rows_for(src, last), last, ["customer", "products", "sales"])
-    except runs.LoadRejected as exc:
-        runs.record_rejection(spark, wh, exc)
+    if runs.next_load_date(src, wh) == last:
+        try:
+            runs.apply_silver_load(wh, runs.source_rows_for(src, last), last, ["customer", "products", "sales"])
+        except runs.LoadRejected as exc:
+            runs.record_rejection(spark, wh, exc)
     return runs.resume_after_stop(spark, src, wh)
 
 
+def backfill_missed_load(spark: SparkSession, source_dir: str, load_date: dt.date | None = None) -> DataFrame:
+    """Put a customer and location load that was missed (default: the second latest) into histories that
+    hold all others, and list the versions that this changes."""
+    src = _src(spark, source_dir)
+    wh = Warehouse.fresh(spark, "backfill_missed_load")
+    missed = load_date or (runs.load_dates(src, ["crm_cust_info", "erp_loc_a101"])[-2:] or [None])[0]
+    others = src.without(missed)
+    for table in HISTORY_TABLES:
+        runs.write_silver_stage(wh, runs.stage_silver(others, table), others.load_dates(SILVER_SOURCE[table]))
+    return runs.backfill_load(spark, src, wh, missed, enforce=False)
+
+
+def load_next_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take the next delivery's CSV lines through bronze into a warehouse that holds all earlier loads, and
+    return the customers as they stand afterwards."""
+    src = _src(spark, source_dir)
+    wh = Warehouse.fresh(spark, "load_next_delivery")
+    for table in ("customer", "customer_location", "products"):
+        runs.write_silver_stage(wh, runs.stage_silver(src, table), src.load_dates(SILVER_SOURCE[table]))
+    runs.load_deliveries(spark, wh, src.extract_lines(), enforce=False)
+    return runs.current_customers(wh)
+
+
+def warehouse_tables_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill a warehouse, name its tables in Spark's catalog, and list each with its columns and row count."""
+    src = _src(spark, source_dir)
+    wh = Warehouse.fresh(spark, "by_name")
+    runs.full_refresh(spark, src, wh)
+    runs.gold_refresh(spark, wh, gold.Silver(src), src.crm_sales_details)
+    return runs.tables_by_name(spark, wh)
+
+
 # --- reports -------------------------------------------------------------------------------
 
 def _report(spark: SparkSession, source_dir: str, build) -> DataFrame:
@@ -335,6 +392,30 @@ def orphan_sales_products(spark, source_dir):
     return _report(spark, source_dir, audits.orphan_sales_products)
 
 
+def sales_change_feed(spark, source_dir):
+    """Per sales load, the order lines that enter or leave the fact, stored so that one load can be read alone."""
+    path = Warehouse.fresh(spark, "sales_change_feed").path("gold", "sales_change_feed")
+    feed = changes.sales_change_feed(_src(spark, source_dir).crm_sales_details)
+    feed.sortWithinPartitions("load_date").write.partitionBy("load_date").parquet(path)
+    return spark.read.schema(feed.schema).parquet(path).select(*feed.columns)
+
+
+def revenue_restatements(spark, source_dir):
+    """Monthly revenue as it stood after each sales load, and how much each load restated it."""
+    return changes.revenue_restatements(_src(spark, source_dir).crm_sales_details)
+
+
+def revenue_change_drivers(spark, source_dir):
+    """Each month's change of revenue by new, returned, kept and lost customers."""
+    return changes.revenue_change_drivers(gold.order_lines(_src(spark, source_dir).crm_sales_details))
+
+
+def late_dimension_members(spark, source_dir):
+    """Order lines whose customer or product appears in a later extract than the order, with the delay in loads."""
+    src = _src(spark, source_dir)
+    return changes.late_dimension_members(gold.order_lines(src.crm_sales_details), src.crm_cust_info, src.crm_prd_info)
+
+
 # --- audits --------------------------------------------------------------------------------
 
 def duplicate_keys_report(spark, source_dir):

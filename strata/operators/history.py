@@ -9,7 +9,10 @@ Two ways to the same history:
   opens a version when it is the key's first or its tracked values differ from the
   key's previous load. One shuffle on the key, then two window functions.
 
-Both compare tracked values NULL-safely: NULL differs from a value and equals NULL.
+A load that comes after later ones is put in with ``insert_load``, and a history is cut
+back to an earlier point with ``history_before``.
+
+All compare tracked values NULL-safely: NULL differs from a value and equals NULL.
 Keys missing from a load keep their current version.
 """
 
@@ -55,14 +58,14 @@ def scd2_merge(
     tracked: Sequence[str],
     load_date,
     sk: str,
-) -> tuple[DataFrame, DataFrame]:
+) -> DataFrame:
     """Apply one load to the current versions of a history.
 
     ``history`` holds at least the current versions; ``batch`` one cleaned row per key
     with the version columns (all history columns except the surrogate key and the
-    validity columns). Returns ``(next_current, closed)``: the current versions after
-    the load (kept ones with their keys, opened ones with a NULL key for the caller to
-    assign) and the versions this load closes. Closed versions are untouched.
+    validity columns). Returns the versions that this concerns, with a column ``change``:
+    'kept' current ones, those 'closed' by the load, and those it 'opened', whose surrogate
+    key is NULL for the caller to assign. Versions closed earlier are untouched.
     """
     load = F.lit(load_date).cast("date")
     value_cols = [c for c in batch.columns if c not in keys]
@@ -110,21 +113,9 @@ def scd2_merge(
     kept = F.when(has_h & ~changed, version_from_h(F.col("h.valid_to"), F.lit(True)))
     closed = F.when(changed, version_from_h(load, F.lit(False)))
     opened = F.when(has_b & (~has_h | changed), version_from_b())
-    tagged = joined.select(
-        F.inline(
-            F.filter(
-                F.array(
-                    F.struct(F.lit("current").alias("_kind"), kept.alias("_v")),
-                    F.struct(F.lit("closed").alias("_kind"), closed.alias("_v")),
-                    F.struct(F.lit("current").alias("_kind"), opened.alias("_v")),
-                ),
-                lambda x: x["_v"].isNotNull(),
-            )
-        )
-    ).select("_kind", "_v.*")
-    next_current = tagged.filter(F.col("_kind") == "current").drop("_kind")
-    closed_rows = tagged.filter(F.col("_kind") == "closed").drop("_kind")
-    return next_current, closed_rows
+    changes = F.array(*(F.struct(F.lit(name).alias("change"), version.alias("version"))
+                        for name, version in (("kept", kept), ("closed", closed), ("opened", opened))))
+    return joined.select(F.inline(F.filter(changes, lambda x: x["version"].isNotNull()))).select("version.*", "change")
 
 
 def scd2_build(
@@ -154,3 +145,82 @@ def scd2_build(
         .withColumn("source_load_date", F.col(load_col))
         .drop(load_col)
     )
+
+
+def history_violations(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys whose versions break a rule of type 2 history, each with the rule; empty on correct histories."""
+    of_key = Window.partitionBy(*keys)
+    versions = history.select(
+        *keys, "valid_from", "valid_to", "is_current",
+        F.lead("valid_from").over(of_key.orderBy("valid_from", "valid_to")).alias("_next_from"),
+        F.count_if("is_current").over(of_key).alias("_currents"),
+        F.count("*").over(Window.partitionBy(*keys, "valid_from")).alias("_same_from"),
+    )
+    is_last, ended = F.col("_next_from").isNull(), ~F.col("is_current")
+    rules = F.array(
+        F.when(F.col("_currents") != 1, "not exactly one current version"),
+        F.when(F.col("is_current") & (F.col("valid_to") != F.lit(OPEN_END).cast("date")), "current version not open"),
+        F.when(ended & ~is_last & (F.col("valid_to") != F.col("_next_from")), "gap or overlap with next version"),
+        F.when(ended & is_last, "last version closed"),
+        F.when(F.col("valid_to") < F.col("valid_from"), "ends before it starts"),
+        F.when(F.col("_same_from") > 1, "two versions start together"),
+    )
+    return versions.select(*keys, F.explode(F.filter(rules, lambda rule: rule.isNotNull())).alias("rule")).distinct()
+
+
+def history_before(history: DataFrame, load_date) -> DataFrame:
+    """The history as it stood before the loads from ``load_date`` on."""
+    load = F.lit(load_date).cast("date")
+    reopened = F.col("valid_to") >= load
+    return history.filter(F.col("valid_from") < load).withColumns({
+        "valid_to": F.when(reopened, F.lit(OPEN_END).cast("date")).otherwise(F.col("valid_to")), "is_current": reopened})
+
+
+def insert_load(history: DataFrame, batch: DataFrame, later: DataFrame, keys: Sequence[str], tracked: Sequence[str],
+                load_date, sk: str) -> DataFrame:
+    """What changes in a history when a load is put in between others that it already holds.
+
+    ``batch`` has one cleaned row per key of the missed load, and ``later`` those of all later loads,
+    with their date in ``_load_date``. A key's next row there matters even if it opened no version:
+    it may open one now, or no longer. Versions further away stay as they are.
+
+    Returns versions with a column ``change``: 'removed' ones, as they stand in ``history``, and 'added'
+    ones. A version whose end moves is removed and added, keeping its surrogate key; new versions
+    have none yet. Putting in a load that the history holds changes nothing.
+    """
+    load, end = F.lit(load_date).cast("date"), F.lit(OPEN_END).cast("date")
+    names = history.columns
+    values = [c for c in names if c not in (*keys, sk, "valid_from", "valid_to", "is_current", "source_load_date")]
+
+    def version(source: str, since: Column, until: Column, current: Column) -> Column:
+        own = {sk: F.lit(None).cast("bigint"), "valid_from": since, "valid_to": until, "is_current": current, "source_load_date": since}
+        return F.struct(*((own[c] if c in own else F.col(c) if c in keys else F.col(f"{source}.{c}")).alias(c) for c in names))
+
+    in_force = history.filter((F.col("valid_from") <= load) & (F.col("valid_to") > load))
+    here = batch.select(*keys, F.struct(*values).alias("here")).join(
+        in_force.select(*keys, F.struct(*names).alias("before")), list(keys), "left")
+    here = here.filter(F.col("before").isNull() | _differs("before", "here", tracked))
+    after = later.join(here.select(*keys), list(keys), "left_semi").groupBy(*keys).agg(
+        F.min_by(F.struct("_load_date", *values), "_load_date").alias("after"))
+    opened = history.select(*keys, F.col("valid_from").alias("_since"), F.struct(*names).alias("opened"))
+    found = here.join(after, list(keys), "left").withColumn("_since", F.col("after._load_date")).join(
+        opened, [*keys, "_since"], "left")
+
+    seen, goes_on = F.col("after").isNotNull(), ~_differs("after", "here", tracked)
+    last_end = F.coalesce("opened.valid_to", "before.valid_to", end)  # of what now ends with the key's next row
+    moved = F.struct(*((load if c == "valid_to" else F.lit(False) if c == "is_current" else F.col(f"before.{c}")).alias(c) for c in names))
+    until = F.when(seen & ~goes_on, F.col("_since")).otherwise(last_end)
+    changes = {
+        "removed": [F.col("before"), F.when(seen & goes_on, F.col("opened"))],
+        "added": [F.when(F.col("before").isNotNull(), moved), version("here", load, until, until == end),
+                  F.when(seen & ~goes_on & F.col("opened").isNull(), version("after", F.col("_since"), last_end, last_end == end))],
+    }
+    rows = F.array(*(F.struct(F.lit(name).alias("change"), v.alias("version")) for name, versions in changes.items() for v in versions))
+    return found.select(F.inline(F.filter(rows, lambda x: x["version"].isNotNull()))).select("version.*", "change")
+
+
+def with_changes(history: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The history after ``changes``, whose new versions have their surrogate keys by now."""
+    removed = changes.filter("change = 'removed'").select(*keys, "valid_from")
+    return history.join(removed, [*keys, "valid_from"], "left_anti").select(*history.columns).unionByName(
+        changes.filter("change = 'added'").select(*history.columns))

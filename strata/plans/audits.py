@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import is_eight_digits
 from strata.functions.keys import ERP_DETAIL_ID_START, ERP_LOCATION_ID_START, parsed_id
 from strata.functions.text import standardize_country
+from strata.operators.history import history_violations
 from strata.operators.quality import length_over
 from strata.plans import silver
 from strata.plans.gold import Gold, order_lines
@@ -75,29 +76,37 @@ def duplicate_keys_report(src: Sources) -> DataFrame:
     return _union(parts)
 
 
+def _column_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """Exact totals of every column, from the counts of its distinct values.
+
+    Each column is read and shuffled by itself, combined before the shuffle, so that no row is ever
+    copied once per column."""
+    parts = []
+    for table, df in tables.items():
+        for column in df.schema.fields:
+            value, n = F.col("value"), F.col("n")
+            size = F.length("value") if column.dataType.simpleString() == "string" else F.lit(None).cast("int")
+            counts = df.groupBy(F.col(column.name).alias("value")).agg(F.count("*").alias("n"))
+            parts.append(counts.agg(
+                F.coalesce(F.sum(n), F.lit(0)).alias("rows"), F.coalesce(F.sum(F.when(value.isNull(), n)), F.lit(0)).alias("nulls"),
+                F.count(value).alias("distinct_values"), F.min(size).alias("min_length"), F.max(size).alias("max_length"),
+                F.sum(size * n).cast("bigint").alias("characters"),
+            ).select(F.lit(table).alias("table_name"), F.lit(column.name).alias("column_name"),
+                     F.lit(column.dataType.simpleString() == "string").alias("is_text"), "*"))
+    return _union(parts)
+
+
 def column_profile(src: Sources) -> DataFrame:
     """Rows, NULLs, exact distinct values and text length range for every column of every extract."""
-    parts = []
-    for t in SOURCE_TABLES:
-        df = src.table(t)
-        strings = set(_string_cols(t))
-        aggs = [F.count("*").alias("_rows")]
-        for c in BRONZE[t].names:
-            aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"), F.countDistinct(c).alias(f"{c}__distinct")]
-            if c in strings:
-                aggs += [F.min(F.length(c)).alias(f"{c}__minlen"), F.max(F.length(c)).alias(f"{c}__maxlen")]
-        wide = df.agg(*aggs)
-        rows = []
-        for c in BRONZE[t].names:
-            mn = F.col(f"`{c}__minlen`") if c in strings else F.lit(None)
-            mx = F.col(f"`{c}__maxlen`") if c in strings else F.lit(None)
-            rows.append(F.struct(
-                F.lit(c).alias("column_name"), F.col(f"`{c}__nulls`").alias("nulls"),
-                F.col(f"`{c}__distinct`").alias("distinct_values"),
-                mn.cast("int").alias("min_length"), mx.cast("int").alias("max_length"),
-            ))
-        parts.append(wide.select(F.col("_rows").alias("rows"), F.inline(F.array(*rows))).withColumn("table_name", F.lit(t)))
-    return _union(parts).select("table_name", "column_name", "rows", "nulls", "distinct_values", "min_length", "max_length")
+    return _column_totals({t: src.table(t) for t in SOURCE_TABLES}).select(
+        "table_name", "column_name", "rows", "nulls", "distinct_values", "min_length", "max_length")
+
+
+def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """What a sender can compare with its own figures: rows, NULLs, distinct values and characters per column."""
+    return _column_totals(tables).select(
+        "table_name", "column_name", F.col("rows").alias("rows_loaded"), F.col("nulls").alias("null_values"), "distinct_values",
+        F.when(F.col("is_text"), F.coalesce("characters", F.lit(0))).alias("characters"))
 
 
 def column_contract_violations(src: Sources) -> DataFrame:
@@ -180,28 +189,9 @@ def new_customers_by_load(src: Sources) -> DataFrame:
 
 def history_integrity_check(g: Gold) -> DataFrame:
     """Violations of the history rules, per table and customer; empty on correct histories."""
-    parts = []
-    for name, hist in (("customer", g.silver.customer), ("customer_location", g.silver.customer_location)):
-        w = Window.partitionBy("customer_id").orderBy("valid_from", "valid_to")
-        v = hist.select(
-            "customer_id", "valid_from", "valid_to", "is_current",
-            F.lead("valid_from").over(w).alias("_next_from"),
-            F.count_if(F.col("is_current")).over(Window.partitionBy("customer_id")).alias("_currents"),
-            F.count("*").over(Window.partitionBy("customer_id", "valid_from")).alias("_same_from"),
-        )
-        open_end = F.lit("9999-12-31").cast("date")
-        rules = F.array(
-            F.when(F.col("_currents") != 1, F.lit("not exactly one current version")),
-            F.when(F.col("is_current") & (F.col("valid_to") != open_end), F.lit("current version not open")),
-            F.when(~F.col("is_current") & F.col("_next_from").isNotNull() & (F.col("valid_to") != F.col("_next_from")),
-                   F.lit("gap or overlap with next version")),
-            F.when(~F.col("is_current") & F.col("_next_from").isNull(), F.lit("last version closed")),
-            F.when(F.col("valid_to") < F.col("valid_from"), F.lit("ends before it starts")),
-            F.when(F.col("_same_from") > 1, F.lit("two versions start together")),
-        )
-        parts.append(v.select("customer_id", F.explode(F.filter(rules, lambda x: x.isNotNull())).alias("rule"))
-                     .distinct().withColumn("table_name", F.lit(name)))
-    return _union(parts).select("table_name", "customer_id", "rule")
+    histories = {"customer": g.silver.customer, "customer_location": g.silver.customer_location}
+    return _union([history_violations(history, ["customer_id"]).select(F.lit(name).alias("table_name"), "customer_id", "rule")
+                   for name, history in histories.items()])
 
 
 # --- sales ---------------------------------------------------------------------------------

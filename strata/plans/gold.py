@@ -34,10 +34,9 @@ class Silver:
     lineage for the several gold tables that read them.
     """
 
-    def __init__(self, src: Sources, keyed: bool = True, strict: bool = False):
+    def __init__(self, src: Sources, keyed: bool = True):
         self.src = src
         self.keyed = keyed
-        self.strict = strict
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
@@ -53,28 +52,28 @@ class Silver:
 
     @property
     def customer(self) -> DataFrame:
-        return self._get("customer", lambda: self._key(silver.customer_history(self.src.crm_cust_info, self.strict), "customer_sk"))
+        return self._get("customer", lambda: self._key(silver.customer_history(self.src.crm_cust_info), "customer_sk"))
 
     @property
     def customer_location(self) -> DataFrame:
         return self._get(
             "customer_location",
-            lambda: self._key(silver.location_history(self.src.erp_loc_a101, self.strict), "customer_sk"),
+            lambda: self._key(silver.location_history(self.src.erp_loc_a101), "customer_sk"),
         )
 
     @property
     def customer_details(self) -> DataFrame:
-        return self._get("customer_details", lambda: silver.customer_detail_rows(self.src.erp_cust_az12, self.strict))
+        return self._get("customer_details", lambda: silver.customer_detail_rows(self.src.erp_cust_az12))
 
     @property
     def products(self) -> DataFrame:
         return self._get(
-            "products", lambda: self._key(silver.product_rows(self.src.crm_prd_info, self.strict), "products_sk")
+            "products", lambda: self._key(silver.product_rows(self.src.crm_prd_info), "products_sk")
         )
 
     @property
     def category(self) -> DataFrame:
-        return self._get("category", lambda: silver.category_rows(self.src.erp_px_cat_g1v2, self.strict))
+        return self._get("category", lambda: silver.category_rows(self.src.erp_px_cat_g1v2))
 
 
 def latest_details(details: DataFrame) -> DataFrame:
@@ -220,7 +219,7 @@ class Gold:
 
     def __init__(self, src: Sources, keyed: bool = True):
         self.src = src
-        self.silver = Silver(src, keyed, strict=False)
+        self.silver = Silver(src, keyed)
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):

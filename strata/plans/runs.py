@@ -1,35 +1,49 @@
 """Warehouse runs: bronze refresh, silver loads (one load or a whole replay), gold
-publication, full rebuild, resume after a stop and the scheduled incremental run.
+publication, full rebuild, resume after a stop, late loads and the scheduled incremental run.
+Whole runs hold a lease on the warehouse, so that only one writes at a time.
 
-Every run validates before it writes. A silver load stages all six tables (the new
-rows are checkpointed when they are keyed), checks them, and only then writes; the
-silver load log is appended per table after its write, so a stopped run knows which
-tables already hold the load and redoes only the others.
+Every run judges before it writes. A silver load stages all six tables, looks for rows that
+break a rule, and only then writes; the silver load log is appended per table after its write,
+so a stopped run knows which tables already hold the load and redoes only the others. A load that
+breaks a rule is rejected and recorded. Any other failure ends the run as the failure it is.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.history import scd2_merge
+from strata.operators.history import history_before, history_violations, insert_load, scd2_merge, with_changes
 from strata.operators.quality import ValidationError, check_unique, fail_if_any, length_over
-from strata.operators.surrogate import assign_surrogate_keys, assign_surrogate_keys_counted
+from strata.operators.surrogate import assign_surrogate_keys_counted
 from strata.plans import gold, silver
 from strata.schemas import BRONZE, HISTORY_TABLES, SILVER, SILVER_SOURCE, SILVER_TABLES, SOURCE_TABLES, SURROGATE_KEYS, TEXT_LIMIT
+from strata.sources import csv_lines
+from strata.sources.csv_files import read_csv_extract, stamp_load_date
+from strata.sources.lease import writer_lease
 from strata.sources.tables import Sources
 from strata.sources.warehouse import Warehouse
 
+TRACKED = {"customer": silver.CUSTOMER_TRACKED, "customer_location": silver.LOCATION_TRACKED}
+
 
 def _text_cols(table: str) -> list[str]:
     return [f.name for f in BRONZE[table].fields if f.dataType.simpleString() == "string"]
 
 
+def _at_once(work: Callable, items: Iterable) -> list:
+    """``work`` on each item, as Spark jobs submitted together, which keeps executors busy."""
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        return list(pool.map(work, items))
+
+
 def load_dates(src: Sources, tables: Iterable[str] = SOURCE_TABLES) -> list[dt.date]:
     """Distinct load dates over the given extracts, ascending (one value per load)."""
     dates: set[dt.date] = set()
@@ -62,126 +76,40 @@ def load_bronze(spark: SparkSession, src: Sources, wh: Warehouse, load_date: dt.
     """Replace the six bronze tables with the extracts of one load date.
 
     Text limits are checked on all six before anything is written; a violation fails
-    the run and leaves bronze as it was. Rows are counted while they are written.
+    the run and leaves bronze as it was.
     """
     d = load_date or load_dates(src)[-1]
     frames = {t: src.table(t).filter(F.col("_load_date") == F.lit(d)) for t in SOURCE_TABLES}
     fail_if_any(text_limit_violations(frames), f"bronze load {d} breaks the {TEXT_LIMIT}-character limit")
-
-    def write(t: str) -> tuple:
-        obs = Observation(f"bronze_{t}_{d}")
-        start = time.monotonic()
-        wh.write_bronze(frames[t].observe(obs, F.count(F.lit(1)).alias("rows")), t)
-        return t, int(obs.get["rows"]), time.monotonic() - start
-
-    # The six writes are independent Spark jobs; submitting them together keeps executors busy.
-    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-        done = list(pool.map(write, list(frames)))
-    report = [(t, rows) for t, rows, _ in done]
-    audit = [(t, d, rows, secs) for t, rows, secs in done]
+    start = time.monotonic()
+    wh.replace("bronze", frames)
+    seconds = time.monotonic() - start
+    report = [(t, wh.read_bronze(t).count()) for t in frames]
     wh.append_audit(
-        spark.createDataFrame(audit, "table_name STRING, _load_date DATE, rows_loaded BIGINT, seconds DOUBLE"),
+        spark.createDataFrame([(t, d, rows, seconds) for t, rows in report],
+                              "table_name STRING, _load_date DATE, rows_loaded BIGINT, seconds DOUBLE"),
         "bronze_loads",
     )
     return spark.createDataFrame(report, "table_name STRING, rows_loaded BIGINT")
 
 
-# --- silver: one load ----------------------------------------------------------------------
-
-def _stage_history(wh: Warehouse, table: str, batch: DataFrame, load_date: dt.date, tracked: list[str]) -> dict:
-    sk = SURROGATE_KEYS[table]
-    prev = wh.last_applied(table)
-    current = wh.current_versions(table, prev)
-    next_current, closed = scd2_merge(current, batch, ["customer_id"], tracked, load_date, sk)
-    opened = next_current.filter(F.col(sk).isNull()).drop(sk)
-    if table == "customer":
-        opened = silver.guard_customer_versions(opened)
-    start = wh.max_sk(table) + 1
-    opened, n_opened = assign_surrogate_keys_counted(opened, sk, start)
-    opened = opened.select(*SILVER[table].names)
-    kept = next_current.filter(F.col(sk).isNotNull()).select(*SILVER[table].names)
-    closed = closed.checkpoint(eager=True)
-    return {"current": kept.unionByName(opened), "closed": closed, "opened": opened,
-            "inserted": n_opened, "max_sk": start + n_opened - 1}
-
-
-def _stage_append(wh: Warehouse, table: str, rows: DataFrame) -> dict:
-    sk = SURROGATE_KEYS[table]
-    start = wh.max_sk(table) + 1
-    keyed, n = assign_surrogate_keys_counted(rows, sk, start)
-    return {"rows": keyed.select(*SILVER[table].names), "inserted": n, "max_sk": start + n - 1}
-
-
-def _batch_for(table: str, raw: DataFrame) -> DataFrame:
-    if table == "customer":
-        return silver.customer_rows(raw).drop("cst_create_date", "_load_date")
-    if table == "customer_location":
-        return silver.location_rows(raw).drop("_load_date")
-    if table == "products":
-        return silver.product_rows(raw)
-    if table == "sales":
-        return silver.sales_one_line_per_order(raw)
-    if table == "customer_details":
-        return silver.customer_detail_rows(raw)
-    return silver.category_rows(raw)
-
-
-def validate_stage(table: str, stage: dict) -> None:
-    """Checks a staged table must pass before any table of the load is written."""
-    if table in HISTORY_TABLES:
-        fail_if_any(check_unique(stage["current"], ["customer_id"]), f"{table}: more than one current version")
-        fail_if_any(stage["current"].filter(F.col("customer_id").isNull()), f"{table}: NULL customer_id")
-        if table == "customer":
-            fail_if_any(stage["current"].filter(F.col("customer_key").isNull()), "customer: NULL customer_key")
-    # Append tables: keys are unique by construction and row rules fail while staging.
-
+def load_bronze_files(spark: SparkSession, wh: Warehouse, folder: str, load_date: dt.date) -> None:
+    """Replace the six bronze tables with the CSV files of one delivery, named like the tables.
 
-def apply_silver_load(wh: Warehouse, raw_by_source: dict[str, DataFrame], load_date: dt.date,
-                      tables: Iterable[str] = SILVER_TABLES) -> list[tuple]:
-    """Apply one load to the silver tables that do not hold it yet.
-
-    Stages and validates every table first; writes only if all pass. Returns the
-    audit rows (table_name, source_load_date, rows_inserted, rows_closed).
+    All six are parsed while they are written to new folders. A field count, type or length that is
+    wrong in any of them fails the load before the tables are switched, so bronze stays as it was.
     """
-    todo = [t for t in tables if load_date not in wh.applied_loads(t)]
+    wh.replace("bronze", {t: stamp_load_date(read_csv_extract(spark, f"{folder}/{t}.csv", t), load_date).select(*BRONZE[t].names)
+                          for t in SOURCE_TABLES})
 
-    def stage(t: str) -> dict:
-        batch = _batch_for(t, raw_by_source[SILVER_SOURCE[t]])
-        if t == "customer":
-            return _stage_history(wh, t, batch, load_date, silver.CUSTOMER_TRACKED)
-        if t == "customer_location":
-            return _stage_history(wh, t, batch, load_date, silver.LOCATION_TRACKED)
-        return _stage_append(wh, t, batch)
-
-    try:
-        # The tables are independent: stage them as concurrent Spark jobs.
-        with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
-            staged = dict(zip(todo, pool.map(stage, todo)))
-        for t in todo:
-            validate_stage(t, staged[t])
-    except Exception as exc:  # any rule broken while staging: nothing of this load is written
-        raise LoadRejected(load_date, exc) from exc
-    report = []
-    for t in todo:
-        st = staged[t]
-        if t in HISTORY_TABLES:
-            wh.write_history_load(st["current"], st["closed"], t, load_date)
-            closed = st["closed"].count()
-        else:
-            wh.write_append_partition(st["rows"], t)
-            closed = 0
-        inserted = st["inserted"]
-        max_sk = max(st["max_sk"], wh.max_sk(t))
-        wh.log_silver([(t, load_date, int(inserted), int(closed), max_sk)])
-        report.append((t, load_date, int(inserted), int(closed)))
-    return report
 
+# --- silver: what a load brings ------------------------------------------------------------
 
 class LoadRejected(ValidationError):
     """A load broke a silver rule; none of its tables were written."""
 
-    def __init__(self, load_date: dt.date, cause: Exception):
-        super().__init__(f"load {load_date} rejected: {str(cause).splitlines()[0][:500]}")
+    def __init__(self, load_date: dt.date, reason: str):
+        super().__init__(f"load {load_date} rejected: {reason}")
         self.load_date = load_date
 
 
@@ -196,6 +124,18 @@ def record_rejection(spark: SparkSession, wh: Warehouse, exc: LoadRejected) -> N
 LOAD_REPORT_SCHEMA = "table_name STRING, source_load_date DATE, rows_inserted BIGINT, rows_closed BIGINT"
 
 
+def silver_rows(table: str, raw: DataFrame) -> DataFrame:
+    """The cleaned rows that a silver table takes from one or more loads; those of history tables keep ``_load_date``."""
+    return {
+        "customer": lambda: silver.customer_rows(raw).drop("cst_create_date"),
+        "customer_location": lambda: silver.location_rows(raw),
+        "products": lambda: silver.product_rows(raw),
+        "sales": lambda: silver.sales_one_line_per_order(raw),
+        "customer_details": lambda: silver.customer_detail_rows(raw),
+        "category": lambda: silver.category_rows(raw),
+    }[table]()
+
+
 def source_rows_for(src: Sources, load_date: dt.date) -> dict[str, DataFrame]:
     return {t: src.table(t).filter(F.col("_load_date") == F.lit(load_date)) for t in SOURCE_TABLES}
 
@@ -205,22 +145,226 @@ def tables_with_rows(src: Sources, load_date: dt.date) -> list[str]:
     return [t for t in SILVER_TABLES if load_date in src.load_dates(SILVER_SOURCE[t])]
 
 
+# --- silver: one load ----------------------------------------------------------------------
+
+def _stage(wh: Warehouse, table: str, raw: DataFrame, load_date: dt.date) -> dict:
+    """One table's share of a load, computed once and keyed from above the table's highest key."""
+    sk, names, start = SURROGATE_KEYS[table], SILVER[table].names, wh.max_sk(table) + 1
+    rows = silver_rows(table, raw)
+    if table not in HISTORY_TABLES:
+        new, n = assign_surrogate_keys_counted(rows, sk, start)
+        return {"rows": new.select(*names), "new": new, "inserted": n, "closed_rows": 0, "max_sk": start + n - 1}
+    merged = scd2_merge(wh.current_versions(table), rows.drop("_load_date"), ["customer_id"], TRACKED[table], load_date, sk)
+    merged = merged.checkpoint(eager=True)
+    new, n = assign_surrogate_keys_counted(merged.filter("change = 'opened'").drop(sk), sk, start)
+    closed = merged.filter("change = 'closed'").select(*names)
+    current = merged.filter("change = 'kept'").select(*names).unionByName(new.select(*names))
+    return {"current": current, "closed": closed, "new": new, "inserted": n, "closed_rows": closed.count(), "max_sk": start + n - 1}
+
+
+def apply_silver_load(wh: Warehouse, raw_by_source: dict[str, DataFrame], load_date: dt.date,
+                      tables: Iterable[str] = SILVER_TABLES, enforce: bool = True) -> list[tuple]:
+    """Apply one load to the silver tables that do not hold it yet.
+
+    Stages and judges every table first; writes only if all keep their rules, else raises
+    ``LoadRejected``. Without ``enforce`` rows are taken as they are. Returns the audit rows
+    (table_name, source_load_date, rows_inserted, rows_closed).
+    """
+    todo = [t for t in tables if load_date not in wh.applied_loads(t)]
+    raw = {t: raw_by_source[SILVER_SOURCE[t]] for t in todo}
+    staged = dict(zip(todo, _at_once(lambda t: _stage(wh, t, raw[t], load_date), todo)))
+    if enforce:
+        for t, broken in zip(todo, _at_once(lambda t: silver.broken_loads(t, raw[t], staged[t]["new"]), todo)):
+            if broken:
+                raise LoadRejected(load_date, "; ".join(broken.values()))
+    for t in todo:
+        if t in HISTORY_TABLES:
+            fail_if_any(check_unique(staged[t]["current"], ["customer_id"]), f"{t}: more than one current version")
+    report = []
+    for t in todo:
+        st = staged[t]
+        if t in HISTORY_TABLES:
+            wh.write_history_load(st["current"], st["closed"], t, load_date)
+        else:
+            wh.write_append_partition(st["rows"], t)
+        report.append((t, load_date, int(st["inserted"]), int(st["closed_rows"])))
+        wh.log_silver([(*report[-1], max(st["max_sk"], wh.max_sk(t)))])
+    return report
+
+
 def load_silver(spark: SparkSession, src: Sources, wh: Warehouse) -> DataFrame:
     """Apply every load date of the extracts to silver in ascending order.
 
-    Loads already applied are skipped. A load failing any table's checks writes none
-    of the six and stops the run; earlier loads stay.
+    Loads already applied are skipped. A load failing any table's rules writes none
+    of the six, and no later one is applied; both are reported with no rows. Earlier loads stay.
     """
-    report = []
+    report, stopped = [], False
     for d in load_dates(src):
-        try:
-            report.extend(apply_silver_load(wh, source_rows_for(src, d), d, tables_with_rows(src, d)))
-        except LoadRejected as exc:
-            record_rejection(spark, wh, exc)
-            break
+        tables = tables_with_rows(src, d)
+        if not stopped:
+            try:
+                report += apply_silver_load(wh, source_rows_for(src, d), d, tables)
+                continue
+            except LoadRejected as exc:
+                record_rejection(spark, wh, exc)
+                stopped = True
+        report += [(t, d, 0, 0) for t in tables]
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
 
 
+# --- silver: every load at once ------------------------------------------------------------
+
+@dataclass
+class SilverStage:
+    """One silver table built from every load: its keyed rows, and the loads that break its rules."""
+
+    table: str
+    rows: DataFrame
+    broken: dict[dt.date, str] = field(default_factory=dict)
+
+
+def stage_silver(src: Sources, table: str) -> SilverStage:
+    """Build, key and judge one silver table over all loads; keys grow with the load date."""
+    raw = src.table(SILVER_SOURCE[table])
+    builders = {"customer": silver.customer_history, "customer_location": silver.location_history}
+    built = builders[table](raw) if table in builders else silver_rows(table, raw)
+    grows_with = "valid_from" if table in HISTORY_TABLES else "source_load_date"
+    rows, _ = assign_surrogate_keys_counted(built, SURROGATE_KEYS[table], 1, grows_with=grows_with)
+    rows = rows.select(*SILVER[table].names)
+    return SilverStage(table, rows, silver.broken_loads(table, raw, rows))
+
+
+def write_silver_stage(wh: Warehouse, stage: SilverStage, dates: list[dt.date]) -> list[tuple]:
+    """Write the loads ``dates``, the earliest ones of a history, into an empty silver table; returns its log rows."""
+    t, rows, sk = stage.table, stage.rows, SURROGATE_KEYS[stage.table]
+    if not dates:
+        return []
+    if t in HISTORY_TABLES:
+        rows = history_before(rows, dates[-1] + dt.timedelta(days=1))
+        fail_if_any(check_unique(rows.filter("is_current"), ["customer_id"]), f"{t}: more than one current version")
+        wh.write_history_load(rows.filter("is_current"), rows.filter("NOT is_current"), t, dates[-1])
+        closed = {r[0]: r[1] for r in rows.filter("NOT is_current").groupBy("valid_to").count().collect()}
+        inserted = rows.groupBy("valid_from")
+    else:
+        rows, closed = rows.filter(F.col("source_load_date").isin(dates)), {}
+        wh.write_append_partition(rows, t)
+        inserted = rows.groupBy("source_load_date")
+    inserted = {r[0]: (r[1], r[2]) for r in inserted.agg(F.count("*"), F.max(sk)).collect()}
+    log, highest = [], 0
+    for d in dates:
+        n, key = inserted.get(d, (0, 0))
+        highest = max(highest, key)
+        log.append((t, d, n, closed.get(d, 0), highest))
+    wh.log_silver(log)
+    return log
+
+
+def replay_silver(spark: SparkSession, src: Sources, wh: Warehouse) -> DataFrame:
+    """Apply every load to silver: at once into an empty warehouse, else load by load.
+
+    At once takes one job per table instead of one per table and load. The first load that breaks
+    a rule of any table is rejected: all six then hold just the loads before it.
+    """
+    if any(wh.applied_loads(t) for t in SILVER_TABLES):
+        return load_silver(spark, src, wh)
+    stages = _at_once(lambda t: stage_silver(src, t), SILVER_TABLES)
+    broken = sorted((d, rule) for stage in stages for d, rule in stage.broken.items())
+    dates = {t: src.load_dates(SILVER_SOURCE[t]) for t in SILVER_TABLES}
+    if broken:
+        first = broken[0][0]
+        record_rejection(spark, wh, LoadRejected(first, "; ".join(rule for d, rule in broken if d == first)))
+        accepted = {t: [d for d in dates[t] if d < first] for t in SILVER_TABLES}
+    else:
+        accepted = dates
+    # The load log is one table, so its rows are appended one table after the other.
+    report = {(t, d): (0, 0) for t in SILVER_TABLES for d in dates[t]}
+    for stage in stages:
+        report |= {(t, d): (int(n), int(closed)) for t, d, n, closed, _ in write_silver_stage(wh, stage, accepted[stage.table])}
+    return spark.createDataFrame([(*key, *counts) for key, counts in report.items()], LOAD_REPORT_SCHEMA)
+
+
+# --- silver: a load that comes late --------------------------------------------------------
+
+def backfill_load(spark: SparkSession, src: Sources, wh: Warehouse, load_date: dt.date, enforce: bool = True) -> DataFrame:
+    """Put a missed customer and location load in at its own date, after later ones.
+
+    Both histories are corrected and published together; versions that stay keep their surrogate
+    keys, new ones get keys above all others. Returns the versions that this changes, with their end
+    before and after: table_name, customer_id, valid_from, old_valid_to, new_valid_to. A table that
+    already holds the load stays as it is. A load that breaks a rule is rejected, unless ``enforce`` is off.
+    """
+    tables = [t for t in HISTORY_TABLES if load_date in src.load_dates(SILVER_SOURCE[t]) and load_date not in wh.applied_loads(t)]
+    copy, report = wh.rewriting(tables), []
+    changed = spark.createDataFrame([], "table_name STRING, customer_id BIGINT, valid_from DATE, old_valid_to DATE, new_valid_to DATE")
+
+    def correct(t: str) -> tuple[DataFrame, int]:
+        sk, names = SURROGATE_KEYS[t], SILVER[t].names
+        raw, history = src.table(SILVER_SOURCE[t]), wh.read_silver(t)
+        known = raw.filter(F.col("_load_date").isin(wh.applied_loads(t)))
+        batch = silver_rows(t, raw.filter(F.col("_load_date") == F.lit(load_date))).drop("_load_date")
+        changes = insert_load(history, batch, silver_rows(t, known.filter(F.col("_load_date") > F.lit(load_date))),
+                              ["customer_id"], TRACKED[t], load_date, sk).checkpoint(eager=True)
+        new = changes.filter(F.col(sk).isNull())
+        broken = silver.broken_loads(t, raw.filter(F.col("_load_date") == F.lit(load_date)), new)
+        if broken and enforce:
+            raise LoadRejected(load_date, "; ".join(broken.values()))
+        new, n = assign_surrogate_keys_counted(new.drop(sk), sk, wh.max_sk(t) + 1)
+        changes = changes.filter(F.col(sk).isNotNull()).unionByName(new.select(*names, "change"))
+        return changes, n
+
+    for t, (changes, n) in zip(tables, _at_once(correct, tables)):
+        loads = sorted([*wh.applied_loads(t), load_date])
+        history = with_changes(wh.read_silver(t), changes, ["customer_id"])
+        fail_if_any(check_unique(history.filter("is_current"), ["customer_id"]), f"{t}: more than one current version")
+        copy.write_history_load(history.filter("is_current"), history.filter("NOT is_current"), t, loads[-1])
+        copy.log_silver([(t, d, n if d == load_date else None, None, wh.max_sk(t) + n) for d in loads])
+        ends = changes.groupBy("customer_id", "valid_from").agg(
+            F.max(F.when(F.col("change") == "removed", F.col("valid_to"))).alias("old_valid_to"),
+            F.max(F.when(F.col("change") == "added", F.col("valid_to"))).alias("new_valid_to"))
+        report.append(ends.filter(~F.col("old_valid_to").eqNullSafe(F.col("new_valid_to"))).select(F.lit(t).alias("table_name"), "*"))
+    if tables:
+        wh.publish(copy.unpublished)
+    for part in report:
+        changed = changed.unionByName(part)
+    return changed
+
+
+# --- from delivered files to silver --------------------------------------------------------
+
+DELIVERED = {"crm_cust_info": csv_lines.CUSTOMER_EXTRACT, "erp_loc_a101": csv_lines.LOCATION_EXTRACT,
+             "crm_prd_info": csv_lines.PRODUCT_EXTRACT}
+
+
+def load_deliveries(spark: SparkSession, wh: Warehouse, lines: DataFrame, enforce: bool = True) -> list[dt.date]:
+    """Take delivered CSV lines through bronze into silver: one load per delivery date, in ascending order.
+
+    Lines that break the format go to the audit table quarantined_lines with the reason. Files are
+    recorded once their load is applied, and recorded files are left out, so delivering them again
+    changes nothing. Returns the dates of the loads applied.
+    """
+    known = wh.read_audit("delivered_files")
+    if known is not None:
+        lines = lines.join(known.select("file_name", "delivery_date"), ["file_name", "delivery_date"], "left_anti")
+    applied = []
+    for d in sorted(r[0] for r in lines.select("delivery_date").distinct().collect()):
+        delivery = lines.filter(F.col("delivery_date") == F.lit(d))
+        parsed = {t: csv_lines.parse_extract(delivery, spec) for t, spec in DELIVERED.items()}
+        wh.replace("bronze", {t: good.select(*BRONZE[t].names) for t, (good, _) in parsed.items()})
+        for _, bad in parsed.values():
+            wh.append_audit(bad.withColumn("delivery_date", F.lit(d)), "quarantined_lines")
+        apply_silver_load(wh, {t: wh.read_bronze(t) for t in DELIVERED}, d, ["customer", "customer_location", "products"], enforce)
+        wh.append_audit(delivery.select("file_name", "delivery_date").distinct(), "delivered_files")
+        applied.append(d)
+    return applied
+
+
+def current_customers(wh: Warehouse) -> DataFrame:
+    """Every customer with a current version, and the country of the current location version."""
+    country = wh.current_versions("customer_location").select("customer_id", "country")
+    return wh.current_versions("customer").join(country, "customer_id", "left").select(
+        "customer_id", "first_name", "last_name", "marital_status", "country", "valid_from")
+
+
 # --- silver: reading back ------------------------------------------------------------------
 
 class WarehouseSilver:
@@ -249,10 +393,10 @@ def silver_table_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 # --- gold ----------------------------------------------------------------------------------
 
-def build_gold(wh: Warehouse, raw_sales: DataFrame, reference_date=gold.REFERENCE_DATE) -> dict[str, DataFrame]:
-    s = WarehouseSilver(wh)
-    dim_c = gold.dim_customer(s.customer, s.customer_details, s.customer_location).checkpoint(eager=True)
-    dim_p = gold.dim_product(s.products, s.category).checkpoint(eager=True)
+def build_gold(tables, raw_sales: DataFrame, reference_date=gold.REFERENCE_DATE) -> dict[str, DataFrame]:
+    """The five gold tables from silver ``tables`` (``WarehouseSilver`` or ``gold.Silver``)."""
+    dim_c = gold.dim_customer(tables.customer, tables.customer_details, tables.customer_location).checkpoint(eager=True)
+    dim_p = gold.dim_product(tables.products, tables.category).checkpoint(eager=True)
     fact = gold.fact_sales(raw_sales, dim_c, dim_p).checkpoint(eager=True)
     return {
         "dim_customer": dim_c,
@@ -262,7 +406,6 @@ def build_gold(wh: Warehouse, raw_sales: DataFrame, reference_date=gold.REFERENC
         "sales_trends_monthly": gold.sales_trends_monthly(fact).checkpoint(eager=True),
     }
 
-
 def reconcile_gold(tables: dict[str, DataFrame], raw_sales: DataFrame) -> dict[str, tuple[int, bool]]:
     """Row counts and checks, one aggregation per table: fact totals equal the order lines'
     (recomputed independently of the dimension joins), dimension keys are unique, and
@@ -283,190 +426,93 @@ def reconcile_gold(tables: dict[str, DataFrame], raw_sales: DataFrame) -> dict[s
     return out
 
 
-def gold_refresh(spark: SparkSession, wh: Warehouse, raw_sales: DataFrame) -> DataFrame:
-    """Rebuild the five gold tables from silver, reconcile, and publish them together.
+def gold_refresh(spark: SparkSession, wh: Warehouse, tables, raw_sales: DataFrame) -> DataFrame:
+    """Rebuild the five gold tables from silver ``tables``, reconcile, and publish them together.
 
-    If any check fails, nothing is published and the run fails.
+    Nothing is published, and the run fails, if a check fails or the histories behind the
+    customer dimension break their rules.
     """
-    tables = build_gold(wh, raw_sales)
-    checks = reconcile_gold(tables, raw_sales)
-    rows = [(name, checks[name][0], checks[name][1]) for name in tables]
+    for name in HISTORY_TABLES:
+        fail_if_any(history_violations(getattr(tables, name), ["customer_id"]), f"{name} history is broken")
+    built = build_gold(tables, raw_sales)
+    checks = reconcile_gold(built, raw_sales)
+    rows = [(name, checks[name][0], checks[name][1]) for name in built]
     if not all(ok for _, _, ok in rows):
         raise ValidationError(f"gold reconciliation failed: {rows}")
-    wh.publish_gold(tables)
+    wh.replace("gold", built)
     return spark.createDataFrame(rows, "table_name STRING, rows BIGINT, reconciled BOOLEAN")
 
 
 # --- whole runs ----------------------------------------------------------------------------
 
 def full_refresh(spark: SparkSession, src: Sources, wh: Warehouse) -> DataFrame:
-    """Rebuild from scratch in a new warehouse: layers, bronze at the latest load, every load
-    replayed into silver. History and keys start over."""
-    wh.create_layers()
-    replay_silver(spark, src, wh)
-    load_bronze(spark, src, wh)
+    """Rebuild from scratch: every load replayed into new silver tables, bronze at the latest load.
+
+    History and keys start over. Readers keep the old silver tables until the new ones are complete."""
+    with writer_lease(spark, wh.root):
+        copy = wh.rewriting(SILVER_TABLES)
+        replay_silver(spark, src, copy)
+        wh.publish(copy.unpublished)
+        load_bronze(spark, src, wh)
     return silver_table_counts(spark, wh)
 
 
+def tables_by_name(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Name every table of the warehouse in Spark's catalog, as ``layer.table``, and query each by its name."""
+    counts = []
+    for layer, tables in (("bronze", SOURCE_TABLES), ("silver", SILVER_TABLES), ("gold", gold.GOLD_TABLE_NAMES)):
+        wh.register_tables(layer, tables)
+        for t in tables:
+            named = spark.table(f"{layer}.{t}")
+            counts.append((layer, t, named.columns, named.count()))
+    return spark.createDataFrame(counts, "layer STRING, table_name STRING, column_names ARRAY<STRING>, rows BIGINT")
+
+
 def next_load_date(src: Sources, wh: Warehouse) -> dt.date | None:
-    # A load that stopped half way is missing from some tables and comes up again.
-    applied = [set(wh.applied_loads(t)) for t in SILVER_TABLES]
-    pending = [d for d in load_dates(src) if any(d not in loads for loads in applied)]
-    return pending[0] if pending else None
+    """The earliest load that some silver table lacks although its extract has rows of it."""
+    pending = {d for t in SILVER_TABLES for d in set(src.load_dates(SILVER_SOURCE[t])) - set(wh.applied_loads(t))}
+    return min(pending, default=None)
 
 
 def incremental_run(spark: SparkSession, src: Sources, wh: Warehouse, load_date: dt.date | None = None) -> DataFrame:
     """The scheduled run: bronze for the next load date, that load into silver, gold rebuilt.
 
-    A load date silver already holds changes nothing; the report then shows the tables
-    as they are.
+    A load date silver already holds changes nothing, and a rejected load leaves silver and gold as
+    they are. The report shows every table as it is after the run.
     """
     d = load_date or next_load_date(src, wh)
-    rows = []
-    pending = d is not None and any(d not in wh.applied_loads(t) for t in tables_with_rows(src, d))
-    if pending:
-        bronze = load_bronze(spark, src, wh, d)
-        raw = {t: wh.read_bronze(t) for t in SOURCE_TABLES}
-        try:
-            apply_silver_load(wh, raw, d, tables_with_rows(src, d))
-        except LoadRejected as exc:
-            record_rejection(spark, wh, exc)
-            pending = False
-    if pending:
-        rows += [("bronze", r["table_name"], int(r["rows_loaded"])) for r in bronze.collect()]
-        for r in silver_table_counts(spark, wh).collect():
-            rows.append(("silver", r["table_name"], int(r["total_rows"])))
-        g = gold_refresh(spark, wh, src.crm_sales_details.filter(F.col("_load_date") <= F.lit(d)))
-        rows += [("gold", r["table_name"], int(r["rows"])) for r in g.collect()]
-        wh.append_audit(
-            spark.createDataFrame([(d, dt.datetime.now())], "load_date DATE, finished_at TIMESTAMP"), "runs"
-        )
-    else:
-        for t in SOURCE_TABLES:
-            rows.append(("bronze", t, int(wh.read_bronze(t).count())))
-        for r in silver_table_counts(spark, wh).collect():
-            rows.append(("silver", r["table_name"], int(r["total_rows"])))
-        for t in gold.GOLD_TABLE_NAMES:
-            g = wh.read_gold(t)
-            rows.append(("gold", t, int(g.count()) if g is not None else 0))
+    tables = tables_with_rows(src, d) if d else []
+    if any(d not in wh.applied_loads(t) for t in tables):
+        with writer_lease(spark, wh.root):
+            load_bronze(spark, src, wh, d)
+            try:
+                apply_silver_load(wh, {t: wh.read_bronze(t) for t in SOURCE_TABLES}, d, tables)
+                gold_refresh(spark, wh, WarehouseSilver(wh), src.crm_sales_details.filter(F.col("_load_date") <= F.lit(d)))
+            except LoadRejected as exc:
+                record_rejection(spark, wh, exc)
+            wh.append_audit(spark.createDataFrame([(d, dt.datetime.now())], "load_date DATE, finished_at TIMESTAMP"), "runs")
+    rows = [("bronze", t, wh.read_bronze(t).count()) for t in SOURCE_TABLES]
+    rows += [("silver", t, wh.read_silver(t).count()) for t in SILVER_TABLES]
+    rows += [("gold", t, df.count() if (df := wh.read_gold(t)) is not None else 0) for t in gold.GOLD_TABLE_NAMES]
     return spark.createDataFrame(rows, "layer STRING, table_name STRING, rows_after BIGINT")
 
 
 def resume_after_stop(spark: SparkSession, src: Sources, wh: Warehouse) -> DataFrame:
     """Rerun the latest load: tables already holding it are skipped, the others are written.
 
-    Append tables replace that load's partition, so nothing is duplicated.
+    Append tables replace that load's partition, so nothing is duplicated. After a rejected load
+    there is nothing to resume.
     """
     d = load_dates(src)[-1]
-    try:
-        apply_silver_load(wh, source_rows_for(src, d), d, tables_with_rows(src, d))
-    except LoadRejected as exc:
-        record_rejection(spark, wh, exc)
+    if next_load_date(src, wh) == d:
+        with writer_lease(spark, wh.root):
+            try:
+                apply_silver_load(wh, source_rows_for(src, d), d, tables_with_rows(src, d))
+            except LoadRejected as exc:
+                record_rejection(spark, wh, exc)
     return silver_table_counts(spark, wh)
 
 
-# --- silver: every load at once ------------------------------------------------------------
-
-# Columns that spread one load over many partitions when keys are ordered by load.
-_KEY_ORDER = {
-    "customer": ["valid_from", "customer_id"],
-    "customer_location": ["valid_from", "customer_id"],
-    "products": ["source_load_date", "product_id"],
-    "sales": ["source_load_date", "sales_id"],
-    "customer_details": ["source_load_date", "customer_id"],
-    "category": ["source_load_date", "category_id"],
-}
-
-
-def build_silver_table(src: Sources, table: str) -> DataFrame:
-    """One silver table over every load of its extract, without surrogate keys."""
-    raw = src.table(SILVER_SOURCE[table])
-    if table == "customer":
-        return silver.customer_history(raw)
-    if table == "customer_location":
-        return silver.location_history(raw)
-    if table == "products":
-        return silver.product_rows(raw)
-    if table == "sales":
-        return silver.sales_one_line_per_order(raw)
-    if table == "customer_details":
-        return silver.customer_detail_rows(raw)
-    return silver.category_rows(raw)
-
-
-def stage_silver_backfill(src: Sources, table: str) -> DataFrame:
-    """Build and key one silver table over all loads; keys grow with the load date."""
-    sk = SURROGATE_KEYS[table]
-    built = build_silver_table(src, table)
-    return assign_surrogate_keys(built, sk, 1, order_by=_KEY_ORDER[table]).select(*SILVER[table].names)
-
-
-def backfill_report(table: str, staged: DataFrame, source_dates: list[dt.date]) -> list[tuple]:
-    """Per load date of the source: rows it inserted and versions it closed, plus the max key."""
-    sk = SURROGATE_KEYS[table]
-    if table in HISTORY_TABLES:
-        ins = {r[0]: (r[1], r[2]) for r in staged.groupBy("valid_from").agg(F.count("*"), F.max(sk)).collect()}
-        clo = {r[0]: r[1] for r in staged.filter(~F.col("is_current")).groupBy("valid_to").count().collect()}
-    else:
-        ins = {r[0]: (r[1], r[2]) for r in staged.groupBy("source_load_date").agg(F.count("*"), F.max(sk)).collect()}
-        clo = {}
-    out, running_max = [], 0
-    for d in source_dates:
-        n, m = ins.get(d, (0, None))
-        running_max = max(running_max, int(m or 0))
-        out.append((table, d, int(n), int(clo.get(d, 0)), running_max))
-    return out
-
-
-def backfill_silver(spark: SparkSession, src: Sources, wh: Warehouse, tables: Iterable[str] = SILVER_TABLES) -> list[tuple]:
-    """Replay every load into empty silver tables at once: one job per table instead of one per load.
-
-    All tables are staged (and so checked) before any is written. Returns audit rows.
-    """
-    tables = list(tables)
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        staged = dict(zip(tables, pool.map(lambda t: stage_silver_backfill(src, t), tables)))
-    for t in tables:
-        if t in HISTORY_TABLES:
-            validate_stage(t, {"current": staged[t].filter(F.col("is_current"))})
-        else:
-            validate_stage(t, {"rows": staged[t]})
-    def write(t: str) -> list[tuple]:
-        dates = load_dates(src, [SILVER_SOURCE[t]])
-        rows = backfill_report(t, staged[t], dates)
-        if t in HISTORY_TABLES:
-            df = staged[t]
-            wh.write_history_load(df.filter(F.col("is_current")), df.filter(~F.col("is_current")), t, dates[-1])
-        else:
-            wh.write_append_partition(staged[t], t)
-        return rows
-
-    # Tables go to separate folders, so they are written concurrently; the load log is
-    # appended afterwards, one table at a time, and only for tables fully written.
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        written = dict(zip(tables, pool.map(write, tables)))
-    report = []
-    for t in tables:
-        wh.log_silver(written[t])
-        report.extend(r[:4] for r in written[t])
-    return report
-
-
-def replay_silver(spark: SparkSession, src: Sources, wh: Warehouse) -> DataFrame:
-    """Apply every load to silver: at once into an empty warehouse, else load by load.
-
-    If the one-pass replay finds a bad load, fall back to load-by-load application,
-    which writes the loads before the bad one and then stops with its error.
-    """
-    if any(wh.applied_loads(t) for t in SILVER_TABLES):
-        return load_silver(spark, src, wh)
-    try:
-        report = backfill_silver(spark, src, wh)
-    except Exception:
-        return load_silver(spark, src, wh)
-    return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
-
-
 # --- reference SQL (DuckDB) ----------------------------------------------------------------
 # Row counts the runs must report, stated over views named after the extracts.
 
@@ -479,10 +525,18 @@ LOAD_BRONZE_SQL = f"WITH d AS (SELECT max(_load_date) AS d FROM ({_ALL_DATES}))\
     for t in SOURCE_TABLES
 )
 
+# The first load that breaks a rule; silver holds only what came before it.
+_STOP = f"""stop AS (SELECT coalesce(min(d), DATE '9999-12-31') AS d FROM (
+  SELECT valid_from AS d FROM customer_hist WHERE customer_key IS NULL
+  UNION ALL SELECT source_load_date FROM product_rows WHERE product_id IS NULL OR length(rtrim(product_number)) > 30
+  UNION ALL SELECT source_load_date FROM details_rows WHERE customer_id IS NULL
+  UNION ALL SELECT _load_date FROM erp_loc_a101 WHERE cid IS NOT NULL AND NOT regexp_full_match(substr(cid, 7), '[0-9]+')
+  UNION ALL SELECT source_load_date FROM category_rows WHERE length(rtrim(category_id)) > 30))"""
+
 _PER_LOAD = """
 SELECT '{table}' AS table_name, l._load_date AS source_load_date,
-       (SELECT count(*) FROM {rows} r WHERE r.{date} = l._load_date) AS rows_inserted,
-       {closed} AS rows_closed
+       CASE WHEN l._load_date < (SELECT d FROM stop) THEN (SELECT count(*) FROM {rows} r WHERE r.{date} = l._load_date) ELSE 0 END AS rows_inserted,
+       CASE WHEN l._load_date < (SELECT d FROM stop) THEN {closed} ELSE 0 END AS rows_closed
 FROM (SELECT DISTINCT _load_date FROM {source}) l"""
 
 
@@ -505,7 +559,8 @@ def _load_silver_sql() -> str:
     ctes = f"""WITH {STAR_SCHEMA_CTES},
 {sales_lines_cte('all_lines', 'crm_sales_details')},
 silver_sales AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sales_id, source_load_date) AS rn
-                                FROM all_lines) WHERE rn = 1)"""
+                                FROM all_lines) WHERE rn = 1),
+{_STOP}"""
     return ctes + "\n" + "\nUNION ALL\n".join(parts)
 
 
@@ -515,14 +570,16 @@ def _table_counts_sql() -> str:
     ctes = f"""WITH {STAR_SCHEMA_CTES},
 {sales_lines_cte('all_lines', 'crm_sales_details')},
 silver_sales AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sales_id, source_load_date) AS rn
-                                FROM all_lines) WHERE rn = 1)"""
+                                FROM all_lines) WHERE rn = 1),
+{_STOP}"""
     rows = [
-        "SELECT 'customer' AS table_name, count(*) AS total_rows, count(*) FILTER (WHERE is_current) AS current_rows FROM customer_hist",
-        "SELECT 'products', count(*), CAST(NULL AS BIGINT) FROM product_rows",
-        "SELECT 'sales', count(*), CAST(NULL AS BIGINT) FROM silver_sales",
-        "SELECT 'customer_details', count(*), CAST(NULL AS BIGINT) FROM details_rows",
-        "SELECT 'customer_location', count(*), count(*) FILTER (WHERE is_current) FROM location_hist",
-        "SELECT 'category', count(*), CAST(NULL AS BIGINT) FROM category_rows",
+        "SELECT 'customer' AS table_name, count(*) AS total_rows, count(*) FILTER (WHERE valid_to >= stop.d) AS current_rows "
+        "FROM customer_hist, stop WHERE valid_from < stop.d",
+        "SELECT 'products', count(*), CAST(NULL AS BIGINT) FROM product_rows, stop WHERE source_load_date < stop.d",
+        "SELECT 'sales', count(*), CAST(NULL AS BIGINT) FROM silver_sales, stop WHERE source_load_date < stop.d",
+        "SELECT 'customer_details', count(*), CAST(NULL AS BIGINT) FROM details_rows, stop WHERE source_load_date < stop.d",
+        "SELECT 'customer_location', count(*), count(*) FILTER (WHERE valid_to >= stop.d) FROM location_hist, stop WHERE valid_from < stop.d",
+        "SELECT 'category', count(*), CAST(NULL AS BIGINT) FROM category_rows, stop WHERE source_load_date < stop.d",
     ]
     return ctes + "\n" + "\nUNION ALL\n".join(rows)
 

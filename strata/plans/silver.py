@@ -5,15 +5,19 @@ silver table receives from them; the ``*_history``/``*_rows`` builders apply eve
 load at once. Loads are independent for the four append tables, so all loads are
 cleaned in one job partitioned by load date; the two history tables use
 ``scd2_build``. Surrogate keys are added by the writer.
+
+Builders clean rows and never judge them. ``broken_loads`` tells which loads break a rule of a
+silver table; the warehouse runs keep those out of it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import (
-    conform_id,
     int_to_date,
     marital_status,
     product_line,
@@ -24,10 +28,11 @@ from strata.functions import (
     standardize_gender,
     trim_spaces,
 )
+from strata.functions.dates import bad_sales_date
 from strata.functions.keys import ERP_DETAIL_ID_START, ERP_LOCATION_ID_START, parsed_id
 from strata.operators.dedup import drop_null_keys, keep_open_records, pick_one
 from strata.operators.history import scd2_build
-from strata.operators.quality import fail_unless, length_over
+from strata.operators.quality import length_over
 from strata.schemas import KEY_LIMIT, MONEY
 
 CUSTOMER_TRACKED = ["first_name", "last_name", "marital_status"]
@@ -55,60 +60,39 @@ def customer_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def guard_customer_versions(versions: DataFrame) -> DataFrame:
-    """A new customer version must carry a customer key."""
-    return versions.withColumn(
-        "customer_key",
-        fail_unless(F.col("customer_key").isNotNull(), F.col("customer_key"),
-                    "customer version without customer_key", "string"),
-    )
-
-
-def customer_history(raw: DataFrame, strict: bool = True) -> DataFrame:
-    """Type 2 history of CRM customers over every load, without surrogate keys.
-
-    ``strict`` fails the job on a version without a customer key, as a silver write
-    must; reports built straight from the extracts pass ``strict=False``.
-    """
-    rows = customer_rows(raw).drop("cst_create_date")
-    hist = scd2_build(rows, ["customer_id"], CUSTOMER_TRACKED)
-    return guard_customer_versions(hist) if strict else hist
+def customer_history(raw: DataFrame) -> DataFrame:
+    """Type 2 history of CRM customers over every load, without surrogate keys."""
+    return scd2_build(customer_rows(raw).drop("cst_create_date"), ["customer_id"], CUSTOMER_TRACKED)
 
 
 # --- customer locations ----------------------------------------------------------------
 
-def location_rows(raw: DataFrame, strict: bool = True) -> DataFrame:
+def location_rows(raw: DataFrame) -> DataFrame:
     """One cleaned row per conformed customer id and load: both spellings of an id merge.
 
-    ``strict`` fails on an id that is not digits; otherwise such rows are left out.
+    Rows whose id is not digits are left out.
     """
-    cid = conform_id("cid", ERP_LOCATION_ID_START, "location id") if strict else parsed_id("cid", ERP_LOCATION_ID_START)
-    rows = drop_null_keys(raw, ["cid"]).withColumn("customer_id", cid).filter(F.col("customer_id").isNotNull())
+    rows = raw.withColumn("customer_id", parsed_id("cid", ERP_LOCATION_ID_START)).filter(F.col("customer_id").isNotNull())
     rows = pick_one(rows, ["customer_id", "_load_date"])
     return rows.select("customer_id", standardize_country("cntry").alias("country"), "_load_date")
 
 
-def location_history(raw: DataFrame, strict: bool = True) -> DataFrame:
-    return scd2_build(location_rows(raw, strict), ["customer_id"], LOCATION_TRACKED)
+def location_history(raw: DataFrame) -> DataFrame:
+    """Type 2 history of customer countries over every load, without surrogate keys."""
+    return scd2_build(location_rows(raw), ["customer_id"], LOCATION_TRACKED)
 
 
 # --- products --------------------------------------------------------------------------
 
-def product_rows(raw: DataFrame, strict: bool = True) -> DataFrame:
+def product_rows(raw: DataFrame) -> DataFrame:
     """Open product versions, one per product id and load, split and decoded.
 
     Open rows are filtered before deduplicating; swapping the two changes the result.
-    ``strict`` fails the job on a NULL product id or an over-long product number.
     """
     rows = pick_one(keep_open_records(raw, "prd_end_dt"), ["prd_id", "_load_date"])
-    pid, number = F.col("prd_id"), F.col("prd_key")
-    if strict:
-        pid = fail_unless(pid.isNotNull(), pid, "open product version without prd_id", "bigint")
-        number = fail_unless(~length_over("prd_key", KEY_LIMIT) | number.isNull(), number,
-                             "product number longer than 30 characters", "string")
     return rows.select(
-        pid.alias("product_id"),
-        number.alias("product_number"),
+        F.col("prd_id").alias("product_id"),
+        F.col("prd_key").alias("product_number"),
         split_key_category("prd_key").alias("product_category"),
         split_key_sales("prd_key").alias("product_sales_key"),
         F.col("prd_nm").alias("product_name"),
@@ -118,11 +102,26 @@ def product_rows(raw: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
+def product_cost_history(raw: DataFrame) -> DataFrame:
+    """Type 2 history of cost and line per product sales key, over every load.
+
+    Of a key's open rows in one load the latest started counts, then the dearest, then the first line.
+    """
+    rows = keep_open_records(raw, "prd_end_dt").filter(F.col("prd_key").isNotNull()).select(
+        split_key_sales("prd_key").alias("product_sales_key"), F.coalesce(F.col("prd_cost"), F.lit(0)).cast(MONEY).alias("product_cost"),
+        product_line("prd_line").alias("product_line"), "prd_start_dt", "_load_date")
+    rows = pick_one(rows, ["product_sales_key", "_load_date"],
+                    [F.col("prd_start_dt").desc_nulls_last(), F.col("product_cost").desc(), F.col("product_line")]).drop("prd_start_dt")
+    return scd2_build(rows, ["product_sales_key"], ["product_cost", "product_line"]).drop("source_load_date")
+
+
 # --- sales -----------------------------------------------------------------------------
 
 def sales_lines(raw: DataFrame) -> DataFrame:
     """Every sales line cleaned: dates parsed, order date repaired, price defaulted.
 
+    A date that is neither real nor repaired fails the job.
+
     The ship date is computed in its own projection and referenced by the order-date
     repair, so the parse is generated once; inlined twice, the generated method grows
     too large for the JVM to compile and the stage runs several times slower.
@@ -149,34 +148,28 @@ def sales_lines(raw: DataFrame) -> DataFrame:
 def sales_one_line_per_order(raw: DataFrame) -> DataFrame:
     """One cleaned line per order number and load (NULL order numbers form one group).
 
-    Every line is cleaned first, so an invalid date anywhere in the load fails it.
+    Lines with a date that is not real are left out; ``broken_loads`` names their loads.
     """
-    return pick_one(sales_lines(raw), ["sales_id", "source_load_date"])
+    real = raw.filter(~bad_sales_date("sls_order_dt", "sls_ship_dt", "sls_due_dt"))
+    return pick_one(sales_lines(real), ["sales_id", "source_load_date"])
 
 
 # --- ERP customer details and categories -----------------------------------------------
 
-def customer_detail_rows(raw: DataFrame, strict: bool = True) -> DataFrame:
-    """Every ERP detail row with the id conformed to the CRM id and gender standardized.
-
-    ``strict`` fails the job on a NULL or non-numeric id; otherwise its id is NULL.
-    """
-    cid = conform_id("cid", ERP_DETAIL_ID_START, "customer detail id") if strict else parsed_id("cid", ERP_DETAIL_ID_START)
+def customer_detail_rows(raw: DataFrame) -> DataFrame:
+    """Every ERP detail row with the id conformed to the CRM id (NULL if it has no digits) and gender standardized."""
     return raw.select(
-        cid.alias("customer_id"),
+        parsed_id("cid", ERP_DETAIL_ID_START).alias("customer_id"),
         F.col("bdate").alias("birth_date"),
         standardize_gender("gen").alias("gender"),
         F.col("_load_date").alias("source_load_date"),
     )
 
 
-def category_rows(raw: DataFrame, strict: bool = True) -> DataFrame:
+def category_rows(raw: DataFrame) -> DataFrame:
     """Every ERP category row under silver names, values untouched."""
-    cid = F.col("id")
-    if strict:
-        cid = fail_unless(~length_over("id", KEY_LIMIT) | cid.isNull(), cid, "category id longer than 30 characters", "string")
     return raw.select(
-        cid.alias("category_id"),
+        F.col("id").alias("category_id"),
         F.col("cat").alias("category_name"),
         F.col("subcat").alias("sub_category"),
         F.col("maintenance").alias("maintenance_required"),
@@ -184,6 +177,35 @@ def category_rows(raw: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
+# --- rules -----------------------------------------------------------------------------
+
+def broken_loads(table: str, raw: DataFrame, rows: DataFrame) -> dict[dt.date, str]:
+    """The loads that silver table ``table`` must not take, each with the rule it breaks.
+
+    ``raw`` holds the extract's rows and ``rows`` the silver rows built from them. Only the columns
+    that a rule is about are read.
+    """
+    load = "source_load_date"
+    if table == "customer":
+        load, rules = "valid_from", {"customer version without customer_key": F.col("customer_key").isNull()}
+    elif table == "customer_location":
+        rows, load = raw, "_load_date"
+        rules = {"location id without a number": F.col("cid").isNotNull() & parsed_id("cid", ERP_LOCATION_ID_START).isNull()}
+    elif table == "products":
+        rules = {"open product version without product id": F.col("product_id").isNull(),
+                 f"product number longer than {KEY_LIMIT} characters": length_over("product_number", KEY_LIMIT)}
+    elif table == "sales":
+        rows, load = raw, "_load_date"
+        rules = {"sales date that is not real": bad_sales_date("sls_order_dt", "sls_ship_dt", "sls_due_dt")}
+    elif table == "customer_details":
+        rules = {"customer detail without a customer id": F.col("customer_id").isNull()}
+    else:
+        rules = {f"category id longer than {KEY_LIMIT} characters": length_over("category_id", KEY_LIMIT)}
+    broken = F.coalesce(*(F.when(rule, F.lit(name)) for name, rule in rules.items()))
+    found = rows.select(F.col(load).alias("load"), broken.alias("rule")).where("rule IS NOT NULL")
+    return {r["load"]: r["rule"] for r in found.groupBy("load").agg(F.min("rule").alias("rule")).collect()}
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------------------
 # Independent formulations of the silver tables for tests, over views named after the
 # extracts. History is written with LAG over all loads (a version opens where the
@@ -316,6 +338,16 @@ def sales_lines_cte(name: str, source: str) -> str:
 
 SILVER_CUSTOMER_SQL = f"WITH {CUSTOMER_HISTORY_CTE} SELECT * FROM customer_hist"
 SILVER_CUSTOMER_LOCATION_SQL = f"WITH {LOCATION_HISTORY_CTE} SELECT * FROM location_hist"
+SILVER_PRODUCTS_HISTORY_SQL = f"""WITH picked AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key, _load_date
+      ORDER BY prd_start_dt DESC NULLS LAST, cost DESC, line) AS rn FROM (
+    SELECT substr(prd_key, 7) AS key, CAST(coalesce(prd_cost, 0) AS DECIMAL(18,4)) AS cost, {product_line_sql('prd_line')} AS line,
+           prd_start_dt, _load_date FROM crm_prd_info WHERE prd_end_dt IS NULL AND prd_key IS NOT NULL)) WHERE rn = 1),
+flagged AS (SELECT *, lag(cost) OVER w AS cost_before, lag(line) OVER w AS line_before FROM picked WINDOW w AS (PARTITION BY key ORDER BY _load_date)),
+opened AS (SELECT *, lead(_load_date) OVER (PARTITION BY key ORDER BY _load_date) AS until FROM flagged
+           WHERE cost IS DISTINCT FROM cost_before OR line IS DISTINCT FROM line_before)
+SELECT key AS product_sales_key, cost AS product_cost, line AS product_line, _load_date AS valid_from,
+       coalesce(until, DATE '9999-12-31') AS valid_to, until IS NULL AS is_current FROM opened"""
 SILVER_PRODUCTS_SQL = f"WITH {PRODUCT_ROWS_CTE} SELECT * FROM product_rows"
 SILVER_SALES_LINES_SQL = f"WITH {sales_lines_cte('sales_lines', 'crm_sales_details')} SELECT * FROM sales_lines"
 SILVER_SALES_SQL = f"""WITH {sales_lines_cte('sales_lines', 'crm_sales_details')}

@@ -27,8 +27,8 @@ LINE_GRAMMAR = rf"^(?:{_WHOLE_FIELD})(?:,(?:{_WHOLE_FIELD}))*+\z"
 FIELD_AND_COMMA = f"({_WHOLE_FIELD}),"
 
 DIGITS = r"^[0-9]+\z"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DECIMAL_18_4 = r"^-?[0-9]+(\.[0-9]{1,4})?$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DECIMAL_18_4 = r"^-?[0-9]+(\.[0-9]{1,4})?\z"
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.schemas import BRONZE, EXTRACT_LINES
@@ -33,14 +33,14 @@ def read_extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 class Sources:
     """Lazy access to every source extract of one folder.
 
-    ``before`` gives a view holding only the loads delivered before a date, as the
-    extracts stood at that point.
+    ``before`` and ``without`` give views that hold only some of the loads, as the extracts
+    stood at an earlier point or would stand had a load been missed.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, before=None):
+    def __init__(self, spark: SparkSession, source_dir: str, loads: Column | None = None):
         self.spark = spark
         self.source_dir = source_dir
-        self.cutoff = before
+        self.loads = loads
         self._dates: dict[str, list] = {}
 
     def __getattr__(self, table: str) -> DataFrame:
@@ -50,9 +50,7 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         df = read_source(self.spark, self.source_dir, name)
-        if self.cutoff is not None:
-            df = df.filter(F.col("_load_date") < F.lit(self.cutoff))
-        return df
+        return df if self.loads is None else df.filter(self.loads)
 
     def load_dates(self, name: str) -> list:
         """Distinct load dates of one extract, ascending; one value per load, read once."""
@@ -62,7 +60,10 @@ class Sources:
         return self._dates[name]
 
     def before(self, date) -> "Sources":
-        return Sources(self.spark, self.source_dir, date)
+        return Sources(self.spark, self.source_dir, F.col("_load_date") < F.lit(date))
+
+    def without(self, date) -> "Sources":
+        return Sources(self.spark, self.source_dir, F.col("_load_date") != F.lit(date))
 
     def extract_lines(self) -> DataFrame:
         return read_extract_lines(self.spark, self.source_dir)

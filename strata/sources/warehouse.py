@@ -1,52 +1,53 @@
 """Warehouse storage: Parquet tables in bronze, silver, gold and audit folders under one root.
 
-* Bronze tables are replaced whole by each load.
+* A table's rows lie in a folder of their own. Which folder counts is published: one
+  appended row can switch any number of tables at once, so readers see all of them
+  before or all of them after. Bronze and gold tables get new folders with every load;
+  silver tables only when they are rebuilt or corrected.
 * Silver append tables are partitioned by ``source_load_date``; writing a load replaces
   only that load's partition, so rerunning a load never duplicates it.
 * Silver history tables keep closed versions in an append-only folder partitioned by
   the load that closed them (``valid_to``), and current versions as one snapshot per
   applied load (``as_of``). A load reads and rewrites only current versions.
-* Gold tables are written as a set under a run folder and published together by
-  appending one row to the gold publication log.
 * Audit tables are append-only logs; the silver log also records which load each
   table has applied, so a stopped run can resume.
+
+Superseded folders stay for readers that still use them; ``superseded_folders`` lists them
+for whoever cleans up the storage.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.schemas import BRONZE, GOLD_TABLES, HISTORY_TABLES, SILVER
+from strata.schemas import BRONZE, HISTORY_TABLES, SILVER
 from strata.session import state_root, source_tag
 
-SILVER_LOG = T.StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": "table_name", "type": "string", "nullable": False, "metadata": {}},
-            {"name": "source_load_date", "type": "date", "nullable": False, "metadata": {}},
-            {"name": "rows_inserted", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "rows_closed", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "max_sk", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "applied_at", "type": "timestamp", "nullable": True, "metadata": {}},
-        ],
-    }
-)
+SILVER_LOG = ("table_name STRING, source_load_date DATE, rows_inserted BIGINT, rows_closed BIGINT, max_sk BIGINT, "
+              "applied_at TIMESTAMP, folder STRING")
+PUBLICATIONS = "version BIGINT, published_at TIMESTAMP, folders MAP<STRING, STRING>"
+LAYERS = ("bronze", "silver", "gold")
 
 
 class Warehouse:
-    """Path-addressed Parquet tables of one warehouse."""
+    """Parquet tables of one warehouse, addressed by layer and name.
+
+    An object keeps what it has read of the logs; make a new one to see what other runs have published.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log_rows: list | None = None
+        self.unpublished: dict[str, str] = {}  # folders of tables that are being rewritten
+        self._forget()
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, name: str = "warehouse") -> "Warehouse":
@@ -60,10 +61,14 @@ class Warehouse:
 
     # -- generic -------------------------------------------------------------------------
 
+    def _forget(self) -> None:
+        self._log_rows: list | None = None
+        self._publications: list | None = None
+
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def _read(self, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    def _read(self, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
         try:
             reader = self.spark.read
             if schema is not None:
@@ -74,66 +79,130 @@ class Warehouse:
                 return None
             raise
 
-    def _empty(self, schema: T.StructType) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
+    def _append(self, rows: list[tuple], schema: str, name: str) -> None:
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(self.path("audit", name))
+
+    # -- published folders ---------------------------------------------------------------
+
+    def publications(self) -> list:
+        """The publication log, oldest first: one small row per publication."""
+        if self._publications is None:
+            log = self._read(self.path("audit", "publications"), PUBLICATIONS)
+            self._publications = sorted(log.collect(), key=lambda r: r["version"]) if log is not None else []
+        return self._publications
+
+    def published(self) -> dict[str, str]:
+        """The folder of each published table, by 'layer.table'."""
+        return {name: folder for p in self.publications() for name, folder in p["folders"].items()}
+
+    def folder(self, layer: str, table: str) -> str:
+        name = f"{layer}.{table}"
+        return self.unpublished.get(name) or self.published().get(name) or f"{self.path(layer, table)}/first"
+
+    def new_folder(self, layer: str, table: str) -> str:
+        return f"{self.path(layer, table)}/{uuid.uuid4().hex[:12]}"
+
+    def publish(self, folders: dict[str, str]) -> None:
+        """Switch the tables named 'layer.table' to their new folders, all at once."""
+        version = max((p["version"] for p in self.publications()), default=0) + 1
+        self._append([(version, dt.datetime.now(), folders)], PUBLICATIONS, "publications")
+        self._forget()
+
+    def replace(self, layer: str, tables: dict[str, DataFrame]) -> None:
+        """Write whole tables next to each other, then publish them together."""
+        folders = {f"{layer}.{t}": self.new_folder(layer, t) for t in tables}
+        # The writes are independent Spark jobs; submitting them together keeps executors busy.
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            list(pool.map(lambda t: tables[t].write.parquet(folders[f"{layer}.{t}"]), tables))
+        self.publish(folders)
+
+    def rewriting(self, tables: list[str]) -> "Warehouse":
+        """This warehouse with new, empty folders for some silver tables.
+
+        Readers keep the old ones until ``publish(copy.unpublished)``."""
+        copy = Warehouse(self.spark, self.root)
+        copy.unpublished = {f"silver.{t}": self.new_folder("silver", t) for t in tables}
+        return copy
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that were published and have been replaced since."""
+        current = set(self.published().values())
+        return sorted({folder for p in self.publications() for folder in p["folders"].values()} - current)
+
+    def _parts(self, layer: str, table: str) -> list[tuple[str, str]]:
+        """The folders that hold a table's rows, each with the condition for those that count."""
+        folder = self.folder(layer, table)
+        if layer != "silver":
+            return [(folder, "TRUE")]
+        loads = self.applied_loads(table)
+        if not loads:
+            return []
+        if table in HISTORY_TABLES:
+            as_of = loads[-1].isoformat()
+            return [(f"{folder}/current/as_of={as_of}", "TRUE"), (f"{folder}/closed", f"valid_to <= DATE '{as_of}'")]
+        # Only loads recorded as applied count; a partition left by a stopped run is ignored.
+        return [(folder, f"source_load_date IN ({', '.join(f'''DATE '{d.isoformat()}' ''' for d in loads)})")]
 
-    def create_layers(self) -> None:
-        """Create the layer folders by writing an empty marker table in each (idempotent)."""
-        marker = T.StructType([T.StructField("layer", T.StringType())])
-        for layer in ("bronze", "silver", "gold", "audit"):
-            self.spark.createDataFrame([(layer,)], marker).coalesce(1).write.mode("overwrite").parquet(
-                f"{self.root}/{layer}/_layer"
-            )
+    def read(self, layer: str, table: str) -> DataFrame | None:
+        """A table as published; None for a gold table that never was."""
+        schema = {"bronze": BRONZE, "silver": SILVER}.get(layer, {}).get(table)
+        found = [df.where(condition) for folder, condition in self._parts(layer, table)
+                 if (df := self._read(folder, schema)) is not None]
+        if schema is None:
+            return found[0] if found else None
+        found = [df.select(*schema.names) for df in found]
+        return functools.reduce(DataFrame.unionByName, found) if found else self.spark.createDataFrame([], schema)
 
-    # -- bronze --------------------------------------------------------------------------
+    def register_tables(self, layer: str, tables: list[str]) -> None:
+        """Make tables readable in SQL as ``layer.table``.
 
-    def read_bronze(self, table: str) -> DataFrame:
-        df = self._read(self.path("bronze", table), BRONZE[table])
-        return df if df is not None else self._empty(BRONZE[table])
+        The names lead to what is published now; register again after the next publication."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        for table in tables:
+            fields = self.read(layer, table).schema.fields
+
+            def columns(value: str) -> str:
+                return ", ".join(f"CAST({value.format(f.name)} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
 
-    def write_bronze(self, df: DataFrame, table: str) -> None:
-        df.write.mode("overwrite").parquet(self.path("bronze", table))
+            parts = [f"SELECT {columns('`{}`')} FROM parquet.`{folder}` WHERE {condition}"
+                     for folder, condition in self._parts(layer, table) if self._read(folder) is not None]
+            rows = " UNION ALL ".join(parts) or f"SELECT {columns('NULL')} WHERE FALSE"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {rows}")
 
-    # -- silver --------------------------------------------------------------------------
+    # -- bronze and silver ---------------------------------------------------------------
+
+    def read_bronze(self, table: str) -> DataFrame:
+        return self.read("bronze", table)
+
+    def read_silver(self, table: str) -> DataFrame:
+        return self.read("silver", table)
 
     def silver_log(self) -> DataFrame:
         df = self._read(self.path("audit", "silver_loads"), SILVER_LOG)
-        return df if df is not None else self._empty(SILVER_LOG)
+        return df if df is not None else self.spark.createDataFrame([], SILVER_LOG)
 
-    def _log(self) -> list:
-        """The silver load log (one small row per table and load), read once and kept until the next entry."""
+    def _log(self, table: str) -> list:
+        """A table's part of the silver load log (one small row per load), read once and kept until the next entry."""
         if self._log_rows is None:
-            self._log_rows = self.silver_log().select("table_name", "source_load_date", "max_sk").collect()
-        return self._log_rows
+            self._log_rows = self.silver_log().select("table_name", "source_load_date", "max_sk", "folder").collect()
+        folder = self.folder("silver", table)
+        return [r for r in self._log_rows if r["table_name"] == table and r["folder"] == folder]
 
     def applied_loads(self, table: str) -> list[dt.date]:
-        return sorted({r["source_load_date"] for r in self._log() if r["table_name"] == table})
+        return sorted({r["source_load_date"] for r in self._log(table)})
 
     def last_applied(self, table: str) -> dt.date | None:
-        loads = self.applied_loads(table)
-        return loads[-1] if loads else None
+        return max(self.applied_loads(table), default=None)
 
     def max_sk(self, table: str) -> int:
-        return max([int(r["max_sk"] or 0) for r in self._log() if r["table_name"] == table] or [0])
+        return max((int(r["max_sk"] or 0) for r in self._log(table)), default=0)
 
     def log_silver(self, rows: list[tuple]) -> None:
-        now = dt.datetime.now()
-        data = [(t, d, ins, clo, sk, now) for (t, d, ins, clo, sk) in rows]
-        self.spark.createDataFrame(data, SILVER_LOG).coalesce(1).write.mode("append").parquet(
-            self.path("audit", "silver_loads")
-        )
-        self._log_rows = None
-
-    def read_silver(self, table: str) -> DataFrame:
-        schema = SILVER[table]
-        if table in HISTORY_TABLES:
-            return self._read_history(table, self.last_applied(table))
-        df = self._read(self.path("silver", table), schema)
-        applied = self.applied_loads(table)
-        if df is None or not applied:
-            return self._empty(schema)
-        # Only loads recorded as applied count; a partition left by a stopped run is ignored.
-        return df.filter(F.col("source_load_date").isin(applied)).select(*schema.names)
+        """Record loads as applied: (table_name, source_load_date, rows_inserted, rows_closed, max_sk)."""
+        if rows:
+            now = dt.datetime.now()
+            self._append([(*row, now, self.folder("silver", row[0])) for row in rows], SILVER_LOG, "silver_loads")
+            self._log_rows = None
 
     def write_append_partition(self, df: DataFrame, table: str) -> None:
         """Write the rows of one or more loads, replacing exactly those loads' partitions.
@@ -147,72 +216,31 @@ class Warehouse:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("source_load_date")
-            .parquet(self.path("silver", table))
+            .parquet(self.folder("silver", table))
         )
 
-    def _read_history(self, table: str, as_of: dt.date | None) -> DataFrame:
-        schema = SILVER[table]
-        if as_of is None:
-            return self._empty(schema)
-        current = self._read(f"{self.path('silver', table)}/current/as_of={as_of.isoformat()}", schema)
-        current = current if current is not None else self._empty(schema)
-        closed = self._read(f"{self.path('silver', table)}/closed", schema)
-        parts = [current.select(*schema.names)]
-        if closed is not None:
-            parts.append(closed.filter(F.col("valid_to") <= F.lit(as_of)).select(*schema.names))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def current_versions(self, table: str, as_of: dt.date | None) -> DataFrame:
-        schema = SILVER[table]
-        if as_of is None:
-            return self._empty(schema)
-        df = self._read(f"{self.path('silver', table)}/current/as_of={as_of.isoformat()}", schema)
-        return df if df is not None else self._empty(schema)
+    def current_versions(self, table: str) -> DataFrame:
+        """The current versions of a history after its last load, without reading closed ones."""
+        as_of, schema = self.last_applied(table), SILVER[table]
+        df = self._read(f"{self.folder('silver', table)}/current/as_of={as_of}", schema) if as_of else None
+        return df if df is not None else self.spark.createDataFrame([], schema)
 
     def write_history_load(self, current: DataFrame, closed: DataFrame, table: str, load_date: dt.date) -> None:
         """Store the versions a load closed and the current versions after it."""
-        names = SILVER[table].names
+        names, folder = SILVER[table].names, self.folder("silver", table)
         (
             closed.select(*names)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("valid_to")
-            .parquet(f"{self.path('silver', table)}/closed")
-        )
-        current.select(*names).write.mode("overwrite").parquet(
-            f"{self.path('silver', table)}/current/as_of={load_date.isoformat()}"
-        )
-
-    # -- gold ----------------------------------------------------------------------------
-
-    def publish_gold(self, tables: dict[str, DataFrame]) -> str:
-        """Write all gold tables under a new run folder, then publish them together."""
-        run_id = dt.datetime.now().strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self.path('gold', name)}/run={run_id}")
-        log = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("published_at", T.TimestampType())])
-        self.spark.createDataFrame([(run_id, dt.datetime.now())], log).coalesce(1).write.mode("append").parquet(
-            self.path("audit", "gold_publications")
+            .parquet(f"{folder}/closed")
         )
-        return run_id
+        current.select(*names).write.mode("overwrite").parquet(f"{folder}/current/as_of={load_date.isoformat()}")
 
-    def published_gold_run(self) -> str | None:
-        df = self._read(self.path("audit", "gold_publications"))
-        if df is None:
-            return None
-        row = df.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).select("run_id").first()
-        return row[0] if row else None
+    # -- gold and audit logs -------------------------------------------------------------
 
     def read_gold(self, table: str) -> DataFrame | None:
-        run = self.published_gold_run()
-        if run is None or table not in GOLD_TABLES:
-            return None
-        return self._read(f"{self.path('gold', table)}/run={run}")
-
-    # -- audit logs ----------------------------------------------------------------------
+        return self.read("gold", table) if f"gold.{table}" in self.published() else None
 
     def append_audit(self, df: DataFrame, name: str) -> None:
         df.coalesce(1).write.mode("append").parquet(self.path("audit", name))

@@ -201,7 +201,7 @@ def merge_customer_batch(wh: Warehouse, batch: DataFrame) -> None:
     try:
         for d in sorted(r[0] for r in batch.select("_load_date").distinct().collect()):
             rows = batch.filter(F.col("_load_date") == F.lit(d))
-            runs.apply_silver_load(wh, {"crm_cust_info": rows}, d, ["customer"])
+            runs.apply_silver_load(wh, {"crm_cust_info": rows}, d, ["customer"], enforce=False)
     finally:
         batch.unpersist()
 

@@ -2,11 +2,13 @@
 one-pass rebuild."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from strata.operators.asof import as_of_join
-from strata.operators.history import detect_changes, detect_new_keys, scd2_build, scd2_merge
+from strata.operators.history import (detect_changes, detect_new_keys, history_before, history_violations, insert_load, scd2_build,
+                                      scd2_merge, with_changes)
 from strata.plans import silver
 from strata.schemas import SILVER
 
@@ -32,6 +34,11 @@ def _batch(spark, load, values):
     return silver.customer_rows(raw).drop("cst_create_date", "_load_date")
 
 
+def _merged(history, batch, load):
+    merged = scd2_merge(history, batch, ["customer_id"], silver.CUSTOMER_TRACKED, load, "customer_sk")
+    return merged.filter("change <> 'closed'").drop("change"), merged.filter("change = 'closed'").drop("change")
+
+
 def _apply_all(spark):
     schema = SILVER["customer"]
     history = spark.createDataFrame([], schema)
@@ -40,7 +47,7 @@ def _apply_all(spark):
         if values is None:
             continue
         batch = _batch(spark, load, values)
-        current, closed = scd2_merge(history, batch, ["customer_id"], silver.CUSTOMER_TRACKED, load, "customer_sk")
+        current, closed = _merged(history, batch, load)
         current = current.withColumn("customer_sk", F.coalesce("customer_sk", F.lit(next_sk).cast("bigint")))
         next_sk += 1
         old = history.filter(~F.col("is_current"))
@@ -82,7 +89,7 @@ def test_rebuild_matches_incremental_on_distinct_dates(spark, tiny):
     dates = sorted(r[0] for r in raw.select("_load_date").distinct().collect())
     for d in dates:
         batch = rows.filter(F.col("_load_date") == F.lit(d)).drop("_load_date")
-        current, closed = scd2_merge(history, batch, ["customer_id"], silver.CUSTOMER_TRACKED, d, "customer_sk")
+        current, closed = _merged(history, batch, d)
         current = current.withColumn("customer_sk", F.lit(0).cast("bigint"))
         history = history.filter(~F.col("is_current")).unionByName(closed).unionByName(current.select(*schema.names))
         history = spark.createDataFrame(history.collect(), schema)
@@ -105,3 +112,38 @@ def test_change_and_new_key_detection(spark):
     ], "customer_id BIGINT, customer_key STRING, first_name STRING, last_name STRING, marital_status STRING, gender STRING")
     assert detect_changes(history, batch, ["customer_id"], silver.CUSTOMER_TRACKED).count() == 0
     assert [r.customer_id for r in detect_new_keys(history, batch, ["customer_id"]).collect()] == [3]
+
+
+def _versions(history):
+    return sorted((r.key, r.valid_from, r.valid_to, r.is_current, r.value, r.other) for r in history.collect())
+
+
+def test_putting_in_a_load_equals_applying_all_in_order(spark):
+    pick = random.Random(4)
+    loads = [D(2024, m, 1) for m in range(1, 8)]
+    # Few values, so that versions split, merge and shift; keys come and go.
+    rows = [(key, pick.choice(["a", "b", None]), f"{key}/{d.month}", d) for key in range(400) for d in loads if pick.random() < 0.7]
+    rows = spark.createDataFrame(rows, "key BIGINT, value STRING, other STRING, _load_date DATE").persist()
+    want = scd2_build(rows, ["key"], ["value"])
+    for missed in (loads[0], loads[3], loads[6]):
+        history = scd2_build(rows.filter(F.col("_load_date") != F.lit(missed)), ["key"], ["value"])
+        history = history.withColumn("sk", F.xxhash64("key", "valid_from")).persist()
+        batch, later = rows.filter(F.col("_load_date") == F.lit(missed)).drop("_load_date"), rows.filter(F.col("_load_date") > F.lit(missed))
+        changes = insert_load(history, batch, later, ["key"], ["value"], missed, "sk").persist()
+        after = with_changes(history, changes, ["key"]).persist()
+        assert _versions(after) == _versions(want)
+        # Versions that stay keep their keys, and only new ones have none.
+        assert after.filter(F.col("sk") != F.xxhash64("key", "valid_from")).isEmpty()
+        kept = after.filter("sk IS NULL").join(history, ["key", "valid_from"], "left_semi").select("valid_from").distinct().collect()
+        assert not kept
+        assert insert_load(after, batch, later, ["key"], ["value"], missed, "sk").isEmpty()
+
+
+def test_history_as_it_stood_before_a_load(spark):
+    rows = spark.createDataFrame([(1, "a", D(2024, 1, 1)), (1, "b", D(2024, 3, 1)), (2, "a", D(2024, 3, 1))], "key BIGINT, value STRING, _load_date DATE")
+    whole = scd2_build(rows, ["key"], ["value"])
+    assert [(r.value, r.valid_to, r.is_current) for r in history_before(whole, D(2024, 3, 1)).collect()] == [("a", D(9999, 12, 31), True)]
+    assert history_before(whole, D(2024, 3, 2)).count() == 3
+    assert history_violations(whole, ["key"]).isEmpty()
+    broken = whole.filter("value = 'a'").withColumn("is_current", F.lit(False))
+    assert {r.rule for r in history_violations(broken, ["key"]).collect()} == {"not exactly one current version", "last version closed"}
