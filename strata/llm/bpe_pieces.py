@@ -97,6 +97,11 @@ class PieceCodec:
             symbols[k : k + 2] = [symbols[k] + symbols[k + 1]]
         return len(symbols) == 1, [*left, (symbols[0], math.inf)], [*right, (symbols[-1], math.inf)]
 
+    def forget(self) -> None:
+        """Drop what was remembered of words and pairs, so that an idle worker holds little."""
+        for table in (self.words, self.parts, self.pairs):
+            table.clear()
+
     def compatible(self, a: int, b: int) -> bool:
         """Whether the border between pieces ``a`` and ``b`` survives when their text is merged.
 
@@ -205,6 +210,7 @@ def with_piece_ids(df: DataFrame, model_file: str, text: str = "text", ids: str
         codec = _codec(model_file)
         for batch in batches:
             yield _encoded(codec, batch)
+        codec.forget()
 
     return df.withColumn(ids, encode(text))
 
@@ -235,5 +241,6 @@ def with_round_trip(df: DataFrame, model_file: str, text: str = "text", codec: s
         for batch in batches:
             ids = _encoded(tables, batch)
             yield pa.StructArray.from_arrays([ids, _decoded(pieces, ids)], ["ids", "decoded"])
+        tables.forget()
 
     return df.withColumn(codec, both(text))

@@ -69,11 +69,17 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, featu
     return weights, np.cumsum([free[0], *np.exp(free[1:])])
 
 
+def _texts(column: pa.Array) -> Iterator[str | None]:
+    """The texts of a batch, of which few are held at once."""
+    for start in range(0, len(column), 256):
+        yield from column.slice(start, 256).to_pylist()
+
+
 def _words(texts: DataFrame) -> DataFrame:
     """(doc_id, toxic, word) for the distinct words of each labelled text."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [sorted(set(WORDS(t.lower()))) for t in batch.column("text").to_pylist()]
+            words = [sorted(set(WORDS(t.lower()))) for t in _texts(batch.column("text"))]
             at = np.repeat(np.arange(len(words)), [len(w) for w in words])
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)),
                                               pa.array([w for ws in words for w in ws], pa.string())], ["doc_id", "toxic", "word"])
@@ -133,7 +139,7 @@ def _cutoff(clean: np.ndarray, toxic: np.ndarray) -> float:
 def _features(place: dict[str, int]):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted(map(place.__getitem__, place.keys() & set(WORDS(t.lower())))) for t in batch.column("text").to_pylist()]
+            found = [sorted(map(place.__getitem__, place.keys() & set(WORDS(t.lower())))) for t in _texts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.int32()))], ["doc_id", "toxic", "features"])
 
     return find
@@ -149,7 +155,7 @@ def with_severity(docs: DataFrame, model: SeverityModel, text: str = "text", sev
     @F.arrow_udf("double")
     def grade(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([sum(model.severity(t)) for t in batch.to_pylist()], pa.float64())
+            yield pa.array([sum(model.severity(t)) for t in _texts(batch)], pa.float64())
 
     return docs.withColumn(severity, grade(text))
 

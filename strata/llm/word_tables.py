@@ -18,11 +18,15 @@ class WordTable(dict):
         super().__init__()
         self.compute, self.max_bytes, self.held = compute, max_bytes, 0
 
+    def clear(self) -> None:
+        super().clear()
+        self.held = 0
+
     def __missing__(self, word: str) -> bytes | None:
         value = self.compute(word)
-        self.held += sys.getsizeof(word) + sys.getsizeof(value) + ENTRY_BYTES
-        if self.held > self.max_bytes:
+        size = sys.getsizeof(word) + sys.getsizeof(value) + ENTRY_BYTES
+        if self.held + size > self.max_bytes:
             self.clear()
-            self.held = sys.getsizeof(word) + sys.getsizeof(value) + ENTRY_BYTES
+        self.held += size
         self[word] = value
         return value
