@@ -121,13 +121,14 @@ def _children(path: Column | None) -> Column:
 
 
 def _compared(nodes: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Candidate pairs (a, b) of the nodes that hold (path, *NODE), and the content of large nodes.
+    """Candidate pairs (a, b) of the nodes that hold (path, *NODE), and what lies in large nodes.
 
-    Only ids of different components are paired, and nodes within one component are dropped."""
+    Only ids of different components are paired, and nodes within one component are dropped. The
+    second table has one row per id, with the path and the least id of each large node that it is in."""
     sizes = nodes.groupBy("path").agg(
         F.count("*").alias("size"), F.min(F.struct(*NODE)).alias("least"),
         F.min("component").alias("one"), F.max("component").alias("other")).where("one <> other").drop("one", "other")
-    held = nodes.join(sizes, "path")
+    held = stored(nodes.join(sizes, "path"), f"{folder}/held")  # most nodes hold a single document, and are gone
 
     def open_pair(x: Column, y: Column) -> Column:
         return (x["id"] < y["id"]) & (x["component"] != y["component"]) & (
@@ -138,8 +139,8 @@ def _compared(nodes: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
         open_pair(F.col("x"), F.col("y"))).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     large = held.where(F.col("size") > LEAF)
     led = large.where(open_pair(F.col("least"), F.struct(*NODE))).select(F.col("least.id").alias("a"), F.col("id").alias("b"))
-    return stored(pairs.union(led).distinct(), f"{folder}/pairs"), stored(
-        large.select("path", "id", "component"), f"{folder}/large")
+    places = large.groupBy("id").agg(F.collect_set(F.struct("path", F.col("least.id").alias("lead"))).alias("places"))
+    return stored(pairs.union(led).distinct(), f"{folder}/pairs"), stored(places, f"{folder}/large")
 
 
 def _confirmed(pairs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -164,7 +165,8 @@ def _joined(docs: DataFrame, sets: DataFrame, pairs: DataFrame, links: DataFrame
         pairs = stored(_across(pairs, groups), f"{folder}/open")
         if pairs.isEmpty():
             return links, groups
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    # Stored, their size is known, and texts are not shuffled if Spark finds it small enough.
+    ids = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), f"{folder}/ids")
     # A repeated doc_id names several texts: the one whose set it stands for is taken.
     texts = docs.join(ids, F.col("doc_id") == F.col("id"))
     runs = stored(_full_sets(texts, k).withColumn("n", F.size("runs").cast("long")).join(
@@ -180,8 +182,8 @@ def _joined(docs: DataFrame, sets: DataFrame, pairs: DataFrame, links: DataFrame
     return links, components(links, f"{folder}/joined")
 
 
-def _with_components(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    return nodes.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+def _with_components(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    return sets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
 def _links_in(table: pa.Table) -> pa.Table:
@@ -204,20 +206,21 @@ def _links_in(table: pa.Table) -> pa.Table:
     return pa.table({c: pa.array([link[i] for link in links], pa.int64()) for i, c in enumerate("ab")})
 
 
-def _links_across(large: DataFrame, docs: DataFrame, sets: DataFrame, k: int) -> DataFrame:
+def _links_across(large: DataFrame, docs: DataFrame, k: int, folder: str) -> DataFrame:
     """Links (a, b) between what is outside the main component of a large node and all else in it.
 
-    Nodes led by the same id mostly hold the same documents, and count as one. Both sides are dealt
+    ``large`` has id, n, component and places. Nodes led by the same id mostly hold the same documents,
+    and count as one. Both sides are dealt
     into blocks of about ``BLOCK`` runs, and each task compares two blocks on the full sets, so that
     neither a node nor its pairs are ever gathered."""
-    leads = large.groupBy("path").agg(F.min("id").alias("node"))
-    nodes = large.join(leads, "path").select("node", "id", "component").distinct().join(sets.select("id", "n"), "id")
+    nodes = large.select("id", "n", "component", F.explode(F.array_distinct(F.col("places")["lead"])).alias("node"))
     parts = nodes.groupBy("node", "component").agg(F.count("*").alias("size"), F.sum("n").alias("runs")).groupBy("node").agg(
         F.max(F.struct("size", "component", "runs")).alias("main"), F.sum("runs").alias("all"), F.count("*").alias("parts")).where("parts > 1")
     nodes = nodes.join(parts.select(
         "node", F.col("main.component").alias("main"), F.ceil((F.col("all") - F.col("main.runs")) / BLOCK).alias("apart_blocks"),
         F.ceil(F.col("all") / BLOCK).alias("held_blocks")), "node")
-    ids = nodes.select("id", "n").distinct()
+    nodes = stored(nodes, f"{folder}/nodes")
+    ids = stored(nodes.select("id", "n").distinct(), f"{folder}/ids")
     runs = _full_sets(docs.join(ids, F.col("doc_id") == F.col("id")), k).withColumn("n", F.size("runs").cast("long")).join(
         ids, ["id", "n"], "left_semi").dropDuplicates(["id"])
 
@@ -250,17 +253,19 @@ def near_copy_groups(docs: DataFrame, k: int = 4) -> DataFrame:
     pairs, large = _compared(nodes, f"{folder}/1")
     links, groups = _joined(docs, sets, pairs, None, None, k, f"{folder}/1")
     # What the first level has joined is left out of the levels below.
-    large, found = _with_components(large, groups), []
+    known, found = stored(_with_components(sets.drop("set_key"), groups), f"{folder}/known"), []
     for depth in range(2, DEPTH + 1):
         if large.isEmpty():
             break
-        nodes = large.join(sets, "id").select(*NODE, F.explode(_children(F.col("path"))).alias("path"))
+        children = F.flatten(F.transform("places", lambda place: _children(place["path"])))
+        nodes = large.join(known, "id").select(*NODE, F.explode(children).alias("path"))
         pairs, large = _compared(nodes, f"{folder}/{depth}")
         found.append(pairs)
     if found:
         links, groups = _joined(docs, sets, functools.reduce(DataFrame.union, found).distinct(), links, groups, k, f"{folder}/below")
     if not large.isEmpty():  # nodes that are still large: compare what is outside their main component with all others
-        found = stored(_links_across(_with_components(large, groups), docs, sets, k), f"{folder}/last")
+        large = _with_components(large.join(sets.select("id", "n"), "id"), groups)
+        found = stored(_links_across(large, docs, k, f"{folder}/across"), f"{folder}/last")
         if not found.isEmpty():
             groups = components(found if links is None else links.union(found), f"{folder}/all")
 
