@@ -8,7 +8,9 @@ and stores the result of every step.
 
 from __future__ import annotations
 
+import functools
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.llm.bpe_pieces import with_piece_ids
 from strata.llm.near_copies import near_copy_groups
 from strata.llm.repeated_lines import without_repeated_lines
-from strata.llm.source_mix import in_training_order, plan_mix
+from strata.llm.source_mix import WORD, in_training_order, plan_mix
 from strata.llm.toxicity import fit_severity, with_severity
 from strata.session import new_run_dir
 
@@ -69,13 +71,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``; every stage is stored in the session's shared folder.
-
-    The token ids come sorted by ``place``, in training order."""
+def after_each_stage(spark: SparkSession, sf_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """Apply the stages to the documents in ``sf_dir`` and give what each leaves, stored in the session's shared folder."""
     folder = new_run_dir(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for step, (_, stage) in enumerate(STAGES, 1):
+    for step, (name, stage) in enumerate(STAGES, 1):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{step}")
         docs = spark.read.parquet(f"{folder}/{step}")
-    return docs.orderBy("place")
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The token ids of the documents in ``sf_dir`` after all stages, sorted by ``place``, in training order."""
+    *_, (_, tokens) = after_each_stage(spark, sf_dir)
+    return tokens.orderBy("place")
+
+
+def cleaned_corpus_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per stage and source: documents, words and tokens left after it. Step 0 is the corpus as it came.
+
+    The mix takes some documents several times, and counts them as often."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    stages = [("raw", spark.read.parquet(f"{sf_dir}/documents.parquet")), *after_each_stage(spark, sf_dir)]
+    left = []
+    for step, (name, docs) in enumerate(stages[:-1]):  # encoding leaves out nothing
+        ids = with_piece_ids(docs.select("source", "text"), model)
+        left.append(ids.groupBy(F.lit(step).alias("step"), F.lit(name).alias("stage"), "source").agg(
+            F.count("*").alias("documents"), F.coalesce(F.sum(F.regexp_count("text", F.lit(WORD))), F.lit(0)).alias("words"),
+            F.sum(F.size("ids")).alias("tokens")))
+    return functools.reduce(DataFrame.union, left)

@@ -106,7 +106,7 @@ def silver_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _gold_job(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
     src = _src(spark, source_dir)
-    g = gold.Gold(src)
+    g = gold.Gold(src, reuse=False)
     wh = Warehouse.fresh(spark, f"gold_{name}")
     df = build(g)
     path = wh.path("gold", name)

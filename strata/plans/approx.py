@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.plans.gold import REVENUE, Gold, month_of
@@ -72,9 +72,10 @@ def heavy_hitters(keys: DataFrame, share: float = HEAVY_HITTER_SHARE, k: int = H
     ship_package(keys.sparkSession)
     summaries = keys.mapInPandas(_misra_gries(k), "key string, count long, seen long")
     merged = summaries.groupBy("key").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
-    total = merged.filter(F.col("key").isNull()).select(F.sum("seen")).scalar()
+    # The summaries hold at most k keys per task, so one task can tell each of them the number of all rows.
+    total = F.sum("seen").over(Window.partitionBy())
     threshold = (F.lit(share) - F.lit(1.0 / (k + 1))) * total
-    return merged.filter(F.col("key").isNotNull() & (F.col("count") >= threshold)).select("key", "count")
+    return merged.withColumn("_least", threshold).filter(F.col("key").isNotNull() & (F.col("count") >= F.col("_least"))).select("key", "count")
 
 
 def approx_top_products(g: Gold) -> DataFrame:

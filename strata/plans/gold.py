@@ -215,38 +215,42 @@ def sales_trends_monthly(fact: DataFrame) -> DataFrame:
 
 
 class Gold:
-    """The star schema computed from source extracts, with each piece built once."""
+    """The star schema computed from source extracts.
 
-    def __init__(self, src: Sources, keyed: bool = True):
+    With ``reuse``, pieces are kept for reports that read them several times. A job that reads
+    each once, such as one that writes a table, goes without."""
+
+    def __init__(self, src: Sources, keyed: bool = True, reuse: bool = True):
         self.src = src
+        self.reuse = reuse
         self.silver = Silver(src, keyed)
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
         if name not in self._cache:
-            self._cache[name] = build()
+            self._cache[name] = build().persist() if self.reuse else build()
         return self._cache[name]
 
     @property
     def dim_customer(self) -> DataFrame:
         s = self.silver
-        return self._get("dim_customer", lambda: dim_customer(s.customer, s.customer_details, s.customer_location).persist())
+        return self._get("dim_customer", lambda: dim_customer(s.customer, s.customer_details, s.customer_location))
 
     @property
     def dim_product(self) -> DataFrame:
         s = self.silver
-        return self._get("dim_product", lambda: dim_product(s.products, s.category).persist())
+        return self._get("dim_product", lambda: dim_product(s.products, s.category))
 
     @property
     def lines(self) -> DataFrame:
         """The fact's order lines without dimension keys, for reports that need no dimension."""
-        return self._get("lines", lambda: order_lines(self.src.crm_sales_details).persist())
+        return self._get("lines", lambda: order_lines(self.src.crm_sales_details))
 
     @property
     def fact_sales(self) -> DataFrame:
         return self._get(
             "fact_sales",
-            lambda: fact_sales(self.src.crm_sales_details, self.dim_customer, self.dim_product, self.lines).persist(),
+            lambda: fact_sales(self.src.crm_sales_details, self.dim_customer, self.dim_product, self.lines),
         )
 
     def customer_behavior(self, reference_date=REFERENCE_DATE) -> DataFrame:

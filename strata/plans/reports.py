@@ -112,9 +112,11 @@ def revenue_rollup_category(g: Gold) -> DataFrame:
 
 def revenue_cube_country_category_year(g: Gold) -> DataFrame:
     lines = _with_customer(_with_category(_dated(g.lines), g.dim_product), g.dim_customer)
-    lines = lines.withColumn("order_year", F.year("order_date"))
-    agg = lines.cube("order_year", "country", "category_name").agg(
-        F.grouping_id().cast("int").alias("grouping_id"), _rev().alias("revenue"), F.count("*").alias("lines")
+    # A cube copies its input once per subset of the dimensions, so it gets the finest totals instead of the lines.
+    finest = lines.groupBy(F.year("order_date").alias("order_year"), "country", "category_name").agg(
+        F.sum("sales_amount").alias("amount"), F.count("*").alias("n"))
+    agg = finest.cube("order_year", "country", "category_name").agg(
+        F.grouping_id().cast("int").alias("grouping_id"), F.sum("amount").cast(REVENUE).alias("revenue"), F.sum("n").alias("lines")
     )
     return agg.select("grouping_id", "order_year", "country", "category_name", "revenue", "lines")
 

@@ -11,6 +11,8 @@ breaks a rule is rejected and recorded. Any other failure ends the run as the fa
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import inspect
 import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -44,6 +46,18 @@ def _at_once(work: Callable, items: Iterable) -> list:
         return list(pool.map(work, items))
 
 
+def writing(run: Callable) -> Callable:
+    """Let a run hold the lease on its warehouse, the argument ``wh``, so that only one writes at a time."""
+    place = list(inspect.signature(run).parameters).index("wh")
+
+    @functools.wraps(run)
+    def held(spark: SparkSession, *args, **options):
+        with writer_lease(spark, args[place - 1].root):
+            return run(spark, *args, **options)
+
+    return held
+
+
 def load_dates(src: Sources, tables: Iterable[str] = SOURCE_TABLES) -> list[dt.date]:
     """Distinct load dates over the given extracts, ascending (one value per load)."""
     dates: set[dt.date] = set()
@@ -285,6 +299,7 @@ def replay_silver(spark: SparkSession, src: Sources, wh: Warehouse) -> DataFrame
 
 # --- silver: a load that comes late --------------------------------------------------------
 
+@writing
 def backfill_load(spark: SparkSession, src: Sources, wh: Warehouse, load_date: dt.date, enforce: bool = True) -> DataFrame:
     """Put a missed customer and location load in at its own date, after later ones.
 
@@ -335,6 +350,7 @@ DELIVERED = {"crm_cust_info": csv_lines.CUSTOMER_EXTRACT, "erp_loc_a101": csv_li
              "crm_prd_info": csv_lines.PRODUCT_EXTRACT}
 
 
+@writing
 def load_deliveries(spark: SparkSession, wh: Warehouse, lines: DataFrame, enforce: bool = True) -> list[dt.date]:
     """Take delivered CSV lines through bronze into silver: one load per delivery date, in ascending order.
 
@@ -445,15 +461,15 @@ def gold_refresh(spark: SparkSession, wh: Warehouse, tables, raw_sales: DataFram
 
 # --- whole runs ----------------------------------------------------------------------------
 
+@writing
 def full_refresh(spark: SparkSession, src: Sources, wh: Warehouse) -> DataFrame:
     """Rebuild from scratch: every load replayed into new silver tables, bronze at the latest load.
 
     History and keys start over. Readers keep the old silver tables until the new ones are complete."""
-    with writer_lease(spark, wh.root):
-        copy = wh.rewriting(SILVER_TABLES)
-        replay_silver(spark, src, copy)
-        wh.publish(copy.unpublished)
-        load_bronze(spark, src, wh)
+    copy = wh.rewriting(SILVER_TABLES)
+    replay_silver(spark, src, copy)
+    wh.publish(copy.unpublished)
+    load_bronze(spark, src, wh)
     return silver_table_counts(spark, wh)
 
 
@@ -474,6 +490,7 @@ def next_load_date(src: Sources, wh: Warehouse) -> dt.date | None:
     return min(pending, default=None)
 
 
+@writing
 def incremental_run(spark: SparkSession, src: Sources, wh: Warehouse, load_date: dt.date | None = None) -> DataFrame:
     """The scheduled run: bronze for the next load date, that load into silver, gold rebuilt.
 
@@ -483,20 +500,20 @@ def incremental_run(spark: SparkSession, src: Sources, wh: Warehouse, load_date:
     d = load_date or next_load_date(src, wh)
     tables = tables_with_rows(src, d) if d else []
     if any(d not in wh.applied_loads(t) for t in tables):
-        with writer_lease(spark, wh.root):
-            load_bronze(spark, src, wh, d)
-            try:
-                apply_silver_load(wh, {t: wh.read_bronze(t) for t in SOURCE_TABLES}, d, tables)
-                gold_refresh(spark, wh, WarehouseSilver(wh), src.crm_sales_details.filter(F.col("_load_date") <= F.lit(d)))
-            except LoadRejected as exc:
-                record_rejection(spark, wh, exc)
-            wh.append_audit(spark.createDataFrame([(d, dt.datetime.now())], "load_date DATE, finished_at TIMESTAMP"), "runs")
+        load_bronze(spark, src, wh, d)
+        try:
+            apply_silver_load(wh, {t: wh.read_bronze(t) for t in SOURCE_TABLES}, d, tables)
+            gold_refresh(spark, wh, WarehouseSilver(wh), src.crm_sales_details.filter(F.col("_load_date") <= F.lit(d)))
+        except LoadRejected as exc:
+            record_rejection(spark, wh, exc)
+        wh.append_audit(spark.createDataFrame([(d, dt.datetime.now())], "load_date DATE, finished_at TIMESTAMP"), "runs")
     rows = [("bronze", t, wh.read_bronze(t).count()) for t in SOURCE_TABLES]
     rows += [("silver", t, wh.read_silver(t).count()) for t in SILVER_TABLES]
     rows += [("gold", t, df.count() if (df := wh.read_gold(t)) is not None else 0) for t in gold.GOLD_TABLE_NAMES]
     return spark.createDataFrame(rows, "layer STRING, table_name STRING, rows_after BIGINT")
 
 
+@writing
 def resume_after_stop(spark: SparkSession, src: Sources, wh: Warehouse) -> DataFrame:
     """Rerun the latest load: tables already holding it are skipped, the others are written.
 
@@ -505,11 +522,10 @@ def resume_after_stop(spark: SparkSession, src: Sources, wh: Warehouse) -> DataF
     """
     d = load_dates(src)[-1]
     if next_load_date(src, wh) == d:
-        with writer_lease(spark, wh.root):
-            try:
-                apply_silver_load(wh, source_rows_for(src, d), d, tables_with_rows(src, d))
-            except LoadRejected as exc:
-                record_rejection(spark, wh, exc)
+        try:
+            apply_silver_load(wh, source_rows_for(src, d), d, tables_with_rows(src, d))
+        except LoadRejected as exc:
+            record_rejection(spark, wh, exc)
     return silver_table_counts(spark, wh)
 
 
