@@ -31,25 +31,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.word_tables import WordTable
 from strata.session import new_run_dir, ship_package
 
 FRAME_BYTES = 1 << 20  # plain bytes after which a frame is closed; a longer document fills its own
 SKIPPABLE, SEEKABLE, CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
-MAX_WORDS = 700_000  # entries of each table that a task keeps; it is emptied beyond that
+TABLE_BYTES = 112 << 20  # of each table of words that a task keeps
 INDEX = "doc_id long, part int, file string, offset long, n_tokens long"
 # White space as the tokenizer's pattern knows it, which differs from that of Python's \s.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # Words with the space before them, split only where the tokenizer itself always splits.
 WORDS = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ .,\n]|\Z)|[.,](?=[ \n]|\Z)| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-# White space beside a space, where splitting a text at its spaces would not do.
-UNEVEN = re.compile(rf"[{WHITE}] | [{WHITE}]|^ | $")
 
 
-class ByteCodec(dict):
-    """Byte-level BPE of one tokenizer file; as a mapping, the packed ids of each word seen so far."""
+class ByteCodec:
+    """Byte-level BPE of one tokenizer file."""
 
     def __init__(self, tokenizer_file: str):
-        super().__init__()
         self.tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
@@ -57,7 +55,7 @@ class ByteCodec(dict):
         plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         spelt = {b: chr(b) for b in plain}
         self.spelling = spelt | {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in spelt)}
-        self.parts: dict[str, bytes] = {}
+        self.words, self.parts = WordTable(self._encode_word, TABLE_BYTES), WordTable(self._encode, TABLE_BYTES)
 
     def _encode(self, text: str) -> bytes:
         if text.removeprefix(" ").isalpha():  # one word, which the model takes as it is
@@ -66,28 +64,25 @@ class ByteCodec(dict):
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _encode_parts(self, text: str) -> bytes:
-        found, parts = [], self.parts
-        for part in WORDS.findall(text):
-            if part not in parts:
-                parts[part] = self._encode(part)
-            found.append(parts[part])
-        return b"".join(found)
+        return b"".join(map(self.parts.__getitem__, WORDS.findall(text)))
 
-    def __missing__(self, word: str) -> bytes:
-        """Encode a word and the space before it, which the key leaves out."""
-        packed = self[word] = self._encode_parts(" " + word)
-        return packed
+    def _encode_word(self, word: str) -> bytes | None:
+        """Encode a word and the space before it, which the table of words leaves out; None if its
+        ids depend on the words around it, as those of white space do."""
+        if word.isalpha():
+            return self.parts[" " + word]
+        return None if not word or word[0].isspace() or word[-1].isspace() else self._encode_parts(" " + word)
 
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.special):  # these are found before words are
             return self._encode(text)
-        for table in (self, self.parts):
-            if len(table) > MAX_WORDS:
-                table.clear()
-        if UNEVEN.search(text):
-            return self._encode_parts(text)
         first, *words = text.split(" ")
-        return self._encode_parts(first) + b"".join(map(self.__getitem__, words))
+        if first and not first[-1].isspace():
+            try:
+                return self._encode_parts(first) + b"".join(map(self.words.__getitem__, words))
+            except TypeError:  # a word without ids of its own
+                pass
+        return self._encode_parts(text)
 
 
 @functools.lru_cache(maxsize=2)
