@@ -223,6 +223,17 @@ def load_next_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return runs.current_customers(wh)
 
 
+def withdraw_load(spark: SparkSession, source_dir: str, load_date: dt.date | None = None) -> DataFrame:
+    """Take a load (default: the second latest) back out of a warehouse that holds all loads, and list the
+    orders that this removes or sets back."""
+    src = _src(spark, source_dir)
+    wh = Warehouse.fresh(spark, "withdraw_load")
+    for table in SILVER_TABLES:
+        runs.write_silver_stage(wh, runs.stage_silver(src, table), src.load_dates(SILVER_SOURCE[table]))
+    runs.gold_refresh(spark, wh, runs.WarehouseSilver(wh), src.crm_sales_details)
+    return runs.withdraw_load(spark, src, wh, load_date or runs.load_dates(src)[-2:][0])
+
+
 def warehouse_tables_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill a warehouse, name its tables in Spark's catalog, and list each with its columns and row count."""
     src = _src(spark, source_dir)

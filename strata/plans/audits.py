@@ -16,7 +16,8 @@ from strata.functions.text import standardize_country
 from strata.operators.history import history_violations
 from strata.operators.quality import length_over
 from strata.plans import silver
-from strata.plans.gold import Gold, order_lines
+from strata.plans.gold import STAR_SCHEMA_CTES, Gold, order_lines
+from strata.plans.silver import CUSTOMER_HISTORY_CTE, SILVER_SALES_SQL, country_sql, sales_lines_cte
 from strata.schemas import BRONZE, BUSINESS_KEYS, KEY_LIMIT, SOURCE_TABLES, TEXT_LIMIT
 from strata.sources.tables import Sources
 
@@ -391,9 +392,6 @@ def product_version_anomalies(src: Sources) -> DataFrame:
 # The audits restated over views named after the extracts, for tests. Per-column
 # reports are spelled out column by column from the declared schemas.
 
-from strata.plans.gold import STAR_SCHEMA_CTES  # noqa: E402
-from strata.plans.silver import CUSTOMER_HISTORY_CTE, SILVER_SALES_SQL, country_sql, sales_lines_cte  # noqa: E402
-
 
 def _profile_sql() -> str:
     parts = []

@@ -18,6 +18,14 @@ from pyspark.sql import functions as F
 from strata.operators.dedup import pick_one, rows_of_latest_load
 from strata.operators.surrogate import assign_surrogate_keys
 from strata.plans import silver
+from strata.plans.silver import (
+    CUSTOMER_HISTORY_CTE,
+    LOCATION_HISTORY_CTE,
+    PRODUCT_ROWS_CTE,
+    SILVER_CATEGORY_SQL,
+    SILVER_CUSTOMER_DETAILS_SQL,
+    sales_lines_cte,
+)
 from strata.schemas import GOLD_TABLES, MONEY
 
 GOLD_TABLE_NAMES = GOLD_TABLES
@@ -264,14 +272,6 @@ class Gold:
 # The star schema as common table expressions over views named after the extracts,
 # for tests. Surrogate keys are left out: their values are open.
 
-from strata.plans.silver import (  # noqa: E402
-    CUSTOMER_HISTORY_CTE,
-    LOCATION_HISTORY_CTE,
-    PRODUCT_ROWS_CTE,
-    SILVER_CATEGORY_SQL,
-    SILVER_CUSTOMER_DETAILS_SQL,
-    sales_lines_cte,
-)
 
 STAR_SCHEMA_CTES = f"""{CUSTOMER_HISTORY_CTE},
 {LOCATION_HISTORY_CTE},

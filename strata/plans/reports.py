@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.asof import as_of_join, in_force_join
 from strata.operators.ranking import exact_positions, rank_desc_topk, value_positions
-from strata.plans.gold import REFERENCE_DATE, REVENUE, Gold, month_of, with_trend
+from strata.plans.gold import REFERENCE_DATE, REVENUE, STAR_SCHEMA_CTES, Gold, month_of, with_trend
 
 AS_OF_DATE = dt.date(2023, 3, 31)
 INACTIVE_WINDOW_DAYS = 365
@@ -407,7 +407,6 @@ def gender_conflicts(g: Gold) -> DataFrame:
 # --- reference SQL (DuckDB) ----------------------------------------------------------------
 # Each report restated over the star-schema expressions, for tests.
 
-from strata.plans.gold import STAR_SCHEMA_CTES  # noqa: E402
 
 _W = f"WITH {STAR_SCHEMA_CTES}"
 _MONTH = "CAST(date_trunc('month', {}) AS DATE)"

@@ -21,10 +21,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.history import history_before, history_violations, insert_load, scd2_merge, with_changes
+from strata.operators.history import history_before, history_violations, insert_load, scd2_build, scd2_merge, with_changes
 from strata.operators.quality import ValidationError, check_unique, fail_if_any, length_over
 from strata.operators.surrogate import assign_surrogate_keys_counted
 from strata.plans import gold, silver
+from strata.plans.gold import STAR_SCHEMA_CTES
+from strata.plans.silver import sales_lines_cte
 from strata.schemas import BRONZE, HISTORY_TABLES, SILVER, SILVER_SOURCE, SILVER_TABLES, SOURCE_TABLES, SURROGATE_KEYS, TEXT_LIMIT
 from strata.sources import csv_lines
 from strata.sources.csv_files import read_csv_extract, stamp_load_date
@@ -459,6 +461,59 @@ def gold_refresh(spark: SparkSession, wh: Warehouse, tables, raw_sales: DataFram
     return spark.createDataFrame(rows, "table_name STRING, rows BIGINT, reconciled BOOLEAN")
 
 
+# --- taking a load back out ----------------------------------------------------------------
+
+def _without_load(src: Sources, wh: Warehouse, table: str, load_date: dt.date) -> tuple[DataFrame, int]:
+    """A history as if a load had never come, and its highest key.
+
+    Only customers that the load holds are built anew; versions that stay as they were keep their keys."""
+    sk, names = SURROGATE_KEYS[table], SILVER[table].names
+    raw, history = src.table(SILVER_SOURCE[table]), wh.read_silver(table)
+    touched = silver_rows(table, raw.filter(F.col("_load_date") == F.lit(load_date))).select("customer_id").distinct()
+    others = raw.filter(F.col("_load_date").isin([d for d in wh.applied_loads(table) if d != load_date]))
+    rebuilt = scd2_build(silver_rows(table, others).join(touched, "customer_id", "left_semi"), ["customer_id"], TRACKED[table])
+    known = history.select("customer_id", "valid_from", sk)
+    rebuilt = rebuilt.join(known, ["customer_id", "valid_from"], "left").checkpoint(eager=True)
+    new, n = assign_surrogate_keys_counted(rebuilt.filter(F.col(sk).isNull()).drop(sk), sk, wh.max_sk(table) + 1)
+    stays = history.join(touched, "customer_id", "left_anti")
+    return (stays.select(*names).unionByName(rebuilt.filter(F.col(sk).isNotNull()).select(*names)).unionByName(new.select(*names)),
+            wh.max_sk(table) + n)
+
+
+@writing
+def withdraw_load(spark: SparkSession, src: Sources, wh: Warehouse, load_date: dt.date) -> DataFrame:
+    """Take a faulty load back out of silver and gold, as if it had never come.
+
+    All silver and gold tables switch together. Append tables keep their files and no longer list the
+    load. Returns the orders whose lines came from it: sales_id, restored_load (the delivery that counts
+    again, if any), revenue_before and revenue_after. A load that silver does not hold changes nothing.
+    """
+    held = [t for t in SILVER_TABLES if load_date in wh.applied_loads(t)]
+    if held:
+        histories = [t for t in held if t in HISTORY_TABLES]
+        copy = wh.rewriting(histories, relisting=[t for t in held if t not in histories])
+        for t in held:
+            loads, highest = [d for d in wh.applied_loads(t) if d != load_date], wh.max_sk(t)
+            if t in histories:
+                history, highest = _without_load(src, wh, t, load_date)
+                fail_if_any(history_violations(history, ["customer_id"]), f"{t} history is broken")
+                if loads:
+                    copy.write_history_load(history.filter("is_current"), history.filter("NOT is_current"), t, loads[-1])
+            copy.log_silver([(t, d, None, None, highest) for d in loads])
+        sales = src.crm_sales_details.filter(F.col("_load_date") != F.lit(load_date))
+        folders = copy.write_tables("gold", build_gold(WarehouseSilver(copy), sales))
+        wh.publish(copy.unpublished | folders)
+
+    def revenue(raw_sales: DataFrame, name: str) -> DataFrame:
+        return gold.order_lines(raw_sales).groupBy("sales_id").agg(
+            F.max("source_load_date").alias("load"), F.sum("sales_amount").cast(gold.REVENUE).alias(name))
+
+    before = revenue(src.crm_sales_details, "revenue_before").filter(F.col("load") == F.lit(load_date)).drop("load")
+    after = revenue(src.crm_sales_details.filter(F.col("_load_date") != F.lit(load_date)), "revenue_after")
+    changed = before.join(after, "sales_id", "left").select("sales_id", F.col("load").alias("restored_load"), "revenue_before", "revenue_after")
+    return changed if held else changed.limit(0)
+
+
 # --- whole runs ----------------------------------------------------------------------------
 
 @writing
@@ -532,7 +587,6 @@ def resume_after_stop(spark: SparkSession, src: Sources, wh: Warehouse) -> DataF
 # --- reference SQL (DuckDB) ----------------------------------------------------------------
 # Row counts the runs must report, stated over views named after the extracts.
 
-from strata.plans.gold import STAR_SCHEMA_CTES  # noqa: E402
 
 _ALL_DATES = " UNION ALL ".join(f"SELECT _load_date FROM {t}" for t in SOURCE_TABLES)
 
@@ -557,8 +611,6 @@ FROM (SELECT DISTINCT _load_date FROM {source}) l"""
 
 
 def _load_silver_sql() -> str:
-    from strata.plans.silver import sales_lines_cte
-
     parts = []
     specs = [
         ("customer", "customer_hist", "valid_from", "crm_cust_info",
@@ -581,8 +633,6 @@ silver_sales AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sales_
 
 
 def _table_counts_sql() -> str:
-    from strata.plans.silver import sales_lines_cte
-
     ctes = f"""WITH {STAR_SCHEMA_CTES},
 {sales_lines_cte('all_lines', 'crm_sales_details')},
 silver_sales AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sales_id, source_load_date) AS rn
@@ -615,3 +665,11 @@ LOAD_SILVER_SQL = _load_silver_sql()
 FULL_REFRESH_SQL = _table_counts_sql()
 RESUME_AFTER_STOP_SQL = FULL_REFRESH_SQL
 GOLD_REFRESH_SQL = _gold_refresh_sql()
+
+# The second latest load is taken out.
+WITHDRAW_LOAD_SQL = f"""WITH w AS (SELECT DISTINCT _load_date AS d FROM ({_ALL_DATES}) ORDER BY d DESC LIMIT 1 OFFSET 1),
+{sales_lines_cte('cleaned', '(SELECT DISTINCT * FROM crm_sales_details WHERE sls_ord_num IS NOT NULL)')},
+deliveries AS (SELECT sales_id, source_load_date AS load, CAST(sum(sales_amount) AS DECIMAL(28,4)) AS revenue FROM cleaned GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY sales_id ORDER BY load DESC) AS k FROM deliveries)
+SELECT a.sales_id, b.load AS restored_load, a.revenue AS revenue_before, b.revenue AS revenue_after
+FROM ranked a LEFT JOIN ranked b ON b.sales_id = a.sales_id AND b.k = 2 WHERE a.k = 1 AND a.load = (SELECT d FROM w)"""

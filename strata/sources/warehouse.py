@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -95,10 +96,16 @@ class Warehouse:
         """The folder of each published table, by 'layer.table'."""
         return {name: folder for p in self.publications() for name, folder in p["folders"].items()}
 
-    def folder(self, layer: str, table: str) -> str:
+    def place(self, layer: str, table: str) -> str:
+        """A table's folder, with a mark after '#' if only some of the loads in it count.
+
+        The silver log tells which loads count for each place."""
         name = f"{layer}.{table}"
         return self.unpublished.get(name) or self.published().get(name) or f"{self.path(layer, table)}/first"
 
+    def folder(self, layer: str, table: str) -> str:
+        return self.place(layer, table).partition("#")[0]
+
     def new_folder(self, layer: str, table: str) -> str:
         return f"{self.path(layer, table)}/{uuid.uuid4().hex[:12]}"
 
@@ -108,26 +115,32 @@ class Warehouse:
         self._append([(version, dt.datetime.now(), folders)], PUBLICATIONS, "publications")
         self._forget()
 
-    def replace(self, layer: str, tables: dict[str, DataFrame]) -> None:
-        """Write whole tables next to each other, then publish them together."""
+    def write_tables(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, str]:
+        """Write whole tables to new folders, which are returned for ``publish``."""
         folders = {f"{layer}.{t}": self.new_folder(layer, t) for t in tables}
         # The writes are independent Spark jobs; submitting them together keeps executors busy.
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
             list(pool.map(lambda t: tables[t].write.parquet(folders[f"{layer}.{t}"]), tables))
-        self.publish(folders)
+        return folders
+
+    def replace(self, layer: str, tables: dict[str, DataFrame]) -> None:
+        """Write whole tables, then publish them together."""
+        self.publish(self.write_tables(layer, tables))
 
-    def rewriting(self, tables: list[str]) -> "Warehouse":
+    def rewriting(self, tables: Iterable[str], relisting: Iterable[str] = ()) -> "Warehouse":
         """This warehouse with new, empty folders for some silver tables.
 
-        Readers keep the old ones until ``publish(copy.unpublished)``."""
+        The tables ``relisting`` keep their folders, but hold only the loads that are logged anew.
+        Readers see the old state until ``publish(copy.unpublished)``."""
         copy = Warehouse(self.spark, self.root)
-        copy.unpublished = {f"silver.{t}": self.new_folder("silver", t) for t in tables}
+        copy.unpublished = {f"silver.{t}": self.new_folder("silver", t) for t in tables} | {
+            f"silver.{t}": f"{self.folder('silver', t)}#{uuid.uuid4().hex[:12]}" for t in relisting}
         return copy
 
     def superseded_folders(self) -> list[str]:
         """Folders that were published and have been replaced since."""
-        current = set(self.published().values())
-        return sorted({folder for p in self.publications() for folder in p["folders"].values()} - current)
+        folders = [{place.partition("#")[0] for place in p["folders"].values()} for p in self.publications()]
+        return sorted(set().union(*folders) - {place.partition("#")[0] for place in self.published().values()})
 
     def _parts(self, layer: str, table: str) -> list[tuple[str, str]]:
         """The folders that hold a table's rows, each with the condition for those that count."""
@@ -185,8 +198,8 @@ class Warehouse:
         """A table's part of the silver load log (one small row per load), read once and kept until the next entry."""
         if self._log_rows is None:
             self._log_rows = self.silver_log().select("table_name", "source_load_date", "max_sk", "folder").collect()
-        folder = self.folder("silver", table)
-        return [r for r in self._log_rows if r["table_name"] == table and r["folder"] == folder]
+        place = self.place("silver", table)
+        return [r for r in self._log_rows if r["table_name"] == table and r["folder"] == place]
 
     def applied_loads(self, table: str) -> list[dt.date]:
         return sorted({r["source_load_date"] for r in self._log(table)})
@@ -201,7 +214,7 @@ class Warehouse:
         """Record loads as applied: (table_name, source_load_date, rows_inserted, rows_closed, max_sk)."""
         if rows:
             now = dt.datetime.now()
-            self._append([(*row, now, self.folder("silver", row[0])) for row in rows], SILVER_LOG, "silver_loads")
+            self._append([(*row, now, self.place("silver", row[0])) for row in rows], SILVER_LOG, "silver_loads")
             self._log_rows = None
 
     def write_append_partition(self, df: DataFrame, table: str) -> None:

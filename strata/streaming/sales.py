@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.plans import runs, silver
+from strata.plans.silver import SILVER_CUSTOMER_SQL, sales_lines_cte
 from strata.schemas import BRONZE
 from strata.session import ship_package
 from strata.sources.tables import Sources
@@ -223,7 +224,6 @@ def stream_customer_history(spark: SparkSession, src: Sources) -> DataFrame:
 # --- reference SQL (DuckDB) ----------------------------------------------------------------
 # What each stream holds once the whole extract has arrived, stated as batch SQL.
 
-from strata.plans.silver import SILVER_CUSTOMER_SQL, sales_lines_cte  # noqa: E402
 
 STREAM_SALES_INGEST_SQL = "SELECT _load_date, count(*) AS rows FROM crm_sales_details GROUP BY _load_date"
 

@@ -23,6 +23,7 @@ CASES = {
     "fact_sales": (jobs.fact_sales, gold.FACT_SALES_SQL),
     "customer_behavior": (jobs.customer_behavior, gold.CUSTOMER_BEHAVIOR_SQL),
     "sales_trends_monthly": (jobs.sales_trends_monthly, gold.SALES_TRENDS_MONTHLY_SQL),
+    "withdraw_load": (jobs.withdraw_load, runs.WITHDRAW_LOAD_SQL),
     "load_bronze": (jobs.load_bronze, runs.LOAD_BRONZE_SQL),
     "load_silver": (jobs.load_silver, runs.LOAD_SILVER_SQL),
     "full_refresh": (jobs.full_refresh, runs.FULL_REFRESH_SQL),

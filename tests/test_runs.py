@@ -246,3 +246,26 @@ def test_delivering_the_same_files_again_changes_nothing(spark, small):
     assert [(r.line, r.delivery_date) for r in wh.read_audit("quarantined_lines").collect()] == [("9,CK", DAYS[1])]
     before = _snapshot(wh)
     assert runs.load_deliveries(spark, wh, lines) == [] and _snapshot(wh) == before
+
+
+def test_a_load_taken_out_and_put_in_again(spark, small):
+    def line(order, amount, load):
+        return order, "p", 1, 20240101, 20240105, None, amount, 1, None, load
+
+    names = {1: ["Ann", "Eve", "Ann"], 2: [None, "Bo", "Bo"], 3: ["Cy", "Cy", None]}
+    src = small(crm_cust_info=[customer(i, n, d) for i, of in names.items() for n, d in zip(of, DAYS) if n],
+                crm_sales_details=[line("A", 1, DAYS[0]), line("A", 2, DAYS[1]), line("B", 3, DAYS[1]), line("C", 4, DAYS[1]), line("C", 5, DAYS[2])])
+    wh, never = Warehouse.fresh(spark, "withdrawn"), Warehouse.fresh(spark, "never_came")
+    runs.replay_silver(spark, src, wh)
+    runs.replay_silver(spark, src.without(DAYS[1]), never)
+    before, keys = _snapshot(wh), {(r.customer_id, r.valid_from): r.customer_sk for r in wh.read_silver("customer").collect()}
+    orders = {tuple(r) for r in runs.withdraw_load(spark, src, wh, DAYS[1]).collect()}
+    assert orders == {("A", DAYS[0], 2, 1), ("B", None, 3, None)}
+    assert _snapshot(wh) == _snapshot(never)
+    assert wh.read_gold("fact_sales").count() == 2
+    after = {(r.customer_id, r.valid_from): r.customer_sk for r in wh.read_silver("customer").collect()}
+    assert all(after[k] == keys[k] for k in after.keys() & keys.keys()) and len(set(after.values())) == len(after)
+    assert runs.withdraw_load(spark, src, wh, DAYS[1]).isEmpty()
+    runs.backfill_load(spark, src, wh, DAYS[1])
+    runs.apply_silver_load(wh, runs.source_rows_for(src, DAYS[1]), DAYS[1], ["sales"])
+    assert _snapshot(wh) == before
