@@ -146,11 +146,12 @@ def customer_extract_diff(src: Sources) -> DataFrame:
     dates = raw.select("_load_date").union(src.crm_cust_info.select("_load_date")).distinct()
     dw = Window.orderBy("_load_date")
     pairs = dates.select("_load_date", F.lag("_load_date").over(dw).alias("_prev"))
-    cur = content.join(pairs, "_load_date")
+    # One row per load is sent out; joined by shuffling, each load would end up in one task.
+    cur = content.join(F.broadcast(pairs), "_load_date")
     prev = content.select("cst_id", F.col("_load_date").alias("_prev"), F.col("_content").alias("_old"))
     both = cur.join(prev, ["cst_id", "_prev"], "full_outer")
     nxt = pairs.select(F.col("_load_date").alias("_next"), F.col("_prev").alias("_pp"))
-    both = both.join(nxt, both["_prev"] == nxt["_pp"], "left")
+    both = both.join(F.broadcast(nxt), both["_prev"] == nxt["_pp"], "left")
     change = (
         F.when(F.col("_content").isNotNull() & F.col("_old").isNull(), "added")
         .when(F.col("_content").isNull() & F.col("_old").isNotNull(), "removed")

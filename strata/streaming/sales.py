@@ -30,6 +30,7 @@ from strata.sources.warehouse import Warehouse
 from strata.streaming.feed import LoadFeed, run_per_arrival, use_rocksdb_state
 
 WATERMARK_DELAY = "31 days"
+MONTH_PARTS = 32  # into which each month's lines are dealt, so that a busy month is no single task
 SALES_COLUMNS = [c for c in BRONZE["crm_sales_details"].names if c != "_load_date"]
 
 
@@ -107,9 +108,9 @@ def _epoch_ms(d: dt.date) -> int:
 
 
 def _month_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per month: accept lines while the month is open, drop lines once the watermark passed its end.
+    """Per part of a month: accept lines while the month is open, drop lines once the watermark passed its end.
 
-    Emits one 'update' row per month and micro-batch with that batch's accepted and
+    Emits one 'update' row per part and micro-batch with that batch's accepted and
     dropped lines, and one 'closed' row with the totals when the watermark passes the
     month end.
     """
@@ -140,7 +141,7 @@ def _month_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     if batch_rev is not None:
         rev = str((decimal.Decimal(rev) if rev is not None else decimal.Decimal(0)) + batch_rev)
     state.update((acc + n, rev, drop))
-    state.setTimeoutTimestamp(end_ms)
+    state.setTimeoutTimestamp(max(end_ms, 1))  # months before 1970 end at a time that Spark refuses
     yield pd.DataFrame([{"month": month, "event": "update", "lines_accepted": n, "revenue": batch_rev, "lines_dropped": 0}])
 
 
@@ -153,9 +154,10 @@ def stream_monthly_revenue_watermark(spark: SparkSession, src: Sources) -> DataF
     def start():
         lines = silver.sales_lines(feed.stream()).filter(F.col("order_date").isNotNull()).select(
             F.trunc("order_date", "month").alias("month"), "sales_amount",
+            F.pmod(F.xxhash64("sales_id", "product_key", "order_date"), F.lit(MONTH_PARTS)).alias("part"),
             F.col("source_load_date").cast("timestamp").alias("arrived"),
         )
-        monthly = lines.withWatermark("arrived", WATERMARK_DELAY).groupBy("month").applyInPandasWithState(
+        monthly = lines.withWatermark("arrived", WATERMARK_DELAY).groupBy("month", "part").applyInPandasWithState(
             _month_state, MONTH_OUTPUT, MONTH_STATE, "update", GroupStateTimeout.EventTimeTimeout
         )
         return (
