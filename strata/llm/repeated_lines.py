@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from strata.llm.steps import stored
 from strata.session import new_run_dir
 
-LEAST_WORDS = 8  # lines with fewer words count as repeated only if they are equal
+LEAST_WORDS = 8
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -52,22 +52,24 @@ def _replaced(words: Column) -> Column:
 
 
 def _neighbours(words: Column, i: Column, j: Column) -> Column:
-    return F.xxhash64(F.get(words, i), F.get(words, j))
+    return F.xxhash64(F.get(words, i), F.get(words, j)).bitwiseAND((1 << 40) - 1)  # many of them add up to a long
+
+
+def _all_neighbours(words: Column) -> Column:
+    """The sum over all pairs of neighbours, from which single ones can be taken out again."""
+    return F.aggregate(F.sequence(F.lit(0), F.size(words)), F.lit(0).cast("long"), lambda a, i: a + _neighbours(words, i - 1, i))
 
 
 def _whole(words: Column) -> Column:
     """Key of a line as it is, made of its pairs of neighbours."""
-    n = F.size(words)
-    return F.xxhash64(n, _total(F.transform(F.sequence(F.lit(0), n), lambda i: _neighbours(words, i - 1, i))))
+    return F.xxhash64(F.size(words), _all_neighbours(words))
 
 
 def _shortened(words: Column) -> Column:
     """Keys that ``_whole`` gives for the line without one word, for each word."""
     n = F.size(words)
-    total = _total(F.transform(F.sequence(F.lit(0), n), lambda i: _neighbours(words, i - 1, i)))
-    return F.array_distinct(_with(total, lambda t: F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.xxhash64(
-        n - 1, t.bitwiseXOR(_neighbours(words, i - 1, i)).bitwiseXOR(_neighbours(words, i, i + 1)).bitwiseXOR(
-            _neighbours(words, i - 1, i + 1))))))
+    return F.array_distinct(_with(_all_neighbours(words), lambda t: F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.xxhash64(
+        n - 1, t - _neighbours(words, i - 1, i) - _neighbours(words, i, i + 1) + _neighbours(words, i - 1, i + 1)))))
 
 
 def _one_edit(a: Column, b: Column) -> Column:
@@ -80,13 +82,16 @@ def _one_edit(a: Column, b: Column) -> Column:
         (F.size(longer) == F.size(shorter) + 1) & (without == shorter))
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Remove lines that repeat an earlier line of the corpus from ``text``.
 
     Earlier means in a document with a smaller doc_id or further up in the same one. A line repeats
-    another if they are equal or, from ``LEAST_WORDS`` words on, if one word was replaced, inserted or
-    left out; lines are compared as they came in, removed ones included. Blank lines stay. All other
+    another if they are equal or, from ``least_words`` words on, if one word was replaced, inserted or
+    left out. In short lines one word is much of what is said, so by default they must be equal; 1 compares
+    all lines alike. Lines are compared as they came in, removed ones included. Blank lines stay. All other
     columns of ``docs`` (doc_id, text, ...) are kept, and n_lines and n_removed are added or replaced.
+    A line is only known by its pairs of neighbouring words when one is inserted or left out, so such a
+    repeat can be missed if an earlier line has the same pairs in another order ("a b a c a", "a c a b a").
     Missing texts stay missing, with no lines. Equal rows are judged as one document.
     """
     folder = new_run_dir(docs.sparkSession, "lines")
@@ -97,7 +102,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     first = lines.groupBy("line_key").agg(F.min(place).alias("first"))
 
     words = F.split("line", " ")
-    long = lines.where(F.size(words) >= LEAST_WORDS)
+    long = lines.where(F.size(words) >= least_words)
     halves = long.select("line_key", F.explode(_with(words, _halves)).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b")).where("a <> b").select("half")
     alike = halves.join(shared, "half").select("line_key").distinct()
@@ -117,8 +122,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     line = F.struct("place", "line_key")
     whole = found.select(line.alias("whole"), _whole(F.col("words")).alias("variant"))
     longer = found.select(line.alias("longer"), F.explode(_shortened(F.col("words"))).alias("variant"))
-    inserted = longer.join(whole, "variant").groupBy(F.greatest("longer", "whole")["line_key"].alias("line_key"), "variant").agg(
-        F.min(F.least("longer", "whole"))["line_key"].alias("other")).drop("variant")
+    inserted = longer.join(whole, "variant").groupBy(F.greatest("longer", "whole")["line_key"].alias("line_key"), F.col("whole.line_key").alias("short")).agg(
+        F.min(F.least("longer", "whole"))["line_key"].alias("other")).drop("short")
     pairs = replaced.union(inserted).distinct()
     near = pairs.join(found.select("line_key", "words"), "line_key").join(
         found.select(F.col("line_key").alias("other"), F.col("words").alias("other_words")), "other").where(
@@ -128,11 +133,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = (F.col("near").isNotNull() | ~place.eqNullSafe(F.col("first"))) & ~F.col("blank")
     flags = lines.select("doc_id", "row_key", "line_no", "line_key", (F.trim("line") == "").alias("blank")).join(judged, "line_key")
     flags = flags.select("row_key", F.struct("line_no", gone.alias("gone")).alias("flag")).groupBy("row_key").agg(
-        F.sort_array(F.collect_set("flag"))["gone"].alias("_gone")).withColumnRenamed("row_key", "_row_key")
+        F.sort_array(F.collect_set("flag"))["gone"].alias("gone")).alias("flags")  # named, as documents may have such columns too
 
-    kept = F.filter(F.zip_with(F.split("text", "\n"), "_gone", lambda line, out: F.when(~out, line)), lambda line: line.isNotNull())
+    kept = F.filter(F.zip_with(F.split("text", "\n"), "flags.gone", lambda line, out: F.when(~out, line)), lambda line: line.isNotNull())
     columns = [c for c in docs.columns if c.lower() not in ("n_lines", "n_removed")]
-    joined = docs.select(columns).join(flags, F.xxhash64("doc_id", "text") == F.col("_row_key"), "left")
-    return joined.select(*(F.when(F.col("text").isNotNull(), F.array_join(kept, "\n")).alias(c) if c == "text" else c for c in columns),
-                         F.coalesce(F.size("_gone"), F.lit(0)).alias("n_lines"),
-                         F.coalesce(F.size(F.filter("_gone", lambda out: out)), F.lit(0)).alias("n_removed"))
+    joined = docs.select(columns).alias("docs").join(flags, F.xxhash64("docs.doc_id", "docs.text") == F.col("flags.row_key"), "left")
+    return joined.select(*(F.when(F.col("docs.text").isNotNull(), F.array_join(kept, "\n")).alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in columns),
+                         F.coalesce(F.size("flags.gone"), F.lit(0)).alias("n_lines"),
+                         F.coalesce(F.size(F.filter("flags.gone", lambda out: out)), F.lit(0)).alias("n_removed"))
