@@ -1,7 +1,8 @@
 """Removal of copied passages by parsing documents relative to all earlier text.
 
-Every document is read as a row of factors, each the longest run of words that copies consecutive
-words of one earlier place, in the manner of relative Lempel-Ziv parsing. The reference is the whole
+Every document is read as a row of factors, runs of words that copy consecutive words of one earlier
+place, in the manner of relative Lempel-Ziv parsing. A factor follows the first place that holds its
+words and ends where another place is the first, so copies of a passage never meet each other. The reference is the whole
 corpus. Its index, spread over the cluster in blocks, gives for each window of ``length`` words the
 first place that has it; a document asks every block that could know one of its windows. Factors
 of at least ``length`` words are the duplicate spans. Since windows are looked up at every word, those

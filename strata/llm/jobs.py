@@ -50,8 +50,9 @@ def graded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every document, the words that a mix of all sources takes of it, and when in training."""
-    return source_mix.plan_mix(_documents(spark, sf_dir).select("doc_id", "source", "text")).select(
+    """In training order, every document with the words that a mix of all sources takes of it, and when."""
+    mix = source_mix.by_first_use(source_mix.plan_mix(_documents(spark, sf_dir).select("doc_id", "source", "text")))
+    return mix.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"), "positions")
 
 

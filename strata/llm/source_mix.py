@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
+NEW_COLUMNS = ("size", "source_size", "target", "positions")
 WORD = r"[^\x20\x09-\x0D]+"
 # Weights at the start and the end of training, given to the sources in turn: means of 5, 2 and 1.
 SCHEDULE = ((6.0, 4.0), (2.0, 2.0), (0.5, 1.5))
@@ -61,33 +62,37 @@ def plan_mix(docs: DataFrame, schedule: Sequence[tuple[float, float]] = SCHEDULE
     that the document is taken: none, or up to ``max_epochs``. Repeated rows count as documents of
     their own. The words taken from a source miss its target by less than one document.
     """
-    docs = docs.drop("size", "source_size", "target", "positions")
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    sized = sized.withColumn("_order", F.xxhash64(F.lit(seed), "doc_id", "size"))
-    sized = sized.withColumn("_bucket", F.shiftrightunsigned("_order", 64 - (BUCKETS - 1).bit_length()).cast("int"))
+    # The documents' own columns travel in one, so that none can clash with those made here.
+    kept = [c for c in docs.columns if c.lower() not in NEW_COLUMNS]
+    sized = docs.select(F.struct(*kept).alias("doc"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    sized = sized.withColumn("order", F.xxhash64(F.lit(seed), "doc.doc_id", "size"))
+    sized = sized.withColumn("bucket", F.shiftrightunsigned("order", 64 - (BUCKETS - 1).bit_length()).cast("int"))
 
-    buckets = sized.groupBy("source", "_bucket").agg(F.sum("size").alias("in_bucket"))
+    buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("in_bucket"))
     targets = source_targets(buckets.groupBy("source").agg(F.sum("in_bucket").alias("source_size")), schedule, max_epochs)
-    earlier = F.sum("in_bucket").over(Window.partitionBy("source").orderBy("_bucket")) - F.col("in_bucket")
-    buckets = buckets.withColumn("_earlier", earlier).alias("b").join(
+    earlier = F.sum("in_bucket").over(Window.partitionBy("source").orderBy("bucket")) - F.col("in_bucket")
+    buckets = buckets.withColumn("earlier", earlier).alias("b").join(
         targets.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source"))).select(
-            F.col("b.source").alias("_source"), F.col("_bucket").alias("_b"), "_earlier", "source_size", "target", "plan")
+            F.col("b.source").alias("of_source"), F.col("bucket").alias("of_bucket"), "earlier", "source_size", "target", "plan")
 
-    within = Window.partitionBy("source", "_bucket").orderBy("_order", "doc_id")
-    sized = sized.withColumn("_within", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-    placed = sized.join(buckets, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_b")))
+    within = Window.partitionBy("source", "bucket").orderBy("order", "doc.doc_id")
+    sized = sized.withColumn("within", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
+    placed = sized.join(buckets, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("bucket") == F.col("of_bucket")))
     # The middle of the document in each pass over its source; those inside the target are taken.
-    middle = F.col("_earlier") + F.col("_within") + F.col("size") / 2
+    middle = F.col("earlier") + F.col("within") + F.col("size") / 2
     passes = F.array(*(middle + k * F.col("source_size") for k in range(max_epochs)))
-    return placed.withColumn(
-        "positions", F.transform(F.filter(passes, lambda at: at <= F.col("target")),
-                                 lambda at: F.coalesce(_progress(F.try_divide(at, F.col("target")), F.col("plan")), F.lit(0.0)))
-    ).select(*docs.columns, "size", "source_size", "target", "positions")
+    positions = F.transform(F.filter(passes, lambda at: at <= F.col("target")),
+                            lambda at: F.coalesce(_progress(F.try_divide(at, F.col("target")), F.col("plan")), F.lit(0.0)))
+    return placed.withColumn("positions", positions).select("doc.*", *NEW_COLUMNS)
 
 
 def in_training_order(mixed: DataFrame) -> DataFrame:
     """The documents of a planned mix, each as often as it is taken, sorted by training position."""
-    kept = [c for c in mixed.columns if c not in ("size", "source_size", "target", "positions")]
-    placed = mixed.select(*kept, F.explode("positions").alias("_position"))
-    return placed.orderBy("_position", "doc_id").select(kept)
+    kept = [c for c in mixed.columns if c not in NEW_COLUMNS]
+    placed = mixed.select(F.struct(*kept).alias("doc"), F.explode("positions").alias("position"))
+    return placed.orderBy("position", "doc.doc_id").select("doc.*")
 
+
+def by_first_use(mixed: DataFrame) -> DataFrame:
+    """All documents of a planned mix, sorted by the position at which each is first taken; unused ones come last."""
+    return mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")

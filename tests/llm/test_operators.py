@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import (bpe_pieces, chat_segments, copied_passages, exact_search, near_copies, repeated_lines, source_mix,
                         token_frames, toxicity, winnowing)
+from strata.llm.word_tables import WordTable
 
 DOCS = "doc_id long, text string"
 
@@ -35,9 +36,26 @@ def test_pieces_equal_the_library_and_decode_back(spark, tokenizer_dir):
     for row in rows:
         assert row.ids == library.encode(row.text or "")
         assert row.decoded == library.decode(row.ids)
+    both = bpe_pieces.with_round_trip(df, model).select("doc_id", "codec.*").collect()
+    assert sorted(both) == sorted((row.doc_id, row.ids, row.decoded) for row in rows)
     assert bpe_pieces.with_piece_ids(df.limit(0), model).count() == 0
 
 
+def test_word_tables_start_anew_beyond_their_bound():
+    table, asked = WordTable(lambda word: asked.append(word) or word.encode(), 1000), []
+    assert [table[w] for w in ["a", "b", "a"]] == [b"a", b"b", b"a"] and asked == ["a", "b"]
+    assert all(table[str(k)] == b"%d" % k for k in range(100)) and len(table) < 6 and table["a"] == b"a"
+
+
+def test_tokens_between_uneven_white_space_equal_the_library(tokenizer_dir):
+    file = f"{tokenizer_dir}/byte_bpe_50k.json"
+    codec, library = token_frames.ByteCodec(file), tokenizers.Tokenizer.from_file(file)
+    pick = random.Random(8)
+    for _ in range(3000):
+        text = "".join(pick.choices(["a", "bc", " ", "  ", "\n", " \n", "\t", "\u3000", "\x85", ",", ". ", "1", "é", "'s"], k=pick.randint(0, 9)))
+        assert codec.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+
+
 def test_token_files_round_trip_and_tell_damage(spark, tokenizer_dir, tmp_path):
     file = f"{tokenizer_dir}/byte_bpe_50k.json"
     texts = {3: None, 1: "a b", 2: "", 9: "x <|endoftext|> y", 5: "tabs\t and  spaces \n" * 20000}
@@ -138,9 +156,47 @@ def test_lines_repeat_an_earlier_one_that_follows_another_edit_of_it(spark):
     assert removed(0, 2, 3, 1) == [1]
 
 
+def one_edit(a, b):
+    """Whether two lines differ by one word replaced, inserted or left out, or not at all."""
+    a, b = sorted((a.split(" "), b.split(" ")), key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) <= 1
+    return len(a) + 1 == len(b) and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+
+@pytest.mark.parametrize("least", [1, 4])
+def test_repeated_lines_equal_comparing_every_pair(spark, least):
+    pick = random.Random(6)
+    lines = [" ".join(pick.sample("abcdefg", k=pick.randint(1, 7))) for _ in range(200)]
+    docs = [(i, "\n".join(lines[i * 4 : i * 4 + 4]), True, "plan") for i in range(50)]
+    want = [any(a == b or min(len(a.split(" ")), len(b.split(" "))) >= least and one_edit(a, b) for a in lines[:k]) for k, b in enumerate(lines)]
+    df = spark.createDataFrame([*docs, docs[3]], DOCS + ", gone boolean, flags string")  # a repeated row changes nothing
+    got = {r.doc_id: r for r in repeated_lines.without_repeated_lines(df, least).collect()}
+    assert [got[i].n_removed for i in range(50)] == [sum(want[i * 4 : i * 4 + 4]) for i in range(50)]
+    assert all(r.gone and r.flags == "plan" for r in got.values())
+
+
+def test_pairs_just_alike_enough_are_all_found(spark):
+    # 72 of 90 runs shared: exactly 80 %. With 71 of 90 the texts stay apart.
+    docs = {}
+    for i in range(0, 400, 2):
+        shared = words(i, 75 if i < 300 else 74)
+        docs[i], docs[i + 1] = (" ".join(shared + words(1000 + i + k, 9 + (i >= 300 and k))) for k in (0, 1))
+    got = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(spark.createDataFrame(list(docs.items()), DOCS)).collect()}
+    assert got == {i: i - i % 2 if i < 300 else i for i in docs}
+
+
+@pytest.mark.parametrize("operator", [near_copies.near_copy_groups, copied_passages.without_copied_passages, source_mix.plan_mix,
+                                      repeated_lines.without_repeated_lines])
+def test_no_documents_give_no_rows(spark, operator):
+    assert operator(spark.createDataFrame([], DOCS + ", source string")).isEmpty()
+
+
 def test_source_targets_and_words_taken(spark):
     rows = [(i, "a" if i < 10 else "b" if i < 600 else None, "w " * (i % 7 + 1)) for i in range(900)]
-    got = source_mix.plan_mix(spark.createDataFrame(rows, "doc_id long, source string, text string")).withColumn(
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumns({c: F.lit("own") for c in ("plan", "order", "doc")})
+    assert source_mix.plan_mix(docs).where("plan = 'own' AND order = 'own' AND doc = 'own'").count() == 900
+    got = source_mix.plan_mix(docs).withColumn(
         "taken", F.col("size") * F.size("positions")).groupBy("source").agg(
             F.first("source_size").alias("size"), F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
     got = {r.source: r for r in got}
