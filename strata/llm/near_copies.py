@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
-from strata.llm.steps import stored
+from strata.llm.steps import drop_step, stored
 from strata.llm.word_hashes import WordHashes, runs_of
 from strata.session import new_run_dir, ship_package
 
@@ -140,7 +140,9 @@ def _compared(nodes: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     large = held.where(F.col("size") > LEAF)
     led = large.where(open_pair(F.col("least"), F.struct(*NODE))).select(F.col("least.id").alias("a"), F.col("id").alias("b"))
     places = large.groupBy("id").agg(F.collect_set(F.struct("path", F.col("least.id").alias("lead"))).alias("places"))
-    return stored(pairs.union(led).distinct(), f"{folder}/pairs"), stored(places, f"{folder}/large")
+    found = stored(pairs.union(led).distinct(), f"{folder}/pairs"), stored(places, f"{folder}/large")
+    drop_step(nodes.sparkSession, f"{folder}/held")
+    return found
 
 
 def _confirmed(pairs: DataFrame, runs: DataFrame) -> DataFrame:

@@ -28,3 +28,9 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     with dropping_shuffles(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def drop_step(spark: SparkSession, path: str) -> None:
+    """Delete a step that this run has stored at ``path`` and that nothing reads any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
