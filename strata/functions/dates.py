@@ -17,23 +17,16 @@ def is_eight_digits(c) -> Column:
     return _col(c).between(10_000_000, 99_999_999)
 
 
-def _parts(v: Column) -> tuple[Column, Column, Column]:
-    return F.floor(v / 10_000).cast("int"), (F.floor(v / 100) % 100).cast("int"), (v % 100).cast("int")
-
-
 def try_int_to_date(c) -> Column:
-    """Read an integer as ``yyyyMMdd``; NULL for anything that is no real date.
+    """Read an integer as ``yyyyMMdd``; NULL for anything that is no real date, such as 20230230.
 
-    Parsed with integer arithmetic rather than text: the month's first day is built,
-    the day added, and the day of month checked, so 20230230 is no date.
+    The expression is short and holds the parse once. Queries put several of them into one generated
+    method, which the JVM only compiles up to a certain size and runs many times slower beyond it.
     """
     v = _col(c)
-    y, m, d = _parts(v)
-    in_range = is_eight_digits(v) & m.between(1, 12) & d.between(1, 31)
-    first = F.make_date(y, F.when(in_range, m).otherwise(F.lit(1)), F.lit(1))
-    parsed = F.date_add(first, d - 1)
-    ok = in_range & (F.dayofmonth(parsed) == d)
-    return F.when(ok, parsed)
+    digits = v.cast("string")
+    text = F.concat_ws("-", F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2))
+    return F.when(is_eight_digits(v), text.try_cast("date"))
 
 
 def int_to_date(c, name: str = "date") -> Column:
@@ -43,10 +36,8 @@ def int_to_date(c, name: str = "date") -> Column:
     and it does not depend on the session's ANSI setting.
     """
     v = _col(c)
-    parsed = try_int_to_date(v)
-    return F.when(v.isNull() | parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(F.concat(F.lit(f"invalid {name} "), v.cast("string"))).cast("date")
-    )
+    failure = F.raise_error(F.concat(F.lit(f"invalid {name} "), v.cast("string"))).cast("date")
+    return F.when(v.isNotNull(), F.coalesce(try_int_to_date(v), failure))
 
 
 def bad_sales_date(order_int, ship_int, due_int) -> Column:

@@ -1,6 +1,7 @@
 """Hand-written cases for the cleansing expressions, one per rule and branch."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -113,3 +114,19 @@ def test_dataframe_helpers(spark):
 def test_ids_with_a_trailing_newline_are_no_ids(spark):
     with pytest.raises(Exception, match="cannot conform"):
         _one(spark, ["LOCID-12\n"], lambda c: conform_id(c, 7))
+
+
+def test_cleaning_sales_dates_compiles(spark, capsys):
+    """The JVM runs methods over 8000 bytes of code without compiling them."""
+    from strata.functions.dates import bad_sales_date
+    from strata.plans.silver import sales_lines
+    from strata.schemas import BRONZE
+
+    raw = spark.createDataFrame([], BRONZE["crm_sales_details"])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sales_lines(raw.filter(~bad_sales_date("sls_order_dt", "sls_ship_dt", "sls_due_dt"))).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
