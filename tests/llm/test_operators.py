@@ -41,6 +41,16 @@ def test_pieces_equal_the_library_and_decode_back(spark, tokenizer_dir):
     assert bpe_pieces.with_piece_ids(df.limit(0), model).count() == 0
 
 
+def test_only_ids_of_the_model_are_decoded(spark, tokenizer_dir):
+    model = f"{tokenizer_dir}/piece_bpe_32k.model"
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    cut = library.encode("日本 😀")[:-1]  # ends within a character
+    df = spark.createDataFrame([(cut,), (None,), ([],)], "ids array<int>")
+    assert [row.decoded for row in bpe_pieces.with_decoded_text(df, model).collect()] == [library.decode(cut), "", ""]
+    with pytest.raises(Exception, match="out of bounds"):
+        bpe_pieces.with_decoded_text(spark.createDataFrame([([-1],)], "ids array<int>"), model).collect()
+
+
 def test_word_tables_start_anew_beyond_their_bound():
     table, asked = WordTable(lambda word: asked.append(word) or word.encode(), 1000), []
     assert [table[w] for w in ["a", "b", "a"]] == [b"a", b"b", b"a"] and asked == ["a", "b"]
