@@ -20,13 +20,13 @@ def is_eight_digits(c) -> Column:
 def try_int_to_date(c) -> Column:
     """Read an integer as ``yyyyMMdd``; NULL for anything that is no real date, such as 20230230.
 
-    The expression is short and holds the parse once. Queries put several of them into one generated
-    method, which the JVM only compiles up to a certain size and runs many times slower beyond it.
+    The date is put together from numbers, which is faster than parsing text, and the expression is
+    short and holds it once. Queries put several of them into one generated method, which the JVM only
+    compiles up to a certain size and runs many times slower beyond it.
     """
-    v = _col(c)
-    digits = v.cast("string")
-    text = F.concat_ws("-", F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2))
-    return F.when(is_eight_digits(v), text.try_cast("date"))
+    v, zero = _col(c), F.lit(0)
+    midnight = F.try_make_timestamp_ntz((v / 10_000).cast("int"), (v / 100).cast("int") % 100, v % 100, zero, zero, zero)
+    return F.when(is_eight_digits(v), midnight.cast("date"))
 
 
 def int_to_date(c, name: str = "date") -> Column:

@@ -20,6 +20,7 @@ from strata.functions import (
     title_case,
     trim_spaces,
 )
+from strata.functions.dates import try_int_to_date
 
 
 def _one(spark, values, expr, dtype="string"):
@@ -74,6 +75,19 @@ def test_conform_location_ids(spark):
         _one(spark, ["LOCID-x"], lambda c: conform_id(c, 7))
 
 
+def test_numbers_are_dates_when_the_calendar_has_them(spark):
+    def real(n):
+        try:
+            return dt.date(n // 10_000, n // 100 % 100, n % 100)
+        except ValueError:
+            return None
+
+    numbers = [y * 10_000 + m * 100 + d for y in (1000, 1899, 1900, 2000, 2023, 2024, 9999) for m in range(14) for d in range(33)]
+    numbers += [0, -20240101, 999_1231, 100_000_101]
+    got = spark.createDataFrame([(n,) for n in numbers], "n int").select("n", try_int_to_date("n")).collect()
+    assert {n: date for n, date in got} == {n: real(n) if 10_000_000 <= n <= 99_999_999 else None for n in numbers}
+
+
 def test_int_dates(spark):
     assert _one(spark, [20240229, None], int_to_date, "int") == [dt.date(2024, 2, 29), None]
     for bad in (20230230, 0):
