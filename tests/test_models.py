@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -90,6 +91,22 @@ def test_all_buyers_get_all_their_recommendations(g):
     assert want.join(got, "customer_id", "left").where("got is null or got <> want").count() == 0
 
 
+def test_best_unbought_products_equal_a_plain_search(spark, monkeypatch):
+    monkeypatch.setattr(models, "BUYERS_PER_BLOCK", 16)  # several blocks of each
+    monkeypatch.setattr(models, "PRODUCTS_PER_BLOCK", 1500)
+    rng = np.random.default_rng(5)
+    u, v = (rng.integers(-9, 10, (size, 4)).astype(float) for size in (40, 4000))
+    v[:, 0] += np.arange(4000) / 4096  # no two scores of a buyer are equal
+    u[:, 0] = 1 + np.arange(40) % 3
+    bought = [(c, p) for c in range(39) for p in rng.choice(4000, 3990 if c == 7 else 50 * c, replace=False).tolist()]
+    tables = [spark.createDataFrame([(k, row.tolist()) for k, row in enumerate(x)], "id int, features array<float>") for x in (u, v)]
+    got = models.best_unbought(*tables, spark.createDataFrame(bought, "customer_no int, product_no int"), n=12)
+    scores = u @ v.T
+    scores[tuple(np.array(bought).T)] = -np.inf
+    want = {(c, k + 1, scores[c, p]) for c in range(40) for k, p in enumerate(np.lexsort((np.arange(4000), -scores[c]))[:12]) if scores[c, p] > -np.inf}
+    assert {(r.customer_no, r["rank"], r.score) for r in got.collect()} == want
+
+
 def test_forecast_has_six_future_months(g):
     fc = models.revenue_forecast(g)
     last = g.lines.agg(F.max(F.trunc("order_date", "month"))).first()[0]
