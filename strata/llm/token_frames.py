@@ -70,8 +70,12 @@ class ByteCodec:
         """Encode a word and the space before it, which the table of words leaves out; None if its
         ids depend on the words around it, as those of white space do."""
         if word.isalpha():
-            return self.parts[" " + word]
-        return None if not word or word[0].isspace() or word[-1].isspace() else self._encode_parts(" " + word)
+            return self._encode(" " + word)
+        if not word or word[0].isspace() or word[-1].isspace():
+            return None
+        first, *rest = WORDS.findall(" " + word)
+        start = self.words[first[1:]] if first[1:].isalpha() else self.parts[first]  # a word is kept once, with or without marks after it
+        return start + b"".join(map(self.parts.__getitem__, rest))
 
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.special):  # these are found before words are

@@ -66,6 +66,12 @@ def test_tokens_between_uneven_white_space_equal_the_library(tokenizer_dir):
         assert codec.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
 
 
+def test_words_are_kept_once_whatever_marks_follow(tokenizer_dir):
+    codec = token_frames.ByteCodec(f"{tokenizer_dir}/byte_bpe_50k.json")
+    codec.encode("a word, word. word")
+    assert "word" in codec.words and " word" not in codec.parts
+
+
 def test_token_files_round_trip_and_tell_damage(spark, tokenizer_dir, tmp_path):
     file = f"{tokenizer_dir}/byte_bpe_50k.json"
     texts = {3: None, 1: "a b", 2: "", 9: "x <|endoftext|> y", 5: "tabs\t and  spaces \n" * 20000}
