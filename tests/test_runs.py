@@ -248,6 +248,18 @@ def test_delivering_the_same_files_again_changes_nothing(spark, small):
     assert runs.load_deliveries(spark, wh, lines) == [] and _snapshot(wh) == before
 
 
+def test_gold_forms_the_order_lines_once(spark, small, monkeypatch):
+    src = small(crm_cust_info=[customer(1, "Ann", DAYS[0])],
+                crm_sales_details=[("A", "p", 1, 20240101, 20240105, None, amount, 1, None, DAYS[0]) for amount in (1, 2)])
+    wh, formed, order_lines = Warehouse.fresh(spark, "gold_once"), [], runs.gold.order_lines
+    monkeypatch.setattr(runs.gold, "order_lines", lambda raw: formed.append(raw) or order_lines(raw))
+    runs.replay_silver(spark, src, wh)
+    report = {r.table_name: (r.rows, r.reconciled) for r in runs.gold_refresh(
+        spark, wh, runs.WarehouseSilver(wh), src.crm_sales_details).collect()}
+    assert len(formed) == 1
+    assert report["fact_sales"] == (2, True) and report["customer_behavior"] == (1, True)
+
+
 def test_a_load_taken_out_and_put_in_again(spark, small):
     def line(order, amount, load):
         return order, "p", 1, 20240101, 20240105, None, amount, 1, None, load
