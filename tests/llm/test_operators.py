@@ -41,6 +41,20 @@ def test_pieces_equal_the_library_and_decode_back(spark, tokenizer_dir):
     assert bpe_pieces.with_piece_ids(df.limit(0), model).count() == 0
 
 
+def test_few_texts_are_encoded_at_once(spark, tokenizer_dir, monkeypatch):
+    encoded, most = bpe_pieces._encoded, bpe_pieces.ROWS
+
+    def limited(codec, texts):
+        assert len(texts) <= most
+        return encoded(codec, texts)
+
+    monkeypatch.setattr(bpe_pieces, "_encoded", limited)
+    model = f"{tokenizer_dir}/piece_bpe_32k.model"
+    df = spark.range(0, 1000, 1, 1).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    rows = bpe_pieces.with_decoded_text(bpe_pieces.with_piece_ids(df, model), model).collect()
+    assert [(r.doc_id, r.decoded) for r in rows] == [(i, f"text {i}") for i in range(1000)]
+
+
 def test_only_ids_of_the_model_are_decoded(spark, tokenizer_dir):
     model = f"{tokenizer_dir}/piece_bpe_32k.model"
     library = sentencepiece.SentencePieceProcessor(model_file=model)
